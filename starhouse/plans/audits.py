@@ -197,3 +197,81 @@ def calendar_for_order_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar dimension for the days the orders actually span, written out."""
     cal = calendar_for_span(sources.read_shop_orders(spark, source_dir))
     return WarehouseStore(spark).write_version("dim_date", cal)
+
+
+# ----------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the source tables.
+# ----------------------------------------------------------------------------
+
+QUARTERLY_UNITS_AND_REVENUE_SQL = "WITH " + wh.FACT_CANDIDATES_CTE + """
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+       count(*) AS facts, CAST(sum(amount) AS BIGINT) AS units,
+       CAST(sum(CAST(final_price AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM o_all_versions WHERE product_key IS NOT NULL AND discount IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DELETED_SOURCE_ROWS_SQL = "WITH " + wh.DIM_USER_CTE + "," + wh.DIM_PRODUCT_HISTORY_CTE + """
+SELECT DISTINCT 'user' AS kind, user_id AS id FROM dim_user
+WHERE user_id NOT IN (SELECT id FROM user_snapshots
+                      WHERE snapshot_at = TIMESTAMP '2025-01-01 00:00:00' AND id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'product', product_id FROM dim_product
+WHERE is_current AND product_id NOT IN (
+  SELECT id FROM product_snapshots
+  WHERE snapshot_at = TIMESTAMP '2025-01-01 00:00:00' AND id IS NOT NULL)
+"""
+
+USER_CHANGES_NOT_PROPAGATED_SQL = "WITH " + wh.DIM_USER_CTE + """,
+src AS (SELECT DISTINCT id, name, phone, CAST(date_of_birth AS DATE) AS dob FROM user_snapshots
+        WHERE snapshot_at = TIMESTAMP '2025-01-01 00:00:00')
+SELECT d.user_id, d.name AS dim_name, s.name AS source_name, d.phone AS dim_phone,
+       s.phone AS source_phone, d.date_of_birth AS dim_date_of_birth,
+       s.dob AS source_date_of_birth
+FROM dim_user d JOIN src s ON s.id = d.user_id
+WHERE d.name IS DISTINCT FROM s.name OR d.phone IS DISTINCT FROM s.phone
+   OR d.date_of_birth IS DISTINCT FROM s.dob
+"""
+
+REVENUE_BY_ORDER_TIME_VERSION_SQL = "WITH " + wh.DIM_PRODUCT_HISTORY_CTE + """,
+v AS (
+  SELECT user_id, product_id, amount, discount, price, final_price, date
+  FROM shop_orders
+  WHERE date >= TIMESTAMP '2020-01-01 00:00:00' AND date < TIMESTAMP '2031-01-01 00:00:00'
+  GROUP BY user_id, product_id, amount, discount, price, final_price, date)
+SELECT d.product_key, count(*) AS orders,
+       CAST(sum(CAST(v.final_price AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM v LEFT JOIN dim_product d
+  ON d.product_id = v.product_id AND d.valid_from <= v.date
+ AND (d.valid_to IS NULL OR v.date < d.valid_to)
+GROUP BY d.product_key
+"""
+
+CHANGE_PREVIEW_SQL = """
+SELECT c.product_id, c.product_key, c.product_name AS old_name, s.name AS new_name,
+       c.current_price AS old_price, s.price AS new_price
+FROM prior_dim_product c
+JOIN (SELECT DISTINCT id, name, price FROM product_snapshots
+      WHERE snapshot_at = TIMESTAMP '2024-01-01 00:00:00' AND id IS NOT NULL) s
+  ON s.id = c.product_id
+WHERE c.is_current AND (c.product_name IS DISTINCT FROM s.name
+                        OR c.current_price IS DISTINCT FROM s.price)
+ORDER BY c.product_id, c.product_key LIMIT 1
+"""
+
+JSON_TO_ROWS_SQL = "SELECT * FROM prior_dim_product"
+
+CALENDAR_FOR_ORDER_SPAN_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
+       CAST(epoch(d) AS BIGINT) AS epoch, CAST(d AS DATE) AS date_actual,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, strftime(d, '%a') AS day_name,
+       strftime(d, '%b') AS month_name, isodow(d) IN (6, 7) AS is_weekend
+FROM generate_series((SELECT CAST(CAST(min(date) AS DATE) AS TIMESTAMP) FROM shop_orders),
+                     (SELECT CAST(CAST(max(date) AS DATE) AS TIMESTAMP) FROM shop_orders),
+                     INTERVAL 1 DAY) t(d)
+"""
+
+WRITE_FACT_SALES_PARTITIONED_SQL = ("SELECT *, CAST(date_key // 100 AS INTEGER) AS month FROM ("
+                                    + wh.LOAD_FACT_SALES_SOURCE_KEY_SQL + ") f")

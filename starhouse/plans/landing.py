@@ -54,3 +54,16 @@ def ingest_order_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     landing.quarantine.write.parquet(store.path("order_quarantine"))
     landing.clean.write.parquet(store.path("clean_orders"))
     return spark.read.schema(schemas.SHOP_ORDERS).parquet(store.path("clean_orders"))
+
+
+# The clean order table in SQL (DuckDB dialect).
+INGEST_ORDER_LANDING_SQL = """
+WITH d AS (
+  SELECT user_id, product_id, amount, discount, price, final_price, date,
+         min(received_at) AS received_at
+  FROM shop_orders GROUP BY user_id, product_id, amount, discount, price, final_price, date),
+k AS (SELECT *, count(*) OVER (PARTITION BY user_id, product_id, date) AS n FROM d)
+SELECT user_id, product_id, amount, discount, price, final_price, date, received_at FROM k
+WHERE n = 1 AND user_id IS NOT NULL AND product_id IS NOT NULL AND amount IS NOT NULL
+  AND price IS NOT NULL AND final_price IS NOT NULL AND date IS NOT NULL
+"""

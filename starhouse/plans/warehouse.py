@@ -292,3 +292,117 @@ def refresh_warehouse(spark: SparkSession, source_dir: str,
 def replay_scheduled_refreshes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table after the refresh ran at every export instant and a catch-up."""
     return replay_refreshes(spark, source_dir).fact_sales
+
+
+# ----------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the source tables.
+# They are written independently of the loops above: each user's first valid
+# export decides its row, and a product's history follows from comparing each
+# of its exports with the one before (see the tests).
+# ----------------------------------------------------------------------------
+
+DIM_USER_CTE = """
+u_valid AS (
+  SELECT DISTINCT snapshot_at, id, name, phone, date_of_birth FROM user_snapshots
+  WHERE id IS NOT NULL AND name IS NOT NULL AND phone IS NOT NULL
+    AND length(name) <= 255 AND length(phone) <= 50),
+u_first AS (SELECT id, min(snapshot_at) AS first_at FROM u_valid GROUP BY id),
+dim_user AS (
+  SELECT row_number() OVER (ORDER BY f.first_at, f.id) AS user_key, v.id AS user_id, v.name,
+         v.phone, CAST(v.date_of_birth AS DATE) AS date_of_birth
+  FROM u_first f JOIN u_valid v ON v.id = f.id AND v.snapshot_at = f.first_at)
+"""
+
+LOAD_DIM_USER_SQL = "WITH " + DIM_USER_CTE + "SELECT * FROM dim_user"
+
+
+def _product_history_cte(export_filter: str) -> str:
+    return f"""
+p_src AS (
+  SELECT DISTINCT snapshot_at, id, name, price FROM product_snapshots
+  WHERE id IS NOT NULL AND name IS NOT NULL AND price IS NOT NULL AND length(name) <= 255
+    AND {export_filter}),
+p_ev AS (
+  SELECT *, lag(name) OVER w AS prev_name, lag(price) OVER w AS prev_price,
+         row_number() OVER w AS i
+  FROM p_src WINDOW w AS (PARTITION BY id ORDER BY snapshot_at)),
+p_cur AS (SELECT product_id, product_name, current_price FROM prior_dim_product
+          WHERE is_current),
+p_first_changed AS (
+  SELECT DISTINCT e.id FROM p_ev e JOIN p_cur c ON c.product_id = e.id
+  WHERE e.i = 1 AND (c.product_name IS DISTINCT FROM e.name
+                     OR c.current_price IS DISTINCT FROM e.price)),
+p_open AS (
+  SELECT e.* FROM p_ev e
+  WHERE (e.i = 1 AND (e.id NOT IN (SELECT product_id FROM p_cur)
+                      OR e.id IN (SELECT id FROM p_first_changed)))
+     OR (e.i > 1 AND (e.name IS DISTINCT FROM e.prev_name
+                      OR e.price IS DISTINCT FROM e.prev_price))),
+p_new AS (
+  SELECT (SELECT coalesce(max(product_key), 0) FROM prior_dim_product)
+           + row_number() OVER (ORDER BY snapshot_at, id) AS product_key,
+         id AS product_id, name AS product_name, price AS current_price,
+         snapshot_at AS valid_from,
+         lead(snapshot_at) OVER (PARTITION BY id ORDER BY snapshot_at) AS valid_to
+  FROM p_open),
+p_first_open AS (SELECT product_id, min(valid_from) AS t FROM p_new GROUP BY product_id),
+dim_product AS (
+  SELECT product_key, product_id, product_name, current_price, valid_from, valid_to,
+         valid_to IS NULL AS is_current FROM p_new
+  UNION ALL
+  SELECT p.product_key, p.product_id, p.product_name, p.current_price, p.valid_from,
+         CASE WHEN p.is_current AND f.t IS NOT NULL THEN f.t ELSE p.valid_to END,
+         CASE WHEN p.is_current AND f.t IS NOT NULL THEN false ELSE p.is_current END
+  FROM prior_dim_product p LEFT JOIN p_first_open f USING (product_id))
+"""
+
+
+DIM_PRODUCT_HISTORY_CTE = _product_history_cte("TRUE")
+
+REPLAY_DIM_PRODUCT_HISTORY_SQL = "WITH " + DIM_PRODUCT_HISTORY_CTE + "SELECT * FROM dim_product"
+
+LOAD_DIM_PRODUCT_SCD2_SQL = ("WITH " + _product_history_cte(
+    "snapshot_at = TIMESTAMP '2024-01-01 00:00:00'") + "SELECT * FROM dim_product")
+
+# Orders in the 2020-2030 calendar with their user and every current version.
+FACT_CANDIDATES_CTE = DIM_USER_CTE + "," + DIM_PRODUCT_HISTORY_CTE + """,
+o_cal AS (
+  SELECT *, CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key FROM shop_orders
+  WHERE date >= TIMESTAMP '2020-01-01 00:00:00' AND date < TIMESTAMP '2031-01-01 00:00:00'),
+o_user AS (SELECT o.*, u.user_key FROM o_cal o JOIN dim_user u USING (user_id)),
+o_all_versions AS (
+  SELECT o.*, d.product_key FROM o_user o
+  LEFT JOIN (SELECT product_id, product_key FROM dim_product WHERE is_current) d
+    USING (product_id)),
+o_latest_version AS (
+  SELECT o.*, d.product_key FROM o_user o
+  LEFT JOIN (SELECT product_id, max(product_key) AS product_key FROM dim_product
+             WHERE is_current GROUP BY product_id) d USING (product_id))
+"""
+
+PENDING_ORDERS_UNKNOWN_USER_SQL = "WITH " + DIM_USER_CTE + """
+SELECT o.* FROM shop_orders o
+WHERE o.date >= TIMESTAMP '2020-01-01 00:00:00' AND o.date < TIMESTAMP '2031-01-01 00:00:00'
+  AND o.user_id NOT IN (SELECT user_id FROM dim_user)
+"""
+
+QUARANTINE_INVALID_FACTS_SQL = "WITH " + FACT_CANDIDATES_CTE + """
+SELECT user_id, product_id, amount, discount, price, final_price, date AS order_ts, received_at,
+       date_key, user_key,
+       concat_ws(',', CASE WHEN product_key IS NULL THEN 'no_product' END,
+                      CASE WHEN discount IS NULL THEN 'null_discount' END) AS reason
+FROM o_all_versions WHERE product_key IS NULL OR discount IS NULL
+"""
+
+LOAD_FACT_SALES_SOURCE_KEY_SQL = "WITH " + FACT_CANDIDATES_CTE + """,
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, product_id, date
+                                 ORDER BY received_at, amount, discount, price, final_price) AS rn
+    FROM o_latest_version WHERE product_key IS NOT NULL AND discount IS NOT NULL) t
+  WHERE rn = 1)
+SELECT row_number() OVER (ORDER BY date_key, product_key, user_key, date) AS sale_key,
+       date_key, product_key, user_key, user_id, product_id, date AS order_ts, amount, price,
+       discount, final_price
+FROM best
+"""
