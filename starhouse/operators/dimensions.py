@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse import schemas
@@ -250,3 +250,74 @@ def json_to_rows(df: DataFrame, schema, column: str = "json") -> DataFrame:
     """Decode JSON object texts into typed columns; missing fields give NULL."""
     return (df.select(F.from_json(F.col(column), schema, JSON_OPTIONS).alias("_r"))
             .select("_r.*"))
+
+
+# ----------------------------------------------------------------------------
+# Whole histories in one pass
+# ----------------------------------------------------------------------------
+
+def rebuild_user_dimension(exports: DataFrame, dim_user: DataFrame | None = None) -> DataFrame:
+    """The insert-only user dimension after loading every export in time order.
+
+    Equal to one ``load_dim_user`` run per export, but a single pass: each
+    user's row comes from the first export in which it is valid, and keys
+    follow (that export, user_id) above the existing maximum.
+    """
+    valid, _ = user_export_rows(exports)
+    first = valid.groupBy("id").agg(F.min("snapshot_at").alias("snapshot_at"))
+    rows = valid.join(first, ["id", "snapshot_at"]).select(
+        F.col("id").alias("user_id"), "name", "phone",
+        F.to_date("date_of_birth").alias("date_of_birth"), "snapshot_at")
+    after = 0
+    if dim_user is not None:
+        rows = rows.join(dim_user.select("user_id"), "user_id", "left_anti")
+        after = max_key(dim_user, "user_key")
+    added = assign_surrogate_keys(rows, "user_key", order_by=["snapshot_at", "user_id"],
+                                  after=after).select(*schemas.DIM_USER.fieldNames())
+    return added if dim_user is None else dim_user.unionByName(added)
+
+
+def rebuild_product_history(prior: DataFrame, exports: DataFrame) -> DataFrame:
+    """The type 2 dimension after applying every export in time order, in one pass.
+
+    Equal to one ``apply_product_export`` per export, each as of its own
+    instant.  A product's state after an export is the values it was last
+    opened with, so after its first valid export a new version opens exactly
+    when its values differ from its previous valid export; at the first one,
+    when it has no current version or any current version differs.  Each
+    product's exports (at most one row per export) are compared with a window,
+    new keys follow (export instant, product_id) above the prior maximum, and
+    each version ends where the product's next one starts.
+    """
+    valid, _ = product_export_rows(exports)
+    w = Window.partitionBy("product_id").orderBy("valid_from")
+    ev = valid.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
+                      F.col("price").alias("current_price"),
+                      F.col("snapshot_at").alias("valid_from"))
+    ev = ev.select("*", F.lag("product_name").over(w).alias("_prev_name"),
+                   F.lag("current_price").over(w).alias("_prev_price"),
+                   F.row_number().over(w).alias("_i"))
+    first = ev.where(F.col("_i") == 1).select(
+        "product_id", F.col("product_name").alias("src_name"),
+        F.col("current_price").alias("src_price"))
+    cls = classify_products(prior.where(F.col("is_current")), first).select(
+        "product_id", "has_current", "changed")
+    ev = ev.join(cls, "product_id", "left")
+    opens = ev.where(
+        ((F.col("_i") == 1) & (~F.col("has_current") | F.col("changed")))
+        | ((F.col("_i") > 1) & (differs(F.col("product_name"), F.col("_prev_name"))
+                                | differs(F.col("current_price"), F.col("_prev_price")))))
+    keyed = assign_surrogate_keys(
+        opens.select("product_id", "product_name", "current_price", "valid_from"),
+        "product_key", order_by=["valid_from", "product_id"], after=max_key(prior, "product_key"))
+    nxt = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    opened = keyed.select("product_key", "product_id", "product_name", "current_price",
+                          "valid_from", nxt.alias("valid_to")).withColumn(
+        "is_current", F.col("valid_to").isNull())
+    first_open = opened.groupBy("product_id").agg(F.min("valid_from").alias("_t"))
+    j = prior.join(first_open, "product_id", "left")
+    hit = F.col("_t").isNotNull() & F.col("is_current")
+    kept = j.select("product_key", "product_id", "product_name", "current_price", "valid_from",
+                    F.when(hit, F.col("_t")).otherwise(F.col("valid_to")).alias("valid_to"),
+                    F.when(hit, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"))
+    return kept.unionByName(opened.select(*schemas.DIM_PRODUCT.fieldNames()))

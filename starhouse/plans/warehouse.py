@@ -193,21 +193,28 @@ def replay_refreshes(spark: SparkSession, source_dir: str,
 # ----------------------------------------------------------------------------
 
 def dim_user_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The insert-only user dimension after one load per user export."""
-    dim_user, _ = build_dim_user(spark, sources.read_user_snapshots(spark, source_dir))
-    return dim_user
+    """The insert-only user dimension after one load per user export.
+
+    Built in one pass (``rebuild_user_dimension``) and written once.
+    """
+    dim = dims.rebuild_user_dimension(sources.read_user_snapshots(spark, source_dir))
+    return WarehouseStore(spark).write_version("dim_user", dim)
 
 
 def dim_product_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The product dimension after all product exports were applied in order."""
-    dim, _ = replay_product_history(spark, sources.read_prior_dim_product(spark, source_dir),
-                                    sources.read_product_snapshots(spark, source_dir))
-    return dim
+    """The product dimension after all product exports were applied in order.
+
+    Built in one pass (``rebuild_product_history``) and written once.
+    """
+    dim = dims.rebuild_product_history(sources.read_prior_dim_product(spark, source_dir),
+                                       sources.read_product_snapshots(spark, source_dir))
+    return WarehouseStore(spark).write_version("dim_product", dim)
 
 
 def load_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the user dimension by running the user load once per export."""
-    return dim_user_from_sources(spark, source_dir)
+    dim_user, _ = build_dim_user(spark, sources.read_user_snapshots(spark, source_dir))
+    return dim_user
 
 
 def load_dim_product_scd2(spark: SparkSession, source_dir: str,
@@ -220,8 +227,10 @@ def load_dim_product_scd2(spark: SparkSession, source_dir: str,
 
 
 def replay_dim_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the product dimension from the prior one and all product exports."""
-    return dim_product_from_sources(spark, source_dir)
+    """Rebuild the product dimension by applying every export in order, writing each."""
+    dim, _ = replay_product_history(spark, sources.read_prior_dim_product(spark, source_dir),
+                                    sources.read_product_snapshots(spark, source_dir))
+    return dim
 
 
 def _fact_inputs(spark: SparkSession, source_dir: str):

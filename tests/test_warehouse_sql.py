@@ -33,3 +33,15 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     source_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, source_dir), source_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_one_pass_rebuilds_equal_sequential_loads(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    cols_u = ["user_key", "user_id", "name", "phone", "date_of_birth"]
+    seq_u = w.load_dim_user(spark, source_dir)
+    one_u = w.dim_user_from_sources(spark, source_dir)
+    assert sorted(seq_u.select(*cols_u).collect()) == sorted(one_u.select(*cols_u).collect())
+    seq_p = w.replay_dim_product_history(spark, source_dir)
+    one_p = w.dim_product_from_sources(spark, source_dir)
+    assert sorted(map(tuple, seq_p.collect())) == sorted(map(tuple, one_p.collect()))
