@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starhouse import schemas
 from starhouse.functions import dates as fd
 from starhouse.operators.keys import assign_surrogate_keys, max_key
+from starhouse.session import stage
 
 
 @dataclass
@@ -114,7 +115,8 @@ def classify_products(current: DataFrame, source: DataFrame) -> DataFrame:
                                | differs(F.col("current_price"), F.col("src_price")))
     return (j.groupBy("product_id", "src_name", "src_price")
             .agg(F.max(F.coalesce(F.col("_cur"), F.lit(False))).alias("has_current"),
-                 F.max(F.coalesce(changed, F.lit(False))).alias("changed")))
+                 F.max(F.coalesce(changed, F.lit(False))).alias("changed"),
+                 F.count("_cur").alias("n_current")))
 
 
 def close_versions(dim: DataFrame, product_ids: DataFrame, as_of: Column) -> DataFrame:
@@ -151,9 +153,13 @@ def apply_product_export(dim: DataFrame, export: DataFrame,
     source = valid.select(F.col("id").alias("product_id"), F.col("name").alias("src_name"),
                           F.col("price").alias("src_price"))
     current = dim.where(F.col("is_current"))
-    cls = classify_products(current, source)
+    cls = stage(classify_products(current, source), "classified")
     opens = cls.where(~F.col("has_current") | F.col("changed"))
     to_close = cls.where(F.col("has_current") & F.col("changed")).select("product_id")
+    n = cls.agg(F.count_if(~F.col("has_current") | F.col("changed")).alias("opened"),
+                F.count_if(F.col("has_current") & F.col("changed")).alias("changed"),
+                F.coalesce(F.sum(F.when(F.col("has_current") & F.col("changed"),
+                                        F.col("n_current"))), F.lit(0)).alias("closed")).first()
     opened = assign_surrogate_keys(
         opens.select("product_id", F.col("src_name").alias("product_name"),
                      F.col("src_price").alias("current_price"), at.alias("valid_from"),
@@ -161,19 +167,16 @@ def apply_product_export(dim: DataFrame, export: DataFrame,
                      F.lit(True).alias("is_current")),
         "product_key", order_by=["product_id"], after=max_key(dim, "product_key"))
     opened = opened.select(*schemas.DIM_PRODUCT.fieldNames())
-    n_opened = opened.count()
-    n_changed = to_close.count() if n_opened else 0
-    if n_changed:
+    if n["changed"]:
         kept = close_versions(dim, to_close, at)
-        closed = dim.where(F.col("is_current")).join(to_close, "product_id", "left_semi")
+        closed = current.join(to_close, "product_id", "left_semi")
     else:
         kept = dim
         closed = dim.limit(0)
     return LoadResult(
         table=kept.unionByName(opened), added=opened, rejected=rejected, closed=closed,
-        counts={"versions_opened": n_opened, "products_changed": n_changed,
-                "versions_closed": closed.count() if n_changed else 0,
-                "rows_rejected": rejected.count()})
+        counts={"versions_opened": int(n["opened"]), "products_changed": int(n["changed"]),
+                "versions_closed": int(n["closed"]), "rows_rejected": rejected.count()})
 
 
 def change_preview(current: DataFrame, export: DataFrame, n: int = 1) -> DataFrame:

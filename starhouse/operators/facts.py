@@ -113,10 +113,18 @@ def _split(classified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return pending, quarantined, candidates
 
 
-def _check_invalid(quarantined: DataFrame, on_invalid: str) -> None:
+def outcome_counts(classified: DataFrame) -> dict[str, int]:
+    """Rows per outcome, from one aggregation over the staged rows (at most 3 rows)."""
+    got = {r["outcome"]: r["n"] for r in
+           classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {"candidates": got.get("candidate", 0), "pending": got.get("pending", 0),
+            "quarantined": got.get("quarantine", 0)}
+
+
+def _check_invalid(quarantined: DataFrame, counts: dict[str, int], on_invalid: str) -> None:
     if on_invalid not in ("error", "quarantine"):
         raise ValueError("on_invalid must be 'error' or 'quarantine'")
-    if on_invalid == "error" and not quarantined.isEmpty():
+    if on_invalid == "error" and counts["quarantined"]:
         first = quarantined.first()
         raise InvalidFactsError(
             f"order of user {first['user_id']}, product {first['product_id']} at "
@@ -136,13 +144,13 @@ def load_fact_sales(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
     classified = stage(classify_orders(orders, dim_date, dim_user,
                                        current_versions(dim_product)), "classified")
     pending, quarantined, candidates = _split(classified)
-    _check_invalid(quarantined, on_invalid)
+    counts = outcome_counts(classified)
+    _check_invalid(quarantined, counts, on_invalid)
     new = candidates.select(*TRIPLE, *FACT_MEASURES).join(
         fact_sales.select(*TRIPLE), TRIPLE, "left_anti")
     added = assign_surrogate_keys(new, "sale_key", after=max_key(fact_sales, "sale_key"))
     added = added.select(*schemas.FACT_SALES.fieldNames())
-    counts = {"candidates": candidates.count(), "pending": pending.count(),
-              "quarantined": quarantined.count(), "added": added.count()}
+    counts["added"] = added.count()
     return FactLoad(facts=fact_sales.unionByName(added), added=added, pending=pending,
                     quarantined=quarantined, counts=counts)
 
@@ -172,13 +180,13 @@ def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user:
     classified = stage(classify_orders(orders, dim_date, dim_user,
                                        latest_current_version(dim_product)), "classified")
     pending, quarantined, candidates = _split(classified)
-    _check_invalid(quarantined, on_invalid)
+    counts = outcome_counts(classified)
+    _check_invalid(quarantined, counts, on_invalid)
     best = earliest_per_source_key(candidates)
     new = best.join(fact_sales.select(*SOURCE_KEY), SOURCE_KEY, "left_anti")
     added = assign_surrogate_keys(new, "sale_key", order_by=[*TRIPLE, "order_ts"],
                                   after=max_key(fact_sales, "sale_key"))
     added = added.select(*schemas.FACT_SALES_SOURCE_KEY.fieldNames())
-    counts = {"candidates": candidates.count(), "pending": pending.count(),
-              "quarantined": quarantined.count(), "added": added.count()}
+    counts["added"] = added.count()
     return FactLoad(facts=fact_sales.unionByName(added), added=added, pending=pending,
                     quarantined=quarantined, counts=counts)
