@@ -170,12 +170,15 @@ def earliest_per_source_key(candidates: DataFrame) -> DataFrame:
 
 def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
                                dim_product: DataFrame, fact_sales: DataFrame,
-                               on_invalid: str = "quarantine") -> FactLoad:
+                               on_invalid: str = "quarantine",
+                               key_after: int | None = None) -> FactLoad:
     """Append one fact per source order key not yet loaded (``match="source_key"``).
 
     product_key is the largest key among the product's current versions.
     Keys are numbered in (date_key, product_key, user_key, order_ts) order
-    above the existing maximum, so reruns and split runs give the same facts.
+    above ``key_after`` (default: the largest key of ``fact_sales``), so
+    reruns and split runs give the same facts.  ``fact_sales`` may be just the
+    part of the fact table that can hold the orders' keys.
     """
     classified = stage(classify_orders(orders, dim_date, dim_user,
                                        latest_current_version(dim_product)), "classified")
@@ -184,8 +187,8 @@ def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user:
     _check_invalid(quarantined, counts, on_invalid)
     best = earliest_per_source_key(candidates)
     new = best.join(fact_sales.select(*SOURCE_KEY), SOURCE_KEY, "left_anti")
-    added = assign_surrogate_keys(new, "sale_key", order_by=[*TRIPLE, "order_ts"],
-                                  after=max_key(fact_sales, "sale_key"))
+    after = max_key(fact_sales, "sale_key") if key_after is None else key_after
+    added = assign_surrogate_keys(new, "sale_key", order_by=[*TRIPLE, "order_ts"], after=after)
     added = added.select(*schemas.FACT_SALES_SOURCE_KEY.fieldNames())
     counts["added"] = added.count()
     return FactLoad(facts=fact_sales.unionByName(added), added=added, pending=pending,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
 class BatchTable:
@@ -74,3 +74,60 @@ def null_safe_anti_join(df: DataFrame, seen: DataFrame, columns: list[str]) -> D
         term = df[c].eqNullSafe(s[f"_s_{c}"])
         cond = term if cond is None else cond & term
     return df.join(s, cond, "left_anti")
+
+
+class MonthBatchTable:
+    """A table written per micro-batch and laid out by (month, batch).
+
+    Readers prune to the months a batch touches: a batch of late rows scans
+    only the months those rows fall in, not the whole history.  Each batch
+    overwrites only its own (month, batch) folders, so a replay replaces an
+    earlier attempt.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType,
+                 time_column: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/{name}"
+        self.schema = schema
+        self.time_column = time_column
+        self.stored = StructType([*schema.fields, StructField("month", IntegerType(), True),
+                                  StructField("batch", LongType(), True)])
+
+    def month_of(self, c: str) -> F.Column:
+        return (F.year(c) * 100 + F.month(c)).cast("int")
+
+    def months(self, df: DataFrame) -> list[int]:
+        """Distinct months of ``df`` (at most one value per calendar month)."""
+        return [r[0] for r in df.select(self.month_of(self.time_column).alias("m"))
+                .distinct().collect()]
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (df.select(*self.schema.fieldNames())
+         .withColumn("month", self.month_of(self.time_column))
+         .withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month", "batch").parquet(self.path))
+
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(jpath)
+
+    def read(self, before: int | None = None, months: list[int] | None = None) -> DataFrame:
+        """Rows of batches before ``before`` in the given months (partition pruning)."""
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.stored).parquet(self.path)
+        if before is not None:
+            df = df.where(F.col("batch") < before)
+        if months is not None:
+            df = df.where(F.col("month").isin(months) if months else F.lit(False))
+        return df.select(*self.schema.fieldNames())
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.stored).parquet(self.path)
+        return df.where(F.col("batch") == batch_id).select(*self.schema.fieldNames())

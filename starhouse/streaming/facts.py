@@ -12,14 +12,17 @@ again, so a replayed batch adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starhouse import schemas
 from starhouse.operators import facts
-from starhouse.streaming.batches import BatchTable
+from starhouse.operators.keys import max_key
+from starhouse.streaming.batches import BatchTable, MonthBatchTable
 from starhouse.streaming.orders import _start, read_order_stream
 
+KEY_MARK = StructType([StructField("sale_key", schemas.L, True)])
 QUARANTINE = StructType([StructField(n, t, True) for n, t in [
     ("user_id", schemas.L), ("product_id", schemas.L), ("amount", schemas.I),
     ("discount", schemas.D), ("price", schemas.D), ("final_price", schemas.D),
@@ -31,9 +34,12 @@ class FactStreamTables:
     """The fact stream's outputs below ``out_dir``: facts, pending rows, quarantine."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.facts = BatchTable(spark, out_dir, "facts", schemas.FACT_SALES_SOURCE_KEY)
+        self.facts = MonthBatchTable(spark, out_dir, "facts", schemas.FACT_SALES_SOURCE_KEY,
+                                     "order_ts")
         self.pending = BatchTable(spark, out_dir, "pending", schemas.SHOP_ORDERS)
         self.quarantine = BatchTable(spark, out_dir, "quarantine", QUARANTINE)
+        # One row per batch: the largest sale_key given out so far.
+        self.key_marks = BatchTable(spark, out_dir, "key_marks", KEY_MARK)
         self.checkpoint = f"{out_dir.rstrip('/')}/_checkpoint"
 
 
@@ -48,9 +54,16 @@ def load_batch(batch: DataFrame, batch_id: int, tables: FactStreamTables, dim_da
     rows = batch.select(*facts.ORDER_COLUMNS)
     if previous is not None:
         rows = rows.unionByName(previous)
-    load = facts.load_fact_sales_source_key(rows, dim_date, dim_user, dim_product,
-                                            tables.facts.read_before(batch_id))
+    # A source key includes the order time, so earlier facts can only match
+    # in the months of this batch's rows: read just those partitions.
+    months = tables.facts.months(rows.withColumnRenamed("date", "order_ts"))
+    existing = tables.facts.read(before=batch_id, months=[m for m in months if m is not None])
+    after = max_key(tables.key_marks.read_before(batch_id), "sale_key")
+    load = facts.load_fact_sales_source_key(rows, dim_date, dim_user, dim_product, existing,
+                                            key_after=after)
     tables.facts.write(load.added, batch_id)
+    top = load.added.agg(F.coalesce(F.max("sale_key"), F.lit(after)).alias("sale_key"))
+    tables.key_marks.write(top, batch_id)
     tables.pending.write(load.pending, batch_id)
     tables.quarantine.write(load.quarantined, batch_id)
 
@@ -77,4 +90,4 @@ def stream_fact_sales(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def fact_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return FactStreamTables(spark, out_dir).facts.read_all()
+    return FactStreamTables(spark, out_dir).facts.read()

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from starhouse import schemas
-from starhouse.functions.dates import micros_between, ts_literal
+from starhouse.functions.dates import micros_between
 from starhouse.functions.money import cents
 from starhouse.operators.orders import ORDER_VALUES, distinct_orders
-from starhouse.streaming.batches import BatchTable, null_safe_anti_join
+from starhouse.streaming.batches import BatchTable, MonthBatchTable, null_safe_anti_join
 
 DAY_DELTA = StructType([StructField("order_day", schemas.DT, True),
                         StructField("orders", LongType(), True),
@@ -43,19 +43,23 @@ def _start(stream: DataFrame, checkpoint: str, fn=None, sink: str | None = None,
     return writer.format("parquet").outputMode("append").start(sink)
 
 
-def new_distinct_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
+def new_distinct_rows(batch: DataFrame, seen: MonthBatchTable, batch_id: int) -> DataFrame:
     """The batch's copy groups (earliest received_at) not seen in earlier batches.
 
-    Only the part of the seen rows dated within the batch's date range can
-    match, so the date bounds prune the scan of earlier output.
+    Copies share their order time, so only earlier rows in the months the
+    batch touches can match; the seen table is read with those months only.
+    NULL dates cannot be pruned and are always compared.
     """
     rows = distinct_orders(batch)
-    b = rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if b["lo"] is None:
-        return rows.limit(0)
-    near = seen.where(((F.col("date") >= ts_literal(b["lo"]))
-                       & (F.col("date") <= ts_literal(b["hi"]))) | F.col("date").isNull())
-    return null_safe_anti_join(rows, near, ORDER_VALUES)
+    months = seen.months(rows)
+    earlier = seen.read(before=batch_id, months=[m for m in months if m is not None])
+    if None in months:
+        earlier = earlier.unionByName(seen.read(before=batch_id).where(F.col("date").isNull()))
+    return null_safe_anti_join(rows, earlier, ORDER_VALUES)
+
+
+def _seen_rows(spark: SparkSession, out_dir: str) -> MonthBatchTable:
+    return MonthBatchTable(spark, out_dir, "rows", schemas.SHOP_ORDERS, "date")
 
 
 def dedup_orders(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -66,17 +70,17 @@ def dedup_orders(spark: SparkSession, landing_dir: str, out_dir: str,
     NULL).  The output is ``out_dir/rows``; the stream's checkpoint is
     ``out_dir/_checkpoint``.
     """
-    table = BatchTable(spark, out_dir, "rows", schemas.SHOP_ORDERS)
+    table = _seen_rows(spark, out_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.write(new_distinct_rows(batch, table.read_before(batch_id)), batch_id)
+        table.write(new_distinct_rows(batch, table, batch_id), batch_id)
 
     return _start(read_order_stream(spark, landing_dir, files_per_batch),
                   f"{out_dir}/_checkpoint", apply, trigger=trigger)
 
 
 def deduplicated_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchTable(spark, out_dir, "rows", schemas.SHOP_ORDERS).read_all()
+    return _seen_rows(spark, out_dir).read()
 
 
 def daily_revenue(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -87,14 +91,13 @@ def daily_revenue(spark: SparkSession, landing_dir: str, out_dir: str,
     on, however late a row lands; the per-batch deltas and the seen rows are
     both batch tables, so the running totals survive a restart.
     """
-    seen = BatchTable(spark, out_dir, "rows", schemas.SHOP_ORDERS)
+    seen = _seen_rows(spark, out_dir)
     deltas = BatchTable(spark, out_dir, "day_deltas", DAY_DELTA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = new_distinct_rows(batch, seen.read_before(batch_id))
-        seen.write(new, batch_id)
+        seen.write(new_distinct_rows(batch, seen, batch_id), batch_id)
         # Aggregate the rows just written, not a recomputation of the batch.
-        new = spark.read.schema(schemas.SHOP_ORDERS).parquet(f"{seen.path}/batch={batch_id}")
+        new = seen.read_batch(batch_id)
         deltas.write(new.groupBy(F.to_date("date").alias("order_day")).agg(
             F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("long").alias("units"),
             F.sum(cents("final_price")).cast("decimal(28,2)").alias("revenue")), batch_id)
