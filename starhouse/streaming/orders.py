@@ -85,33 +85,40 @@ def deduplicated_orders(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, landing_dir: str, out_dir: str,
                   files_per_batch: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-day orders, units and revenue up to date as order rows land.
+    """Keep a per-day table of orders, units and revenue up to date as order rows land.
 
     Each batch adds the totals of its new distinct rows to the days they fall
-    on, however late a row lands; the per-batch deltas and the seen rows are
-    both batch tables, so the running totals survive a restart.
+    on, however late a row lands, and writes the merged table (one row per
+    day) as that batch's state.  A replayed batch starts again from the
+    previous batch's table, so totals are never added twice.
     """
     seen = _seen_rows(spark, out_dir)
-    deltas = BatchTable(spark, out_dir, "day_deltas", DAY_DELTA)
+    totals = BatchTable(spark, out_dir, "daily", DAY_DELTA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         seen.write(new_distinct_rows(batch, seen, batch_id), batch_id)
         # Aggregate the rows just written, not a recomputation of the batch.
-        new = seen.read_batch(batch_id)
-        deltas.write(new.groupBy(F.to_date("date").alias("order_day")).agg(
+        new = seen.read_batch(batch_id).groupBy(F.to_date("date").alias("order_day")).agg(
             F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("long").alias("units"),
-            F.sum(cents("final_price")).cast("decimal(28,2)").alias("revenue")), batch_id)
+            F.sum(cents("final_price")).cast("decimal(28,2)").alias("revenue"))
+        before = totals.latest_before(batch_id)
+        merged = new if before is None else before.unionByName(new).groupBy("order_day").agg(
+            F.sum("orders").cast("long").alias("orders"),
+            F.sum("units").cast("long").alias("units"),
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+        totals.write(merged, batch_id)
 
     return _start(read_order_stream(spark, landing_dir, files_per_batch),
                   f"{out_dir}/_checkpoint", apply, trigger=trigger)
 
 
 def daily_revenue_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The running per-day totals: the sum of all batch deltas (one row per day)."""
-    d = BatchTable(spark, out_dir, "day_deltas", DAY_DELTA).read_all()
-    return d.groupBy("order_day").agg(F.sum("orders").alias("orders"),
-                                      F.sum("units").cast("long").alias("units"),
-                                      F.sum("revenue").cast("double").alias("revenue"))
+    """The current per-day totals (the state written by the last batch)."""
+    latest = BatchTable(spark, out_dir, "daily", DAY_DELTA).latest()
+    if latest is None:
+        latest = spark.createDataFrame([], DAY_DELTA)
+    return latest.select("order_day", "orders", "units",
+                         F.col("revenue").cast("double").alias("revenue"))
 
 
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000

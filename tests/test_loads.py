@@ -135,3 +135,17 @@ def test_month_partitions_overwrite_only_written_months(spark):
     audits.write_partitioned_by_month(f.where("sale_key = 2").withColumn("amount", F.lit(9)), path)
     back = {r.sale_key: (r.amount, r.month) for r in spark.read.parquet(path).collect()}
     assert back == {1: (1, 202401), 2: (9, 202402)}
+
+
+def test_fact_orphans_finds_planted_fact(spark):
+    from starhouse.operators import checks
+    cal = build_dim_date(spark)
+    users = spark.createDataFrame([(1, 10, "Ada", "555-010-0001", dt.date(1990, 5, 17))],
+                                  schemas.DIM_USER)
+    dim_p = spark.createDataFrame([(1, 100, "Kettle", 20.0, T1, None, True)], schemas.DIM_PRODUCT)
+    # Fact 2 is planted: its product key and user key exist nowhere; fact 3 has a NULL day.
+    f = spark.createDataFrame([(1, 20240229, 1, 1, 1, 1.0, 0.0, 1.0),
+                               (2, 20240229, 7, 9, 1, 1.0, 0.0, 1.0),
+                               (3, None, 1, 1, 1, 1.0, 0.0, 1.0)], schemas.FACT_SALES)
+    got = sorted(map(tuple, checks.fact_orphans(f, cal, dim_p, users).collect()))
+    assert got == [(2, "product"), (2, "user"), (3, "date")]
