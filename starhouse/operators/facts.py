@@ -24,6 +24,7 @@ Two ways to decide which candidates are new:
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -58,12 +59,35 @@ class FactLoad:
     dims: tuple[DataFrame, ...] = ()  # (dim_date, dim_user, dim_product) loaded against
 
 
+def small_calendar(dim_date: DataFrame, columns: list[str]) -> DataFrame:
+    """Calendar columns, broadcast when the calendar has at most 100,000 rows.
+
+    A calendar has one row per day of its range; the count is checked, not
+    assumed, before the table is copied to every executor.
+    """
+    cols = dim_date.select(*columns)
+    if dim_date.count() <= CALENDAR_BROADCAST_ROWS:
+        return F.broadcast(cols)
+    return cols
+
+
 def calendar_keys(dim_date: DataFrame) -> DataFrame:
     """The calendar's day keys, broadcast when the calendar's size allows it."""
-    keys = dim_date.select("date_key")
-    if dim_date.count() <= CALENDAR_BROADCAST_ROWS:
-        return F.broadcast(keys)
-    return keys
+    return small_calendar(dim_date, ["date_key"])
+
+
+def within_calendar(orders: DataFrame, dim_date: DataFrame, column: str = "date") -> DataFrame:
+    """Orders whose time lies between the calendar's first and last day.
+
+    Only two values reach the driver; the range predicate is pushed into the
+    order scan so Parquet skips row groups outside the calendar.  The semi
+    join on the day key that follows still drops days missing inside it.
+    """
+    b = dim_date.agg(F.min("date_actual").alias("lo"), F.max("date_actual").alias("hi")).first()
+    if b["lo"] is None:
+        return orders.limit(0)
+    return orders.where((F.col(column) >= fd.ts_literal(b["lo"]))
+                        & (F.col(column) < fd.ts_literal(b["hi"] + _dt.timedelta(days=1))))
 
 
 def classify_orders(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
@@ -75,7 +99,8 @@ def classify_orders(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
     dropped.  Orders of unknown users are ``pending`` and are not joined to
     products, so they stay one row each.
     """
-    o = orders.select(*ORDER_COLUMNS).withColumn("date_key", fd.date_key("date"))
+    o = within_calendar(orders.select(*ORDER_COLUMNS), dim_date)
+    o = o.withColumn("date_key", fd.date_key("date"))
     o = o.join(calendar_keys(dim_date), "date_key", "left_semi")
     users = dim_user.select("user_id", "user_key")
     o = o.join(users, "user_id", "left")

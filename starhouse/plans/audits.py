@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from starhouse import schemas, sources
 from starhouse.functions import dates as fd
 from starhouse.functions.money import money_sum, money_sum_exact
-from starhouse.operators import checks, dimensions as dims
+from starhouse.operators import checks, dimensions as dims, facts
 from starhouse.operators.calendar import calendar_for_span
 from starhouse.operators.orders import valid_orders
 from starhouse.plans import warehouse as wh
@@ -28,7 +28,8 @@ def quarterly_units_and_revenue(spark: SparkSession, source_dir: str) -> DataFra
     """Facts, units and revenue per calendar quarter, joining the fact to the calendar."""
     load = wh.fact_load(spark, source_dir, "surrogate")
     dim_date = load.dims[0]
-    j = load.facts.join(F.broadcast(dim_date.select("date_key", "year", "quarter")), "date_key")
+    j = load.facts.join(facts.small_calendar(dim_date, ["date_key", "year", "quarter"]),
+                        "date_key")
     return (j.groupBy("year", "quarter")
             .agg(F.count(F.lit(1)).alias("facts"), F.sum("amount").cast("long").alias("units"),
                  money_sum("final_price").alias("revenue")))
