@@ -20,6 +20,10 @@ from starhouse.operators.keys import assign_surrogate_keys, max_key
 from starhouse.session import stage
 
 
+# Deltas up to this many rows are numbered in one task (no sampling pass).
+SINGLE_TASK_ROWS = 1_000_000
+
+
 @dataclass
 class LoadResult:
     """Outcome of one load: the new table, its delta, rejected input and counts."""
@@ -72,9 +76,8 @@ def load_dim_user(export: DataFrame, dim_user: DataFrame) -> LoadResult:
     added = assign_surrogate_keys(new, "user_key", order_by=["user_id"],
                                   after=max_key(dim_user, "user_key"))
     added = added.select(*schemas.DIM_USER.fieldNames())
-    n_added = added.count()
     return LoadResult(table=dim_user.unionByName(added), added=added, rejected=rejected,
-                      counts={"users_added": n_added, "users_rejected": rejected.count()})
+                      counts={"users_added": added.count()})
 
 
 # ----------------------------------------------------------------------------
@@ -165,7 +168,8 @@ def apply_product_export(dim: DataFrame, export: DataFrame,
                      F.col("src_price").alias("current_price"), at.alias("valid_from"),
                      F.lit(None).cast("timestamp_ntz").alias("valid_to"),
                      F.lit(True).alias("is_current")),
-        "product_key", order_by=["product_id"], after=max_key(dim, "product_key"))
+        "product_key", order_by=["product_id"], after=max_key(dim, "product_key"),
+        num_partitions=1 if n["opened"] <= SINGLE_TASK_ROWS else None)
     opened = opened.select(*schemas.DIM_PRODUCT.fieldNames())
     if n["changed"]:
         kept = close_versions(dim, to_close, at)
@@ -176,7 +180,7 @@ def apply_product_export(dim: DataFrame, export: DataFrame,
     return LoadResult(
         table=kept.unionByName(opened), added=opened, rejected=rejected, closed=closed,
         counts={"versions_opened": int(n["opened"]), "products_changed": int(n["changed"]),
-                "versions_closed": int(n["closed"]), "rows_rejected": rejected.count()})
+                "versions_closed": int(n["closed"])})
 
 
 def change_preview(current: DataFrame, export: DataFrame, n: int = 1) -> DataFrame:

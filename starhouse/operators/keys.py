@@ -41,6 +41,8 @@ def assign_surrogate_keys(df: DataFrame, key: str,
     With ``order_by`` the numbers follow that order (make it total for
     repeatable keys); without it the assignment follows the current
     partitioning and no shuffle is needed.  The key becomes the first column.
+    Pass ``num_partitions=1`` when the row count is known to be small: one
+    range partition needs no sampling pass.
     """
     spark = df.sparkSession
     if order_by:

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starhouse import schemas
-
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str,
                     properties: Mapping[str, str] | None = None,
@@ -59,7 +57,3 @@ def write_jdbc_table(df: DataFrame, url: str, table: str,
         writer = writer.option(k, v)
     writer.save()
     return int(obs.get["n"])
-
-
-ORDER_SCHEMA = schemas.SHOP_ORDERS
-DIM_PRODUCT_SCHEMA = schemas.DIM_PRODUCT

@@ -38,7 +38,7 @@ def test_reapplying_an_export_changes_nothing(spark):
     export = products(spark, [(T1, 1, "Mug", 5.5), (T1, 1, "Mug", 5.5), (T1, None, "Draft", 1.0),
                               (T1, 2, "x" * 256, 3.0), (T1, 3, "Pan ", 9.0)])
     first = dims.apply_product_export(spark.createDataFrame([], schemas.DIM_PRODUCT), export, T1)
-    assert first.counts["versions_opened"] == 2 and first.counts["rows_rejected"] == 2
+    assert first.counts["versions_opened"] == 2 and first.rejected.count() == 2
     again = dims.apply_product_export(first.table, export, T2)
     assert again.counts["versions_opened"] == 0 and again.counts["versions_closed"] == 0
     assert sorted(map(tuple, again.table.collect())) == sorted(map(tuple, first.table.collect()))
