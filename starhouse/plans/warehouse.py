@@ -257,6 +257,8 @@ def fact_load(spark: SparkSession, source_dir: str, match: str = "surrogate",
         raise ValueError("match must be 'surrogate' or 'source_key'")
     if load.counts["added"]:
         load.facts = store.append(name, load.added)
+    if load.counts["quarantined"]:
+        load.quarantined = store.append("fact_quarantine", load.quarantined)
     load.dims = (dim_date, dim_user, dim_product)
     return load
 
@@ -272,7 +274,11 @@ def load_fact_sales_source_key(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def quarantine_invalid_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order rows the fact load cannot insert, with the reason."""
+    """Order rows the fact load cannot insert, with the reason (written to their own table).
+
+    This is the load's quarantine mode; in its default error mode the load
+    raises on the first such row and writes nothing.
+    """
     return fact_load(spark, source_dir, "surrogate").quarantined
 
 

@@ -42,6 +42,11 @@ FACT_SALES_SOURCE_KEY = _schema(("sale_key", L), ("date_key", I), ("product_key"
                                 ("order_ts", TS), ("amount", I), ("price", D),
                                 ("discount", D), ("final_price", D))
 
+# Order rows a fact load could not insert, with the reason.
+FACT_QUARANTINE = _schema(("user_id", L), ("product_id", L), ("amount", I), ("discount", D),
+                          ("price", D), ("final_price", D), ("order_ts", TS), ("received_at", TS),
+                          ("date_key", I), ("user_key", L), ("reason", S))
+
 # Source tables by file name.
 SOURCES = {
     "user_snapshots": USER_SNAPSHOTS,

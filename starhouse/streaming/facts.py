@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from starhouse import schemas
 from starhouse.operators import facts
@@ -23,11 +23,7 @@ from starhouse.streaming.batches import BatchTable, MonthBatchTable
 from starhouse.streaming.orders import _start, read_order_stream
 
 KEY_MARK = StructType([StructField("sale_key", schemas.L, True)])
-QUARANTINE = StructType([StructField(n, t, True) for n, t in [
-    ("user_id", schemas.L), ("product_id", schemas.L), ("amount", schemas.I),
-    ("discount", schemas.D), ("price", schemas.D), ("final_price", schemas.D),
-    ("order_ts", schemas.TS), ("received_at", schemas.TS), ("date_key", schemas.I),
-    ("user_key", schemas.L), ("reason", StringType())]])
+QUARANTINE = schemas.FACT_QUARANTINE
 
 
 class FactStreamTables:
