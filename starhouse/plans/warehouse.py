@@ -122,15 +122,28 @@ class WarehouseState:
     dim_product: DataFrame
     fact_sales: DataFrame
     logs: list[RunLog] = field(default_factory=list)
+    match: str = "surrogate"
+
+
+FACT_TABLES = {"surrogate": "fact_sales", "source_key": "fact_sales_source_key"}
+FACT_LOADS = {"surrogate": facts.load_fact_sales,
+              "source_key": facts.load_fact_sales_source_key}
 
 
 def empty_warehouse(spark: SparkSession, prior_dim_product: DataFrame,
                     store: WarehouseStore | None = None,
-                    dim_date: DataFrame | None = None) -> WarehouseState:
+                    dim_date: DataFrame | None = None,
+                    match: str = "surrogate") -> WarehouseState:
+    """A warehouse with no users and no facts, starting from ``prior_dim_product``.
+
+    ``match`` fixes the fact identity for the state's whole life:
+    ``"surrogate"`` (the modelled loader) or ``"source_key"``.
+    """
     store = store or WarehouseStore(spark)
     dim_date = dim_date if dim_date is not None else build_dim_date(spark)
     return WarehouseState(store=store, dim_date=dim_date, dim_user=store.read("dim_user"),
-                          dim_product=prior_dim_product, fact_sales=store.read("fact_sales"))
+                          dim_product=prior_dim_product,
+                          fact_sales=store.read(FACT_TABLES[match]), match=match)
 
 
 def refresh(state: WarehouseState, user_snapshots: DataFrame, product_snapshots: DataFrame,
@@ -143,7 +156,8 @@ def refresh(state: WarehouseState, user_snapshots: DataFrame, product_snapshots:
     * products: the latest product export at or before ``as_of``, applied as
       of ``as_of``;
     * orders: every row landed at or before ``as_of``, rescanned in full and
-      matched on the surrogate triple against all existing facts.
+      matched against all existing facts on the state's fact identity (the
+      surrogate triple, or the source order key).
     """
     log = RunLog(as_of)
     user_instants = user_instants if user_instants is not None else instants(user_snapshots)
@@ -157,12 +171,12 @@ def refresh(state: WarehouseState, user_snapshots: DataFrame, product_snapshots:
         state.dim_product = run_product_load(state.store, state.dim_product,
                                              export_at(product_snapshots, t_prod), as_of, log)
     landed = orders.where(F.col("received_at") <= fd.ts_literal(as_of))
-    load = facts.load_fact_sales(landed, state.dim_date, state.dim_user, state.dim_product,
-                                 state.fact_sales, on_invalid=on_invalid)
+    load = FACT_LOADS[state.match](landed, state.dim_date, state.dim_user, state.dim_product,
+                                   state.fact_sales, on_invalid=on_invalid)
     log.counts.update({f"orders_{k}": v for k, v in load.counts.items()})
     log.pending, log.quarantined = load.pending, load.quarantined
     if load.counts["added"]:
-        state.fact_sales = state.store.append("fact_sales", load.added)
+        state.fact_sales = state.store.append(FACT_TABLES[state.match], load.added)
     state.logs.append(log)
     return log
 
