@@ -49,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} to a shared folder for staged tables")
         root = tempfile.mkdtemp(prefix="starhouse-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
