@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starhouse import schemas
 from starhouse.functions import dates as fd
-from starhouse.operators.keys import assign_surrogate_keys, max_key
+from starhouse.operators.keys import assign_surrogate_keys, max_key, number_rows
 from starhouse.session import stage
 
 
@@ -73,11 +73,11 @@ def load_dim_user(export: DataFrame, dim_user: DataFrame) -> LoadResult:
     shaped = valid.select(F.col("id").alias("user_id"), "name", "phone",
                           F.to_date("date_of_birth").alias("date_of_birth"))
     new = shaped.join(dim_user.select("user_id"), "user_id", "left_anti")
-    added = assign_surrogate_keys(new, "user_key", order_by=["user_id"],
-                                  after=max_key(dim_user, "user_key"))
+    added, n_added = number_rows(new, "user_key", order_by=["user_id"],
+                                 after=max_key(dim_user, "user_key"))
     added = added.select(*schemas.DIM_USER.fieldNames())
     return LoadResult(table=dim_user.unionByName(added), added=added, rejected=rejected,
-                      counts={"users_added": added.count()})
+                      counts={"users_added": n_added})
 
 
 # ----------------------------------------------------------------------------

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from starhouse import schemas
 from starhouse.functions import dates as fd
-from starhouse.operators.keys import assign_surrogate_keys, max_key
+from starhouse.operators.keys import max_key, number_rows
 from starhouse.session import stage
 
 # Calendars up to this many rows (about 270 years of days) are broadcast.
@@ -59,35 +59,34 @@ class FactLoad:
     dims: tuple[DataFrame, ...] = ()  # (dim_date, dim_user, dim_product) loaded against
 
 
-def small_calendar(dim_date: DataFrame, columns: list[str]) -> DataFrame:
+def calendar_stats(dim_date: DataFrame):
+    """First day, last day and row count of a calendar, from one aggregation."""
+    return dim_date.agg(F.min("date_actual").alias("lo"), F.max("date_actual").alias("hi"),
+                        F.count(F.lit(1)).alias("n")).first()
+
+
+def small_calendar(dim_date: DataFrame, columns: list[str], rows: int | None = None) -> DataFrame:
     """Calendar columns, broadcast when the calendar has at most 100,000 rows.
 
     A calendar has one row per day of its range; the count is checked, not
     assumed, before the table is copied to every executor.
     """
     cols = dim_date.select(*columns)
-    if dim_date.count() <= CALENDAR_BROADCAST_ROWS:
-        return F.broadcast(cols)
-    return cols
-
-
-def calendar_keys(dim_date: DataFrame) -> DataFrame:
-    """The calendar's day keys, broadcast when the calendar's size allows it."""
-    return small_calendar(dim_date, ["date_key"])
+    n = rows if rows is not None else dim_date.count()
+    return F.broadcast(cols) if n <= CALENDAR_BROADCAST_ROWS else cols
 
 
-def within_calendar(orders: DataFrame, dim_date: DataFrame, column: str = "date") -> DataFrame:
+def within_calendar(orders: DataFrame, stats, column: str = "date") -> DataFrame:
     """Orders whose time lies between the calendar's first and last day.
 
-    Only two values reach the driver; the range predicate is pushed into the
+    Only the bounds reach the driver; the range predicate is pushed into the
     order scan so Parquet skips row groups outside the calendar.  The semi
     join on the day key that follows still drops days missing inside it.
     """
-    b = dim_date.agg(F.min("date_actual").alias("lo"), F.max("date_actual").alias("hi")).first()
-    if b["lo"] is None:
+    if stats["lo"] is None:
         return orders.limit(0)
-    return orders.where((F.col(column) >= fd.ts_literal(b["lo"]))
-                        & (F.col(column) < fd.ts_literal(b["hi"] + _dt.timedelta(days=1))))
+    return orders.where((F.col(column) >= fd.ts_literal(stats["lo"]))
+                        & (F.col(column) < fd.ts_literal(stats["hi"] + _dt.timedelta(days=1))))
 
 
 def classify_orders(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
@@ -99,9 +98,10 @@ def classify_orders(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
     dropped.  Orders of unknown users are ``pending`` and are not joined to
     products, so they stay one row each.
     """
-    o = within_calendar(orders.select(*ORDER_COLUMNS), dim_date)
+    stats = calendar_stats(dim_date)
+    o = within_calendar(orders.select(*ORDER_COLUMNS), stats)
     o = o.withColumn("date_key", fd.date_key("date"))
-    o = o.join(calendar_keys(dim_date), "date_key", "left_semi")
+    o = o.join(small_calendar(dim_date, ["date_key"], stats["n"]), "date_key", "left_semi")
     users = dim_user.select("user_id", "user_key")
     o = o.join(users, "user_id", "left")
     pk = product_keys.select(F.col("product_id").alias("_pid"), "product_key")
@@ -173,9 +173,8 @@ def load_fact_sales(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
     _check_invalid(quarantined, counts, on_invalid)
     new = candidates.select(*TRIPLE, *FACT_MEASURES).join(
         fact_sales.select(*TRIPLE), TRIPLE, "left_anti")
-    added = assign_surrogate_keys(new, "sale_key", after=max_key(fact_sales, "sale_key"))
+    added, counts["added"] = number_rows(new, "sale_key", after=max_key(fact_sales, "sale_key"))
     added = added.select(*schemas.FACT_SALES.fieldNames())
-    counts["added"] = added.count()
     return FactLoad(facts=fact_sales.unionByName(added), added=added, pending=pending,
                     quarantined=quarantined, counts=counts)
 
@@ -213,8 +212,8 @@ def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user:
     best = earliest_per_source_key(candidates)
     new = best.join(fact_sales.select(*SOURCE_KEY), SOURCE_KEY, "left_anti")
     after = max_key(fact_sales, "sale_key") if key_after is None else key_after
-    added = assign_surrogate_keys(new, "sale_key", order_by=[*TRIPLE, "order_ts"], after=after)
+    added, counts["added"] = number_rows(new, "sale_key", order_by=[*TRIPLE, "order_ts"],
+                                         after=after)
     added = added.select(*schemas.FACT_SALES_SOURCE_KEY.fieldNames())
-    counts["added"] = added.count()
     return FactLoad(facts=fact_sales.unionByName(added), added=added, pending=pending,
                     quarantined=quarantined, counts=counts)

@@ -13,14 +13,15 @@ but keeps the work distributed:
 3. count rows per partition (one row per partition, so the table is bounded
    by the partition count, not by the data) and turn the counts into start
    offsets;
-4. broadcast the offsets and add ``offset + position + 1`` to the base.
+4. join the offsets back as a small broadcast table and add
+   ``offset + position + 1`` to the base.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.session import stage
@@ -33,16 +34,13 @@ def max_key(df: DataFrame, column: str) -> int:
     return int(df.agg(F.coalesce(F.max(column), F.lit(0)).alias("m")).first()["m"])
 
 
-def assign_surrogate_keys(df: DataFrame, key: str,
-                          order_by: Sequence[str | Column] | None = None,
-                          after: int = 0, num_partitions: int | None = None) -> DataFrame:
-    """Add ``key`` numbering the rows ``after + 1, after + 2, ...``.
+def number_rows(df: DataFrame, key: str, order_by: Sequence[str | Column] | None = None,
+                after: int = 0, num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``assign_surrogate_keys`` that also returns the number of rows numbered.
 
-    With ``order_by`` the numbers follow that order (make it total for
-    repeatable keys); without it the assignment follows the current
-    partitioning and no shuffle is needed.  The key becomes the first column.
-    Pass ``num_partitions=1`` when the row count is known to be small: one
-    range partition needs no sampling pass.
+    The per-partition counts (one row per partition, so bounded by the
+    partition count) are collected once; their running sums become a small
+    local table joined back by partition, and their total is the row count.
     """
     spark = df.sparkSession
     if order_by:
@@ -54,12 +52,27 @@ def assign_surrogate_keys(df: DataFrame, key: str,
     tagged = stage(ordered.select(
         "*", pid.alias(_PID),
         (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias(_POS)), "keys")
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
-    # One row per partition: a single-task window over it is bounded.
-    offsets = counts.select(
-        _PID, F.coalesce(F.sum(_N).over(Window.orderBy(_PID).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias(_START))
-    keyed = tagged.join(F.broadcast(offsets), _PID)
-    keyed = keyed.withColumn(key, (F.lit(after).cast("long") + F.col(_START) + F.col(_POS)
-                                   + F.lit(1)).cast("long"))
-    return keyed.select(key, *[c for c in df.columns if c != key])
+    counts = sorted((r[0], r[1]) for r in
+                    tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N)).collect())
+    offsets, start = [], after
+    for part, rows in counts:
+        offsets.append((part, start))
+        start += rows
+    table = spark.createDataFrame(offsets, f"{_PID} long, {_START} long")
+    keyed = tagged.join(F.broadcast(table), _PID).withColumn(
+        key, (F.col(_START) + F.col(_POS) + F.lit(1)).cast("long"))
+    return keyed.select(key, *[c for c in df.columns if c != key]), start - after
+
+
+def assign_surrogate_keys(df: DataFrame, key: str,
+                          order_by: Sequence[str | Column] | None = None,
+                          after: int = 0, num_partitions: int | None = None) -> DataFrame:
+    """Add ``key`` numbering the rows ``after + 1, after + 2, ...``.
+
+    With ``order_by`` the numbers follow that order (make it total for
+    repeatable keys); without it the assignment follows the current
+    partitioning and no shuffle is needed.  The key becomes the first column.
+    Pass ``num_partitions=1`` when the row count is known to be small: one
+    range partition needs no sampling pass.
+    """
+    return number_rows(df, key, order_by, after, num_partitions)[0]
