@@ -61,23 +61,24 @@ def user_export_rows(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def load_dim_user(export: DataFrame, dim_user: DataFrame) -> LoadResult:
+def load_dim_user(export: DataFrame, dim_user: DataFrame,
+                  key_after: int | None = None) -> LoadResult:
     """Add every valid user of ``export`` whose id is not yet in ``dim_user``.
 
     Existing rows are never updated or deleted, so later name or phone
     changes do not arrive.  Names and phones are kept exactly; the birth
     timestamp becomes a date.  New keys are consecutive in user_id order above
-    the largest existing key.
+    the largest existing key (``key_after`` when the caller already knows it).
     """
     valid, rejected = user_export_rows(export)
     shaped = valid.select(F.col("id").alias("user_id"), "name", "phone",
                           F.to_date("date_of_birth").alias("date_of_birth"))
     new = shaped.join(dim_user.select("user_id"), "user_id", "left_anti")
-    added, n_added = number_rows(new, "user_key", order_by=["user_id"],
-                                 after=max_key(dim_user, "user_key"))
+    after = max_key(dim_user, "user_key") if key_after is None else key_after
+    added, n_added = number_rows(new, "user_key", order_by=["user_id"], after=after)
     added = added.select(*schemas.DIM_USER.fieldNames())
     return LoadResult(table=dim_user.unionByName(added), added=added, rejected=rejected,
-                      counts={"users_added": n_added})
+                      counts={"users_added": n_added, "max_key": after + n_added})
 
 
 # ----------------------------------------------------------------------------
@@ -137,8 +138,8 @@ def close_versions(dim: DataFrame, product_ids: DataFrame, as_of: Column) -> Dat
         F.when(hit, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"))
 
 
-def apply_product_export(dim: DataFrame, export: DataFrame,
-                         as_of: str | _dt.datetime) -> LoadResult:
+def apply_product_export(dim: DataFrame, export: DataFrame, as_of: str | _dt.datetime,
+                         key_after: int | None = None) -> LoadResult:
     """Apply one product export to the type 2 dimension as of ``as_of``.
 
     * no current version: open one;
@@ -147,7 +148,8 @@ def apply_product_export(dim: DataFrame, export: DataFrame,
     * otherwise, and for products absent from the export: nothing.
 
     Opened versions have ``valid_from = as_of``, ``valid_to`` NULL and keys
-    numbered consecutively in product_id order above the existing maximum.
+    numbered consecutively in product_id order above the existing maximum
+    (``key_after`` when the caller already knows it).
     One ``as_of`` per load keeps the history gapless: a closed version ends
     exactly where its successor starts.
     """
@@ -163,13 +165,15 @@ def apply_product_export(dim: DataFrame, export: DataFrame,
                 F.count_if(F.col("has_current") & F.col("changed")).alias("changed"),
                 F.coalesce(F.sum(F.when(F.col("has_current") & F.col("changed"),
                                         F.col("n_current"))), F.lit(0)).alias("closed")).first()
-    opened = assign_surrogate_keys(
+    after = max_key(dim, "product_key") if key_after is None else key_after
+    small = n["opened"] <= SINGLE_TASK_ROWS
+    opened, _ = number_rows(
         opens.select("product_id", F.col("src_name").alias("product_name"),
                      F.col("src_price").alias("current_price"), at.alias("valid_from"),
                      F.lit(None).cast("timestamp_ntz").alias("valid_to"),
                      F.lit(True).alias("is_current")),
-        "product_key", order_by=["product_id"], after=max_key(dim, "product_key"),
-        num_partitions=1 if n["opened"] <= SINGLE_TASK_ROWS else None)
+        "product_key", order_by=["product_id"], after=after,
+        num_partitions=1 if small else None, known_rows=int(n["opened"]) if small else None)
     opened = opened.select(*schemas.DIM_PRODUCT.fieldNames())
     if n["changed"]:
         kept = close_versions(dim, to_close, at)
@@ -180,7 +184,7 @@ def apply_product_export(dim: DataFrame, export: DataFrame,
     return LoadResult(
         table=kept.unionByName(opened), added=opened, rejected=rejected, closed=closed,
         counts={"versions_opened": int(n["opened"]), "products_changed": int(n["changed"]),
-                "versions_closed": int(n["closed"])})
+                "versions_closed": int(n["closed"]), "max_key": after + int(n["opened"])})
 
 
 def change_preview(current: DataFrame, export: DataFrame, n: int = 1) -> DataFrame:

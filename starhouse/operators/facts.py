@@ -158,13 +158,14 @@ def _check_invalid(quarantined: DataFrame, counts: dict[str, int], on_invalid: s
 
 def load_fact_sales(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
                     dim_product: DataFrame, fact_sales: DataFrame,
-                    on_invalid: str = "error") -> FactLoad:
+                    on_invalid: str = "error", key_after: int | None = None) -> FactLoad:
     """Append the orders whose surrogate triple has no fact yet (``match="surrogate"``).
 
     Every order row is a candidate, copies included; a product with two
     current versions yields two candidates.  In ``error`` mode any candidate
     with a NULL product key or discount raises before anything is returned for
-    writing; in ``quarantine`` mode such rows come back separately.
+    writing; in ``quarantine`` mode such rows come back separately.  New keys
+    follow ``key_after`` (default: the largest key of ``fact_sales``).
     """
     classified = stage(classify_orders(orders, dim_date, dim_user,
                                        current_versions(dim_product)), "classified")
@@ -173,7 +174,9 @@ def load_fact_sales(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
     _check_invalid(quarantined, counts, on_invalid)
     new = candidates.select(*TRIPLE, *FACT_MEASURES).join(
         fact_sales.select(*TRIPLE), TRIPLE, "left_anti")
-    added, counts["added"] = number_rows(new, "sale_key", after=max_key(fact_sales, "sale_key"))
+    after = max_key(fact_sales, "sale_key") if key_after is None else key_after
+    added, counts["added"] = number_rows(new, "sale_key", after=after)
+    counts["max_key"] = after + counts["added"]
     added = added.select(*schemas.FACT_SALES.fieldNames())
     return FactLoad(facts=fact_sales.unionByName(added), added=added, pending=pending,
                     quarantined=quarantined, counts=counts)
@@ -214,6 +217,7 @@ def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user:
     after = max_key(fact_sales, "sale_key") if key_after is None else key_after
     added, counts["added"] = number_rows(new, "sale_key", order_by=[*TRIPLE, "order_ts"],
                                          after=after)
+    counts["max_key"] = after + counts["added"]
     added = added.select(*schemas.FACT_SALES_SOURCE_KEY.fieldNames())
     return FactLoad(facts=fact_sales.unionByName(added), added=added, pending=pending,
                     quarantined=quarantined, counts=counts)

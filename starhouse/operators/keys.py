@@ -35,12 +35,14 @@ def max_key(df: DataFrame, column: str) -> int:
 
 
 def number_rows(df: DataFrame, key: str, order_by: Sequence[str | Column] | None = None,
-                after: int = 0, num_partitions: int | None = None) -> tuple[DataFrame, int]:
+                after: int = 0, num_partitions: int | None = None,
+                known_rows: int | None = None) -> tuple[DataFrame, int]:
     """``assign_surrogate_keys`` that also returns the number of rows numbered.
 
     The per-partition counts (one row per partition, so bounded by the
     partition count) are collected once; their running sums become a small
     local table joined back by partition, and their total is the row count.
+    With one partition and ``known_rows`` the counts are already known.
     """
     spark = df.sparkSession
     if order_by:
@@ -52,8 +54,11 @@ def number_rows(df: DataFrame, key: str, order_by: Sequence[str | Column] | None
     tagged = stage(ordered.select(
         "*", pid.alias(_PID),
         (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias(_POS)), "keys")
-    counts = sorted((r[0], r[1]) for r in
-                    tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N)).collect())
+    if order_by and num_partitions == 1 and known_rows is not None:
+        counts = [(0, known_rows)]
+    else:
+        counts = sorted((r[0], r[1]) for r in
+                        tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N)).collect())
     offsets, start = [], after
     for part, rows in counts:
         offsets.append((part, start))

@@ -56,9 +56,10 @@ class RunLog:
 # User dimension
 # ----------------------------------------------------------------------------
 
-def run_user_load(store: WarehouseStore, export: DataFrame, log: RunLog) -> DataFrame:
+def run_user_load(store: WarehouseStore, export: DataFrame, log: RunLog,
+                  key_after: int | None = None) -> DataFrame:
     """One daily user load: append unseen users; skip the write when none."""
-    result = dims.load_dim_user(export, store.read("dim_user"))
+    result = dims.load_dim_user(export, store.read("dim_user"), key_after)
     log.counts.update(result.counts)
     log.rejected["users"] = result.rejected
     if result.counts["users_added"]:
@@ -72,9 +73,11 @@ def build_dim_user(spark: SparkSession, user_snapshots: DataFrame,
     store = store or WarehouseStore(spark)
     logs = []
     dim_user = store.read("dim_user")
+    top = None
     for t in instants(user_snapshots):
         log = RunLog(t)
-        dim_user = run_user_load(store, export_at(user_snapshots, t), log)
+        dim_user = run_user_load(store, export_at(user_snapshots, t), log, top)
+        top = log.counts["max_key"]
         logs.append(log)
     return dim_user, logs
 
@@ -84,9 +87,10 @@ def build_dim_user(spark: SparkSession, user_snapshots: DataFrame,
 # ----------------------------------------------------------------------------
 
 def run_product_load(store: WarehouseStore, dim_product: DataFrame, export: DataFrame,
-                     as_of: _dt.datetime, log: RunLog) -> DataFrame:
+                     as_of: _dt.datetime, log: RunLog,
+                     key_after: int | None = None) -> DataFrame:
     """One hourly product load; writes a new dimension version when anything changed."""
-    result = dims.apply_product_export(dim_product, export, as_of)
+    result = dims.apply_product_export(dim_product, export, as_of, key_after)
     log.counts.update(result.counts)
     log.rejected["products"] = result.rejected
     if result.counts["versions_opened"] or result.counts["versions_closed"]:
@@ -102,9 +106,11 @@ def replay_product_history(spark: SparkSession, prior_dim: DataFrame,
     store = store or WarehouseStore(spark)
     dim = prior_dim
     logs = []
+    top = None
     for t in instants(product_snapshots):
         log = RunLog(t)
-        dim = run_product_load(store, dim, export_at(product_snapshots, t), t, log)
+        dim = run_product_load(store, dim, export_at(product_snapshots, t), t, log, top)
+        top = log.counts["max_key"]
         logs.append(log)
     return dim, logs
 
@@ -123,6 +129,10 @@ class WarehouseState:
     fact_sales: DataFrame
     logs: list[RunLog] = field(default_factory=list)
     match: str = "surrogate"
+    # Largest keys handed out so far (None: read them from the tables).
+    user_max_key: int | None = None
+    product_max_key: int | None = None
+    fact_max_key: int | None = None
 
 
 FACT_TABLES = {"surrogate": "fact_sales", "source_key": "fact_sales_source_key"}
@@ -165,15 +175,21 @@ def refresh(state: WarehouseState, user_snapshots: DataFrame, product_snapshots:
                         else instants(product_snapshots))
     t_user = latest_instant(user_instants, as_of)
     if t_user is not None:
-        state.dim_user = run_user_load(state.store, export_at(user_snapshots, t_user), log)
+        state.dim_user = run_user_load(state.store, export_at(user_snapshots, t_user), log,
+                                       state.user_max_key)
+        state.user_max_key = log.counts["max_key"]
     t_prod = latest_instant(product_instants, as_of)
     if t_prod is not None:
         state.dim_product = run_product_load(state.store, state.dim_product,
-                                             export_at(product_snapshots, t_prod), as_of, log)
+                                             export_at(product_snapshots, t_prod), as_of, log,
+                                             state.product_max_key)
+        state.product_max_key = log.counts["max_key"]
     landed = orders.where(F.col("received_at") <= fd.ts_literal(as_of))
     load = FACT_LOADS[state.match](landed, state.dim_date, state.dim_user, state.dim_product,
-                                   state.fact_sales, on_invalid=on_invalid)
-    log.counts.update({f"orders_{k}": v for k, v in load.counts.items()})
+                                   state.fact_sales, on_invalid=on_invalid,
+                                   key_after=state.fact_max_key)
+    state.fact_max_key = load.counts["max_key"]
+    log.counts.update({f"orders_{k}": v for k, v in load.counts.items() if k != "max_key"})
     log.pending, log.quarantined = load.pending, load.quarantined
     if load.counts["added"]:
         state.fact_sales = state.store.append(FACT_TABLES[state.match], load.added)

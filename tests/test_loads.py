@@ -100,7 +100,8 @@ def test_fact_load_error_mode_and_rerun(spark):
     empty = spark.createDataFrame([], schemas.FACT_SALES)
     load = facts.load_fact_sales(ok, cal, users, dim_p, empty)
     # Same triple twice in one run: both load; the unknown user waits; 2019 drops.
-    assert load.counts == {"candidates": 2, "pending": 1, "quarantined": 0, "added": 2}
+    assert load.counts == {"candidates": 2, "pending": 1, "quarantined": 0, "added": 2,
+                           "max_key": 2}
     again = facts.load_fact_sales(ok, cal, users, dim_p, load.facts)
     assert again.counts["added"] == 0
     bad = _orders(spark, [(10, 999, 1, None, 5.0, 5.0, at, at)])
