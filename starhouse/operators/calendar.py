@@ -69,3 +69,24 @@ def calendar_for_span(orders: DataFrame, column: str = "date") -> DataFrame:
     if bounds["lo"] is None:
         return build_dim_date(spark, _dt.date(2000, 1, 2), _dt.date(2000, 1, 1))
     return build_dim_date(spark, bounds["lo"], bounds["hi"])
+
+
+# The calendar as a SQL table function, for callers who work in SQL.
+GENERATE_DATES_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(start_date DATE, end_date DATE)
+RETURNS TABLE (date_key INT, epoch BIGINT, date_actual DATE, year INT, quarter INT, month INT,
+               day INT, day_of_week INT, day_name STRING, month_name STRING, is_weekend BOOLEAN)
+RETURN SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INT),
+              CAST(unix_date(d) AS BIGINT) * 86400, d, year(d), quarter(d), month(d), day(d),
+              weekday(d) + 1, date_format(d, 'EEE'), date_format(d, 'MMM'), weekday(d) IN (5, 6)
+FROM (SELECT explode(sequence(start_date, end_date)) AS d) WHERE start_date <= end_date
+"""
+
+
+def register_generate_dates(spark: SparkSession, name: str = "generate_dates") -> None:
+    """Register ``name(start_date, end_date)`` as a SQL table function of calendar rows.
+
+    ``SELECT * FROM generate_dates(DATE'2020-01-01', DATE'2030-12-31')`` gives
+    the rows of ``build_dim_date``; reversed bounds give no rows.
+    """
+    spark.sql(GENERATE_DATES_FUNCTION.format(name=name))
