@@ -19,7 +19,7 @@ from starhouse import sources
 from starhouse.functions import dates as fd
 from starhouse.operators import dimensions as dims
 from starhouse.operators import facts
-from starhouse.operators.calendar import build_dim_date
+from starhouse.operators.calendar import DEFAULT_END, DEFAULT_START, build_dim_date
 from starhouse.sources.store import WarehouseStore
 
 FIRST_PRODUCT_EXPORT = _dt.datetime(2024, 1, 1)
@@ -62,8 +62,7 @@ def run_user_load(store: WarehouseStore, export: DataFrame, log: RunLog,
     result = dims.load_dim_user(export, store.read("dim_user"), key_after)
     log.counts.update(result.counts)
     log.rejected["users"] = result.rejected
-    if result.counts["users_added"]:
-        return store.append("dim_user", result.added)
+    store.append_if_nonempty("dim_user", result.added, result.counts["users_added"])
     return store.read("dim_user")
 
 
@@ -191,8 +190,9 @@ def refresh(state: WarehouseState, user_snapshots: DataFrame, product_snapshots:
     state.fact_max_key = load.counts["max_key"]
     log.counts.update({f"orders_{k}": v for k, v in load.counts.items() if k != "max_key"})
     log.pending, log.quarantined = load.pending, load.quarantined
-    if load.counts["added"]:
-        state.fact_sales = state.store.append(FACT_TABLES[state.match], load.added)
+    if state.store.append_if_nonempty(FACT_TABLES[state.match], load.added,
+                                      load.counts["added"]):
+        state.fact_sales = state.store.read(FACT_TABLES[state.match])
     state.logs.append(log)
     return log
 
@@ -241,6 +241,12 @@ def dim_product_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return WarehouseStore(spark).write_version("dim_product", dim)
 
 
+def load_dim_date(store: WarehouseStore, start: _dt.date = DEFAULT_START,
+                  end: _dt.date = DEFAULT_END) -> DataFrame:
+    """Write the calendar for ``start`` to ``end`` (default 2020-2030) to the warehouse."""
+    return store.write_version("dim_date", build_dim_date(store.spark, start, end))
+
+
 def load_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the user dimension by running the user load once per export."""
     dim_user, _ = build_dim_user(spark, sources.read_user_snapshots(spark, source_dir))

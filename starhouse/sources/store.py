@@ -70,6 +70,16 @@ class WarehouseStore:
         self._written.add(name)
         return self.read(name)
 
+    def append_if_nonempty(self, name: str, rows: DataFrame, count: int | None = None) -> int:
+        """Append ``rows`` unless there are none; return the number appended.
+
+        Pass ``count`` when the caller already knows it (no extra pass).
+        """
+        n = count if count is not None else (0 if rows.isEmpty() else rows.count())
+        if n:
+            self.append(name, rows)
+        return n
+
     def write_version(self, name: str, table: DataFrame) -> DataFrame:
         """Write the whole table as a new version and return it read back."""
         version = self._versions.get(name, 0) + 1

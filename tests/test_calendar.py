@@ -34,3 +34,14 @@ def test_sql_table_function_equals_dataframe(spark):
     assert sql.columns == df.columns
     assert sorted(map(tuple, sql.collect())) == sorted(map(tuple, df.collect()))
     assert spark.sql("SELECT * FROM generate_dates(DATE'2024-03-05', DATE'2024-03-01')").count() == 0
+
+
+def test_load_dim_date_writes_the_calendar(spark):
+    from starhouse.plans.warehouse import load_dim_date
+    from starhouse.sources.store import WarehouseStore
+    store = WarehouseStore(spark)
+    written = load_dim_date(store)
+    assert written.count() == 4018
+    assert store.append_if_nonempty("pending_orders",
+                                    spark.createDataFrame([], store.schema("pending_orders"))) == 0
+    assert store.read("pending_orders").count() == 0
