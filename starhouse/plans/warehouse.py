@@ -21,6 +21,7 @@ from starhouse.operators import dimensions as dims
 from starhouse.operators import facts
 from starhouse.operators.calendar import DEFAULT_END, DEFAULT_START, build_dim_date
 from starhouse.sources.store import WarehouseStore
+from starhouse.streaming.facts import FactStreamTables, load_batch
 
 FIRST_PRODUCT_EXPORT = _dt.datetime(2024, 1, 1)
 LATEST_EXPORT = _dt.datetime(2025, 1, 1)
@@ -309,6 +310,38 @@ def load_fact_sales_source_key(spark: SparkSession, source_dir: str) -> DataFram
     return fact_load(spark, source_dir, "source_key").facts
 
 
+def landing_windows(orders: DataFrame) -> list[tuple[_dt.datetime, _dt.datetime]]:
+    """Consecutive [start, end) windows of received_at, one per calendar month landed.
+
+    Only the distinct months reach the driver (one value per month).
+    """
+    months = [r[0] for r in orders.select(F.trunc(F.to_date("received_at"), "month").alias("m"))
+              .where(F.col("m").isNotNull()).distinct().orderBy("m").collect()]
+    out = []
+    for m in months:
+        start = _dt.datetime(m.year, m.month, 1)
+        end = _dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
+        out.append((start, end))
+    return out
+
+
+def load_fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The source-keyed fact load run once per landing month, as a scheduler would.
+
+    Each run loads only the rows landed in its window plus the rows still
+    pending from earlier runs, and looks for existing facts only in the order
+    months those rows fall in (the fact table is laid out by month).  The
+    result equals loading everything at once, apart from key values.
+    """
+    orders, dim_date, dim_user, dim_product = _fact_inputs(spark, source_dir)
+    tables = FactStreamTables(spark, WarehouseStore(spark).path("incremental_facts"))
+    for run, (start, end) in enumerate(landing_windows(orders)):
+        batch = orders.where((F.col("received_at") >= fd.ts_literal(start))
+                             & (F.col("received_at") < fd.ts_literal(end)))
+        load_batch(batch, run, tables, dim_date, dim_user, dim_product)
+    return tables.facts.read()
+
+
 def quarantine_invalid_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order rows the fact load cannot insert, with the reason (written to their own table).
 

@@ -45,3 +45,12 @@ def test_one_pass_rebuilds_equal_sequential_loads(spark, request, folder):
     seq_p = w.replay_dim_product_history(spark, source_dir)
     one_p = w.dim_product_from_sources(spark, source_dir)
     assert sorted(map(tuple, seq_p.collect())) == sorted(map(tuple, one_p.collect()))
+
+
+def test_incremental_load_equals_one_shot_load(spark, small):
+    cols = ["date_key", "product_key", "user_key", "user_id", "product_id", "order_ts",
+            "amount", "price", "discount", "final_price"]
+    inc = w.load_fact_sales_incremental(spark, small)
+    one = w.load_fact_sales_source_key(spark, small)
+    assert sorted(inc.select(*cols).collect()) == sorted(one.select(*cols).collect())
+    assert inc.select("sale_key").distinct().count() == inc.count()
