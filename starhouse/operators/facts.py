@@ -12,10 +12,10 @@ Two ways to decide which candidates are new:
 
 * ``match="surrogate"`` -- the candidates' (date_key, product_key, user_key)
   triple must be absent from the fact table.  There is no deduplication
-  within a run.  This keeps two known faults of the loader it models: a
-  product change reloads that product's earlier orders under the new key
-  (revenue counted twice), and a later order of the same user, product and
-  day is lost once the first has a fact.
+  within a run.  This match has two known faults, which the audits
+  measure: a product change reloads that product's earlier orders under the
+  new key (revenue counted twice), and a later order of the same user,
+  product and day is lost once the first has a fact.
 * ``match="source_key"`` -- facts also store the source order key
   (user_id, product_id, order_ts) and a candidate is new when that key is
   absent.  One fact per key, the earliest landed row winning.  Copies, late

@@ -147,7 +147,7 @@ def empty_warehouse(spark: SparkSession, prior_dim_product: DataFrame,
     """A warehouse with no users and no facts, starting from ``prior_dim_product``.
 
     ``match`` fixes the fact identity for the state's whole life:
-    ``"surrogate"`` (the modelled loader) or ``"source_key"``.
+    ``"surrogate"`` (the surrogate-triple match) or ``"source_key"``.
     """
     store = store or WarehouseStore(spark)
     dim_date = dim_date if dim_date is not None else build_dim_date(spark)
