@@ -34,27 +34,54 @@ def snapshot_diff(df: DataFrame, key: str, values: Sequence[str],
 
     Copies count once and NULL keys are left out.  Returns (ts of the later
     export, key, change, old_<v>, new_<v> for each value); unchanged keys are
-    absent.
-    Values are compared exactly and NULL-safely.
+    absent.  Values are compared exactly and NULL-safely.
+
+    One shuffle by key: copies are dropped and each key's exports are
+    compared with the previous and next ones by windows that share that
+    partitioning (at most one row per export and key).  A key missing from
+    the export before one of its rows is an insert, missing from the export
+    after it a delete; the instants come from the small broadcast table of
+    exports.
     """
-    rows = df.where(F.col(key).isNotNull()).select(ts, key, *values).dropDuplicates()
     seq = F.broadcast(export_sequence(df, ts))
-    later = rows.join(seq.where(F.col("prev_ts").isNotNull()).select(ts), ts).select(
-        F.col(ts).alias("_at"), key, *[F.col(v).alias(f"new_{v}") for v in values],
-        F.lit(True).alias("_new"))
-    nxt = seq.select(F.col("prev_ts").alias(ts), F.col(ts).alias("_at")).where(
-        F.col(ts).isNotNull())
-    earlier = rows.join(nxt, ts).select(
-        "_at", key, *[F.col(v).alias(f"old_{v}") for v in values], F.lit(True).alias("_old"))
-    j = later.join(earlier, ["_at", key], "full")
+    # Hash partitioning by key satisfies both windows below: one shuffle.
+    rows = (df.where(F.col(key).isNotNull()).select(ts, key, *values)
+            .join(seq.select(ts, "export_no"), ts).repartition(key))
+    one = Window.partitionBy(key, "export_no").orderBy(*values)
+    rows = rows.withColumn("_copy", F.row_number().over(one)).where(F.col("_copy") == 1)
+    w = Window.partitionBy(key).orderBy("export_no")
+    prev_no, next_no = F.lag("export_no").over(w), F.lead("export_no").over(w)
+    rows = rows.select("*", prev_no.alias("_prev_no"), next_no.alias("_next_no"),
+                       *[F.lag(v).over(w).alias(f"_prev_{v}") for v in values])
+    follows = F.col("_prev_no") == F.col("export_no") - 1
     changed = F.lit(False)
     for v in values:
-        changed = changed | differs(F.col(f"old_{v}"), F.col(f"new_{v}"))
-    change = (F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete")
-              .when(changed, "update"))
-    pairs = [F.col(f"{side}_{v}") for v in values for side in ("old", "new")]
-    return (j.select(F.col("_at").alias(ts), key, change.alias("change"), *pairs)
-            .where(F.col("change").isNotNull()))
+        changed = changed | differs(F.col(f"_prev_{v}"), F.col(v))
+    change = (F.when(F.col("export_no") == 1, F.lit(None))
+              .when(F.col("_prev_no").isNull() | ~follows, F.lit("insert"))
+              .when(changed, F.lit("update")))
+    # The instant of the export after each row's (NULL after the last export).
+    nxt = seq.select(F.col(ts).alias("_next_ts"), (F.col("export_no") - 1).alias("export_no"))
+    rows = rows.join(nxt, "export_no", "left")
+    gone_next = F.col("_next_ts").isNotNull() & (
+        F.col("_next_no").isNull() | (F.col("_next_no") != F.col("export_no") + 1))
+
+    def record(at, kind, olds, news):
+        return F.struct(at.alias("at"), kind.alias("change"),
+                        *[c for v, o, n in zip(values, olds, news)
+                          for c in (o.alias(f"old_{v}"), n.alias(f"new_{v}"))])
+
+    arrival = F.when(change.isNotNull(), record(
+        F.col(ts), change, [F.when(change == "update", F.col(f"_prev_{v}")) for v in values],
+        [F.col(v) for v in values]))
+    departure = F.when(gone_next, record(
+        F.col("_next_ts"), F.lit("delete"), [F.col(v) for v in values],
+        [F.lit(None).cast(df.schema[v].dataType) for v in values]))
+    # Each row yields its arrival and its departure, if any: no union, one shuffle.
+    events = rows.select(key, F.explode(F.filter(F.array(arrival, departure),
+                                                 lambda e: e.isNotNull())).alias("_e"))
+    return events.select(F.col("_e.at").alias(ts), key, "_e.change",
+                         *[F.col(f"_e.{side}_{v}") for v in values for side in ("old", "new")])
 
 
 def price_periods(df: DataFrame, key: str = "id", value: str = "price",
