@@ -274,7 +274,8 @@ def rebuild_user_dimension(exports: DataFrame, dim_user: DataFrame | None = None
     user's row comes from the first export in which it is valid, and keys
     follow (that export, user_id) above the existing maximum.
     """
-    valid, _ = user_export_rows(exports)
+    # Partitioning by id serves the copy removal, the grouping and the join.
+    valid, _ = user_export_rows(exports.repartition("id"))
     first = valid.groupBy("id").agg(F.min("snapshot_at").alias("snapshot_at"))
     rows = valid.join(first, ["id", "snapshot_at"]).select(
         F.col("id").alias("user_id"), "name", "phone",
@@ -300,7 +301,8 @@ def rebuild_product_history(prior: DataFrame, exports: DataFrame) -> DataFrame:
     new keys follow (export instant, product_id) above the prior maximum, and
     each version ends where the product's next one starts.
     """
-    valid, _ = product_export_rows(exports)
+    # Partitioning by id serves the copy removal and the per-product window.
+    valid, _ = product_export_rows(exports.repartition("id"))
     w = Window.partitionBy("product_id").orderBy("valid_from")
     ev = valid.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                       F.col("price").alias("current_price"),

@@ -92,7 +92,9 @@ def price_periods(df: DataFrame, key: str = "id", value: str = "price",
     value.  Gaps-and-islands over each key's exports (at most one row per
     export), so the per-key window is bounded by the number of exports.
     """
-    rows = df.where(F.col(key).isNotNull()).select(ts, key, value).dropDuplicates()
+    # Partitioning by key serves the copy removal, the window and the grouping.
+    rows = (df.where(F.col(key).isNotNull()).select(ts, key, value).repartition(key)
+            .dropDuplicates())
     seq = F.broadcast(export_sequence(df, ts).select(ts, "export_no"))
     r = rows.join(seq, ts)
     w = Window.partitionBy(key).orderBy("export_no")

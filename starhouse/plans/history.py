@@ -85,8 +85,9 @@ def price_vs_list_price_drift(spark: SparkSession, source_dir: str) -> DataFrame
     """Charged unit price against the list price of the latest export before the order."""
     orders = valid_orders(sources.read_shop_orders(spark, source_dir))
     products = (sources.read_product_snapshots(spark, source_dir)
-                .where(F.col("id").isNotNull()).dropDuplicates()
-                .select("id", "snapshot_at", F.col("price").alias("list_price")))
+                .where(F.col("id").isNotNull())
+                .select("id", "snapshot_at", F.col("price").alias("list_price"))
+                .repartition("id").dropDuplicates())
     priced = snapshots.as_of_lookup(orders.select("product_id", "date", "price"), "product_id",
                                     "date", products, "id", ["list_price"])
     priced = priced.where(F.col("list_price").isNotNull())
