@@ -4,13 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starhouse.llm import bpe, mixing, ngram_join, repeated_text, toxicity
+from starhouse.llm import (bpe, line_quality, mixing, ngram_join, page_text, repeated_text, shards, toxicity,
+                           url_rules, vector_links)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return page_text.extract_main_text(_table(spark, sf_dir, "pages"))
+
+
+def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A uniform shuffle of all documents into eight shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    return shards.shuffle_into_shards(_table(spark, sf_dir, "documents"), 8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("rows").alias("law"), "shard",
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return line_quality.judge_documents(_table(spark, sf_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages the URL rules and the block list let through."""
+    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    listed = spark.createDataFrame(url_rules.LISTED, "host string, path string")
+    return url_rules.judge_urls(_table(spark, sf_dir, "pages"), rules, listed)
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that nearly point the same way."""
+    return vector_links.vector_groups(_table(spark, sf_dir, "embeddings"), 0.93).withColumn(
+        "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the text."""
     decoded = bpe.decode_tokens(bpe.encode_texts(_table(spark, sf_dir, "documents")))

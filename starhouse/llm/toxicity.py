@@ -97,14 +97,19 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> np.ndarray:
         for frame in frames:
             yield pd.DataFrame({"words": [word_features(t) for t in frame["text"]]})
 
-    def sample(rows: DataFrame, n: int) -> list[np.ndarray]:
-        some = rows.select("text", F.xxhash64("doc_id").alias("at")).orderBy("at").limit(n)
-        return [np.array(r[0], np.int32) for r in some.select("text").mapInPandas(run, "words array<int>").collect()]
+    at = F.xxhash64("doc_id")
 
-    toxic = sample(documents.join(known.where("toxic = 1"), "doc_id", "left_semi"), TOXIC_SAMPLE)
+    def sample(rows: DataFrame, ids: DataFrame, n: int) -> list[np.ndarray]:
+        last = ids.select(at.alias("at")).orderBy("at").limit(n).agg(F.max("at")).first()[0]
+        words = rows.where(at <= F.lit(last)).select("text").mapInPandas(run, "words array<int>").limit(n)
+        return [np.array(r[0], np.int32) for r in words.collect()]
+
+    marked = known.where("toxic = 1").join(documents.select("doc_id"), "doc_id", "left_semi")
+    chosen = marked.orderBy(at).limit(TOXIC_SAMPLE)
+    toxic = sample(documents.join(F.broadcast(chosen), "doc_id", "left_semi"), chosen, TOXIC_SAMPLE)
     if not toxic:
         return np.append(np.zeros(FEATURES), np.log(prior / (1 - prior)))
-    return fit_positive_unlabelled(toxic, sample(documents, UNLABELLED_SAMPLE), prior)
+    return fit_positive_unlabelled(toxic, sample(documents, documents, UNLABELLED_SAMPLE), prior)
 
 
 def score_toxicity(documents: DataFrame, weights: np.ndarray) -> DataFrame:
