@@ -26,11 +26,6 @@ def date_literal(value: str | _dt.date) -> Column:
     return F.lit(value).cast("date")
 
 
-def to_day(c: Column | str) -> Column:
-    """Drop the time of day."""
-    return F.to_date(c)
-
-
 def date_key(c: Column | str) -> Column:
     """Integer day key yyyymmdd, e.g. 20240229."""
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")

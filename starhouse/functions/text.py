@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 ASCII_ONLY = r"^[\x00-\x7F]*$"
 
 
+# Letters whose built-in mapping gives two characters although a single one exists:
+# Greek vowels with iota subscript, and the dotted capital I.
+SMALL_IOTA = "".join(map(chr, [*range(0x1F80, 0x1F88), *range(0x1F90, 0x1F98), *range(0x1FA0, 0x1FA8),
+                               0x1FB3, 0x1FC3, 0x1FF3]))
+CAPITAL_IOTA = "".join(chr(ord(c) + (8 if ord(c) < 0x1FB0 else 9)) for c in SMALL_IOTA)
+DOTTED_I = "\u0130"
+
+
 def _one_to_one(case_fn, s: Column) -> Column:
     """Per-character case mapping that never changes the length.
 
-    A character whose mapping is not a single character (German sharp s to
-    'SS', dotted capital I to 'i' plus a combining dot) keeps its form.
-    ASCII text, the usual case, takes the plain built-in.
+    A character without a single-character mapping (German sharp s) keeps its
+    form.  ASCII text, the usual case, takes the plain built-in.
     """
+    single = (SMALL_IOTA, CAPITAL_IOTA) if case_fn is F.upper else (DOTTED_I, "i")
     per_char = F.array_join(F.transform(
-        F.split(s, ""), lambda c: F.when(F.length(case_fn(c)) == 1, case_fn(c)).otherwise(c)), "")
+        F.split(F.translate(s, *single), ""), lambda c: F.when(F.length(case_fn(c)) == 1, case_fn(c)).otherwise(c)), "")
     return F.when(s.rlike(ASCII_ONLY), case_fn(s)).otherwise(per_char)
 
 

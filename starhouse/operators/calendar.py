@@ -54,10 +54,6 @@ def build_dim_date(spark: SparkSession, start: str | _dt.date = DEFAULT_START,
     return calendar_columns(date_series(spark, start, end))
 
 
-def calendar_days(start: str | _dt.date, end: str | _dt.date) -> int:
-    return max((_as_date(end) - _as_date(start)).days + 1, 0)
-
-
 def calendar_for_span(orders: DataFrame, column: str = "date") -> DataFrame:
     """The calendar from the first to the last order day, both included.
 

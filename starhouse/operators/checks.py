@@ -63,27 +63,26 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str,
     """Child key values without a parent, with the number of child rows using each.
 
     The child is reduced to one row per key value before the join, so the
-    shuffle carries distinct keys only; a NULL parent key matches nothing.
+    shuffle carries distinct keys only; NULL keys on either side don't count.
     """
-    refs = child.groupBy(F.col(child_key).alias("id")).agg(F.count(F.lit(1)).alias("order_rows"))
+    refs = child.where(F.col(child_key).isNotNull()).groupBy(F.col(child_key).alias("id")).agg(F.count(F.lit(1)).alias("order_rows"))
     parents = parent.select(F.col(parent_key).alias("id")).where(F.col("id").isNotNull()).distinct()
     return refs.join(parents, "id", "left_anti")
 
 
 def check_max_length(df: DataFrame, table: str, limits: Mapping[str, int], row_id: Column,
                      snapshot_at: Column | None = None) -> DataFrame:
-    """Values longer than their declared length, in characters (code points)."""
+    """Values longer than their declared length, in characters (code points).
+
+    One row per column, row id and export, with the longest value; one scan.
+    """
     snap = snapshot_at if snapshot_at is not None else F.lit(None).cast("timestamp_ntz")
-    parts = []
-    for column, limit in limits.items():
-        parts.append(df.where(F.length(column) > limit).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            row_id.cast("long").alias("row_id"), snap.alias("snapshot_at"),
-            F.length(column).cast("int").alias("length")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = F.array(*(F.struct(F.lit(c).alias("column_name"), F.length(c).alias("length"),
+                               F.lit(limit).alias("limit")) for c, limit in limits.items()))
+    return (df.select(F.lit(table).alias("table_name"), row_id.cast("long").alias("row_id"),
+                      snap.alias("snapshot_at"), F.inline(found)).where("length > `limit`")
+            .groupBy("table_name", "column_name", "row_id", "snapshot_at")
+            .agg(F.max("length").cast("int").alias("length")))
 
 
 def apply_defaults(df: DataFrame, defaults: Mapping[str, object],
@@ -145,7 +144,7 @@ def fact_orphans(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
                  dim_user: DataFrame) -> DataFrame:
     """(sale_key, missing) for every fact key without a dimension row; NULL keys miss."""
     def missing(fk: str, dim: DataFrame, name: str) -> DataFrame:
-        keys = dim.select(F.col(fk).alias("_k")).distinct()
+        keys = dim.select(F.col(fk).alias("_k"))
         return (facts.select("sale_key", F.col(fk).alias("_k"))
                 .join(keys, "_k", "left_anti")
                 .select("sale_key", F.lit(name).alias("missing")))

@@ -20,10 +20,6 @@ from starhouse.operators.keys import assign_surrogate_keys, max_key, number_rows
 from starhouse.session import stage
 
 
-# Deltas up to this many rows are numbered in one task (no sampling pass).
-SINGLE_TASK_ROWS = 1_000_000
-
-
 @dataclass
 class LoadResult:
     """Outcome of one load: the new table, its delta, rejected input and counts."""
@@ -166,14 +162,12 @@ def apply_product_export(dim: DataFrame, export: DataFrame, as_of: str | _dt.dat
                 F.coalesce(F.sum(F.when(F.col("has_current") & F.col("changed"),
                                         F.col("n_current"))), F.lit(0)).alias("closed")).first()
     after = max_key(dim, "product_key") if key_after is None else key_after
-    small = n["opened"] <= SINGLE_TASK_ROWS
     opened, _ = number_rows(
         opens.select("product_id", F.col("src_name").alias("product_name"),
                      F.col("src_price").alias("current_price"), at.alias("valid_from"),
                      F.lit(None).cast("timestamp_ntz").alias("valid_to"),
                      F.lit(True).alias("is_current")),
-        "product_key", order_by=["product_id"], after=after,
-        num_partitions=1 if small else None, known_rows=int(n["opened"]) if small else None)
+        "product_key", order_by=["product_id"], after=after)
     opened = opened.select(*schemas.DIM_PRODUCT.fieldNames())
     if n["changed"]:
         kept = close_versions(dim, to_close, at)
@@ -289,6 +283,32 @@ def rebuild_user_dimension(exports: DataFrame, dim_user: DataFrame | None = None
     return added if dim_user is None else dim_user.unionByName(added)
 
 
+def rebuild_user_history(exports: DataFrame) -> LoadResult:
+    """The type 2 user dimension after applying every export in time order.
+
+    The first valid export of a user opens a version, and so does each later one
+    whose name, phone or birth date differs from the valid one before; the older
+    version ends there.  Absent users keep their version, and an export that
+    rejects a user's row leaves the history as it is.  A window over each user's
+    exports gives that in one pass.  Keys follow (valid_from, user_id).  ``added``
+    counts opened and closed versions per export.
+    """
+    valid, rejected = user_export_rows(exports.repartition("id"))
+    values = F.struct("name", "phone", F.to_date("date_of_birth").alias("date_of_birth"))
+    rows = valid.groupBy(F.col("id").alias("user_id"), F.col("snapshot_at").alias("valid_from")).agg(
+        F.min(values).alias("v"))
+    by_time = Window.partitionBy("user_id").orderBy("valid_from")
+    opened = (rows.withColumn("_before", F.lag("v").over(by_time)).where(differs(F.col("v"), F.col("_before")))
+              .select("user_id", "v.*", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"))
+              .withColumn("is_current", F.col("valid_to").isNull()))
+    table = assign_surrogate_keys(opened, "user_key", order_by=["valid_from", "user_id"])
+    changes = (table.select(F.explode(F.array(
+        F.struct(F.col("valid_from").alias("snapshot_at"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.col("valid_to").alias("snapshot_at"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))).alias("c")).select("c.*").where("snapshot_at is not null")
+        .groupBy("snapshot_at").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")))
+    return LoadResult(table=table, added=changes, rejected=rejected)
+
+
 def rebuild_product_history(prior: DataFrame, exports: DataFrame) -> DataFrame:
     """The type 2 dimension after applying every export in time order, in one pass.
 

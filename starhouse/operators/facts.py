@@ -1,9 +1,9 @@
 """Sales fact loads: resolve surrogate keys and append unseen facts.
 
 ``classify_orders`` makes one pass over the order rows: the calendar is a
-semi join against a broadcast calendar (its size is the number of days in its
-range), users and current product versions are shuffle joins (a hot user or
-product is split by adaptive skew-join handling).  Each row leaves with an
+semi join, users and product versions are shuffle joins whose small side is a
+written table, so that adaptive execution can split a hot user or product.
+Rows that have a fact drop out before anything is written.  Each other row leaves with an
 outcome -- ``pending`` (unknown user), ``quarantine`` (no current product
 version or NULL discount) or ``candidate`` -- and the result is staged once,
 so pending rows, quarantined rows and facts all come from the same data.
@@ -27,7 +27,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse import schemas
@@ -35,14 +35,10 @@ from starhouse.functions import dates as fd
 from starhouse.operators.keys import max_key, number_rows
 from starhouse.session import stage
 
-# Calendars up to this many rows (about 270 years of days) are broadcast.
-CALENDAR_BROADCAST_ROWS = 100_000
-
 ORDER_COLUMNS = ["user_id", "product_id", "amount", "discount", "price", "final_price",
                  "date", "received_at"]
 FACT_MEASURES = ["amount", "price", "discount", "final_price"]
 TRIPLE = ["date_key", "product_key", "user_key"]
-SOURCE_KEY = ["user_id", "product_id", "order_ts"]
 
 
 class InvalidFactsError(ValueError):
@@ -60,20 +56,8 @@ class FactLoad:
 
 
 def calendar_stats(dim_date: DataFrame):
-    """First day, last day and row count of a calendar, from one aggregation."""
-    return dim_date.agg(F.min("date_actual").alias("lo"), F.max("date_actual").alias("hi"),
-                        F.count(F.lit(1)).alias("n")).first()
-
-
-def small_calendar(dim_date: DataFrame, columns: list[str], rows: int | None = None) -> DataFrame:
-    """Calendar columns, broadcast when the calendar has at most 100,000 rows.
-
-    A calendar has one row per day of its range; the count is checked, not
-    assumed, before the table is copied to every executor.
-    """
-    cols = dim_date.select(*columns)
-    n = rows if rows is not None else dim_date.count()
-    return F.broadcast(cols) if n <= CALENDAR_BROADCAST_ROWS else cols
+    """First and last day of a calendar, from one aggregation."""
+    return dim_date.agg(F.min("date_actual").alias("lo"), F.max("date_actual").alias("hi")).first()
 
 
 def within_calendar(orders: DataFrame, stats, column: str = "date") -> DataFrame:
@@ -94,18 +78,21 @@ def classify_orders(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
     """Resolve day, user and product keys and tag each order row with an outcome.
 
     ``product_keys`` has (product_id, product_key): one row per current
-    version, or one per product.  Rows whose day is outside the calendar are
+    version, or one per product; or the rows of ``version_lists``, from which each
+    order takes the version of its time.  Rows whose day is outside the calendar are
     dropped.  Orders of unknown users are ``pending`` and are not joined to
     products, so they stay one row each.
     """
     stats = calendar_stats(dim_date)
     o = within_calendar(orders.select(*ORDER_COLUMNS), stats)
     o = o.withColumn("date_key", fd.date_key("date"))
-    o = o.join(small_calendar(dim_date, ["date_key"], stats["n"]), "date_key", "left_semi")
+    o = o.join(dim_date.select("date_key"), "date_key", "left_semi")
     users = dim_user.select("user_id", "user_key")
     o = o.join(users, "user_id", "left")
-    pk = product_keys.select(F.col("product_id").alias("_pid"), "product_key")
+    pk = product_keys.withColumnRenamed("product_id", "_pid")
     o = o.join(pk, (o["product_id"] == pk["_pid"]) & o["user_key"].isNotNull(), "left")
+    if "versions" in pk.columns:
+        o = o.withColumn("product_key", version_at("versions", "date"))
     no_product = F.col("product_key").isNull()
     no_discount = F.col("discount").isNull()
     reason = F.concat_ws(",", F.when(no_product, F.lit("no_product")),
@@ -129,6 +116,39 @@ def latest_current_version(dim_product: DataFrame) -> DataFrame:
             .agg(F.max("product_key").alias("product_key")))
 
 
+def version_lists(dim_product: DataFrame) -> DataFrame:
+    """(product_id, versions): all versions of each product, as many as its exports at most."""
+    return dim_product.groupBy("product_id").agg(
+        F.collect_list(F.struct("valid_from", "valid_to", "product_key")).alias("versions"))
+
+
+def version_at(versions: str, at: str) -> Column:
+    """Key of the version valid at a time, or else of the next one to come.
+
+    Of several valid versions the latest start wins, of several next ones the
+    earliest; then the largest key.
+    """
+    time = F.col(at)
+    valid = F.filter(versions, lambda v: (v["valid_from"] <= time) & (
+        v["valid_to"].isNull() | (v["valid_to"] > time)))
+    later = F.filter(versions, lambda v: v["valid_from"] > time)
+    return F.coalesce(
+        F.array_max(F.transform(valid, lambda v: F.struct(v["valid_from"], v["product_key"].alias("k"))))["k"],
+        -F.array_min(F.transform(later, lambda v: F.struct(v["valid_from"], (-v["product_key"]).alias("k"))))["k"])
+
+
+def without_facts(classified: DataFrame, loaded: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """Drop the candidates that have a fact; pending and quarantined rows stay.
+
+    ``keys`` maps columns of ``loaded`` to those of ``classified``.
+    """
+    known = loaded.select(*(F.col(c).alias(f"_f_{c}") for c in keys))
+    same = F.col("outcome") == "candidate"
+    for fact, order in keys.items():
+        same &= F.col(order) == F.col(f"_f_{fact}")
+    return classified.join(known, same, "left_anti")
+
+
 def _split(classified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     pending = classified.where(F.col("outcome") == "pending").select(*ORDER_COLUMNS)
     quarantined = classified.where(F.col("outcome") == "quarantine").select(
@@ -167,13 +187,13 @@ def load_fact_sales(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
     writing; in ``quarantine`` mode such rows come back separately.  New keys
     follow ``key_after`` (default: the largest key of ``fact_sales``).
     """
-    classified = stage(classify_orders(orders, dim_date, dim_user,
-                                       current_versions(dim_product)), "classified")
+    classified = stage(without_facts(
+        classify_orders(orders, dim_date, dim_user, current_versions(dim_product)),
+        fact_sales, {c: c for c in TRIPLE}), "classified")
     pending, quarantined, candidates = _split(classified)
     counts = outcome_counts(classified)
     _check_invalid(quarantined, counts, on_invalid)
-    new = candidates.select(*TRIPLE, *FACT_MEASURES).join(
-        fact_sales.select(*TRIPLE), TRIPLE, "left_anti")
+    new = candidates.select(*TRIPLE, *FACT_MEASURES)
     after = max_key(fact_sales, "sale_key") if key_after is None else key_after
     added, counts["added"] = number_rows(new, "sale_key", after=after)
     counts["max_key"] = after + counts["added"]
@@ -198,22 +218,26 @@ def earliest_per_source_key(candidates: DataFrame) -> DataFrame:
 def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
                                dim_product: DataFrame, fact_sales: DataFrame,
                                on_invalid: str = "quarantine",
-                               key_after: int | None = None) -> FactLoad:
+                               key_after: int | None = None,
+                               by_order_time: bool = False) -> FactLoad:
     """Append one fact per source order key not yet loaded (``match="source_key"``).
 
-    product_key is the largest key among the product's current versions.
+    product_key is the largest key among the product's current versions or, with
+    ``by_order_time``, the version valid when the order was placed (see
+    ``version_at``); product changes then never touch earlier orders.
     Keys are numbered in (date_key, product_key, user_key, order_ts) order
     above ``key_after`` (default: the largest key of ``fact_sales``), so
     reruns and split runs give the same facts.  ``fact_sales`` may be just the
     part of the fact table that can hold the orders' keys.
     """
-    classified = stage(classify_orders(orders, dim_date, dim_user,
-                                       latest_current_version(dim_product)), "classified")
+    versions = version_lists(dim_product) if by_order_time else latest_current_version(dim_product)
+    classified = stage(without_facts(
+        classify_orders(orders, dim_date, dim_user, stage(versions, "product-versions")), fact_sales,
+        {"user_id": "user_id", "product_id": "product_id", "order_ts": "date"}), "classified")
     pending, quarantined, candidates = _split(classified)
     counts = outcome_counts(classified)
     _check_invalid(quarantined, counts, on_invalid)
-    best = earliest_per_source_key(candidates)
-    new = best.join(fact_sales.select(*SOURCE_KEY), SOURCE_KEY, "left_anti")
+    new = earliest_per_source_key(candidates)
     after = max_key(fact_sales, "sale_key") if key_after is None else key_after
     added, counts["added"] = number_rows(new, "sale_key", order_by=[*TRIPLE, "order_ts"],
                                          after=after)

@@ -35,30 +35,26 @@ def max_key(df: DataFrame, column: str) -> int:
 
 
 def number_rows(df: DataFrame, key: str, order_by: Sequence[str | Column] | None = None,
-                after: int = 0, num_partitions: int | None = None,
-                known_rows: int | None = None) -> tuple[DataFrame, int]:
+                after: int = 0, num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """``assign_surrogate_keys`` that also returns the number of rows numbered.
 
     The per-partition counts (one row per partition, so bounded by the
     partition count) are collected once; their running sums become a small
     local table joined back by partition, and their total is the row count.
-    With one partition and ``known_rows`` the counts are already known.
     """
     spark = df.sparkSession
     if order_by:
-        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+        # Without a partition count, adaptive execution merges small partitions.
+        count = [num_partitions] if num_partitions else []
+        ordered = df.repartitionByRange(*count, *order_by).sortWithinPartitions(*order_by)
     else:
         ordered = df
     pid = F.spark_partition_id().cast("long")
     tagged = stage(ordered.select(
         "*", pid.alias(_PID),
         (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias(_POS)), "keys")
-    if order_by and num_partitions == 1 and known_rows is not None:
-        counts = [(0, known_rows)]
-    else:
-        counts = sorted((r[0], r[1]) for r in
-                        tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N)).collect())
+    counts = sorted((r[0], r[1]) for r in
+                    tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N)).collect())
     offsets, start = [], after
     for part, rows in counts:
         offsets.append((part, start))
@@ -77,7 +73,5 @@ def assign_surrogate_keys(df: DataFrame, key: str,
     With ``order_by`` the numbers follow that order (make it total for
     repeatable keys); without it the assignment follows the current
     partitioning and no shuffle is needed.  The key becomes the first column.
-    Pass ``num_partitions=1`` when the row count is known to be small: one
-    range partition needs no sampling pass.
     """
     return number_rows(df, key, order_by, after, num_partitions)[0]

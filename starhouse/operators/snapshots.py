@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.dimensions import differs
+from starhouse.session import stage
 
 
 def export_sequence(df: DataFrame, ts: str = "snapshot_at") -> DataFrame:
@@ -124,11 +125,18 @@ def as_of_lookup(events: DataFrame, event_key: str, event_ts: str, versions: Dat
     """Attach to each event the values of the latest version at or before its time.
 
     An equi-join on the key with a range condition on the validity interval
-    (at most one match per event); events with no version get NULLs.
+    (at most one match per event); events with no version get NULLs.  Versions that
+    repeat the one before are folded and the rest written first, so that the
+    join can split the events of a hot key.
     """
+    values = F.struct(*version_cols)
+    w = Window.partitionBy(version_key).orderBy(ts)
+    versions = (versions.withColumn("_no", F.row_number().over(w)).withColumn("_was", F.lag(values).over(w))
+                .where((F.col("_no") == 1) | differs(values, F.col("_was"))))
     iv = validity_intervals(versions.select(version_key, ts, *version_cols), version_key, ts)
     iv = iv.select(F.col(version_key).alias("_vk"), F.col(ts).alias("_from"), "_to",
                    *version_cols)
+    iv = stage(iv, "versions")
     cond: Column = ((events[event_key] == iv["_vk"]) & (iv["_from"] <= events[event_ts])
                     & (iv["_to"].isNull() | (events[event_ts] < iv["_to"])))
     return events.join(iv, cond, "left").drop("_vk", "_from", "_to")

@@ -1,6 +1,7 @@
 """Queries over the loaded warehouse: star-schema reports, audits, reconciliation.
 
-The audits quantify the known faults of matching facts on the surrogate
+The audits of the scheduled loads take a loaded warehouse, or else replay its
+refreshes.  They quantify the known faults of matching facts on the surrogate
 triple (revenue counted twice after product changes, orders lost behind an
 earlier fact of the same user, product and day) and of loads that never
 propagate updates or deletes.
@@ -28,7 +29,7 @@ def quarterly_units_and_revenue(spark: SparkSession, source_dir: str) -> DataFra
     """Facts, units and revenue per calendar quarter, joining the fact to the calendar."""
     load = wh.fact_load(spark, source_dir, "surrogate")
     dim_date = load.dims[0]
-    j = load.facts.join(facts.small_calendar(dim_date, ["date_key", "year", "quarter"]),
+    j = load.facts.join(dim_date.select("date_key", "year", "quarter"),
                         "date_key")
     return (j.groupBy("year", "quarter")
             .agg(F.count(F.lit(1)).alias("facts"), F.sum("amount").cast("long").alias("units"),
@@ -53,10 +54,12 @@ def _facts_with_ids(state: wh.WarehouseState) -> DataFrame:
     return state.fact_sales.join(prod, "product_key", "left").join(users, "user_key", "left")
 
 
-def double_counted_revenue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def double_counted_revenue_audit(spark: SparkSession, source_dir: str,
+                                 state: wh.WarehouseState | None = None) -> DataFrame:
     """Products whose facts after the scheduled refreshes disagree with the source orders."""
-    state = wh.replay_refreshes(spark, source_dir)
-    f = _facts_with_ids(state).groupBy("product_id").agg(
+    state = state or wh.replay_refreshes(spark, source_dir)
+    products = state.dim_product.select("product_key", "product_id")
+    f = state.fact_sales.join(products, "product_key", "left").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("fact_rows"), money_sum_exact("final_price").alias("fact_rev"))
     s = _source_orders(spark, source_dir).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("source_orders"), money_sum_exact("final_price").alias("src_rev"))
@@ -74,9 +77,10 @@ def double_counted_revenue_audit(spark: SparkSession, source_dir: str) -> DataFr
                     F.col("fact_rev").cast("double").alias("fact_revenue")))
 
 
-def lost_orders_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def lost_orders_audit(spark: SparkSession, source_dir: str,
+                      state: wh.WarehouseState | None = None) -> DataFrame:
     """(day, product, user) groups with fewer facts than distinct source orders."""
-    state = wh.replay_refreshes(spark, source_dir)
+    state = state or wh.replay_refreshes(spark, source_dir)
     keys = ["date_key", "product_id", "user_id"]
     f = _facts_with_ids(state).groupBy(*keys).agg(F.count(F.lit(1)).alias("fact_rows"))
     s = (_source_orders(spark, source_dir).withColumn("date_key", fd.date_key("date"))
@@ -87,9 +91,10 @@ def lost_orders_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         *keys, "source_orders", "fact_rows")
 
 
-def source_vs_warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_vs_warehouse_reconciliation(spark: SparkSession, source_dir: str,
+                                       state: wh.WarehouseState | None = None) -> DataFrame:
     """Orders and revenue per day in the source beside the facts of the scheduled loads."""
-    state = wh.replay_refreshes(spark, source_dir)
+    state = state or wh.replay_refreshes(spark, source_dir)
     f = state.fact_sales.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("fact_rows"), money_sum_exact("final_price").alias("fact_rev"))
     s = (_source_orders(spark, source_dir).groupBy(fd.date_key("date").alias("date_key"))
@@ -176,10 +181,13 @@ def json_to_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_partitioned_by_month(facts: DataFrame, path: str) -> None:
-    """Write facts partitioned by month (yyyymm of date_key); only written months change."""
+    """Write facts partitioned by month (yyyymm of date_key); only written months change.
+
+    Rebalancing splits a large month over several tasks, and so files.
+    """
     (facts.withColumn("month", (F.col("date_key") / 100).cast("int"))
-     .repartition("month")
-     .sortWithinPartitions("date_key", "product_key", "user_key")
+     .hint("rebalance", "month")
+     .sortWithinPartitions("month", "date_key", "product_key", "user_key")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 

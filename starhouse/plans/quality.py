@@ -82,11 +82,11 @@ def check_max_length(spark: SparkSession, source_dir: str) -> DataFrame:
         checks.check_max_length(dim, "prior_dim_product", {"product_name": schemas.NAME_MAX},
                                 F.col("product_key")),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 CHECK_MAX_LENGTH_SQL = """
-SELECT DISTINCT * FROM (
+SELECT table_name, column_name, row_id, snapshot_at, max(length) AS length FROM (
   SELECT 'user_snapshots' AS table_name, 'name' AS column_name, id AS row_id, snapshot_at,
          CAST(length(name) AS INTEGER) AS length FROM user_snapshots WHERE length(name) > 255
   UNION ALL
@@ -99,6 +99,7 @@ SELECT DISTINCT * FROM (
   SELECT 'prior_dim_product', 'product_name', product_key, CAST(NULL AS TIMESTAMP),
          CAST(length(product_name) AS INTEGER)
   FROM prior_dim_product WHERE length(product_name) > 255) t
+GROUP BY table_name, column_name, row_id, snapshot_at
 """
 
 

@@ -21,6 +21,7 @@ from starhouse.functions import dates as fd
 from starhouse.functions.money import cents, line_total, money_sum, money_sum_exact
 from starhouse.operators.calendar import date_series
 from starhouse.operators.orders import distinct_orders, valid_orders
+from starhouse.session import stage
 
 WALK_IN_USER = 1
 RFM_REFERENCE_DAY = _dt.date(2025, 1, 1)
@@ -214,7 +215,7 @@ def seven_day_moving_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         F.unix_date("order_day").alias("_n"))
     w = Window.orderBy("_n").rangeBetween(-6, 0)
     return full.select("order_day", F.col("revenue").cast("double").alias("revenue"),
-                       (F.sum("revenue").over(w) / 7).cast("double").alias("avg_7d"))
+                       (F.sum("revenue").over(w).cast("double") / 7).alias("avg_7d"))
 
 
 SEVEN_DAY_MOVING_REVENUE_SQL = VALID_ORDERS_CTE + """
@@ -227,7 +228,7 @@ f AS (SELECT days.order_day, coalesce(d.revenue, 0) AS revenue
       FROM days LEFT JOIN d USING (order_day))
 SELECT order_day, CAST(revenue AS DOUBLE) AS revenue,
        CAST(sum(revenue) OVER (ORDER BY order_day RANGE BETWEEN INTERVAL 6 DAY PRECEDING
-                                AND CURRENT ROW) / 7 AS DOUBLE) AS avg_7d
+                                AND CURRENT ROW) AS DOUBLE) / 7 AS avg_7d
 FROM f
 """
 
@@ -245,7 +246,7 @@ def product_month_over_month_growth(spark: SparkSession, source_dir: str) -> Dat
                       F.col("revenue").alias("prev_revenue"))
     j = per.join(prev, ["product_id", "order_month"], "left")
     prev_rev = F.coalesce("prev_revenue", F.lit(0).cast("decimal(28,2)"))
-    growth = F.when(prev_rev != 0, ((F.col("revenue") - prev_rev) / prev_rev).cast("double"))
+    growth = F.when(prev_rev != 0, (F.col("revenue") - prev_rev).cast("double") / prev_rev.cast("double"))
     return j.select("product_id", "order_month", F.col("revenue").cast("double").alias("revenue"),
                     prev_rev.cast("double").alias("prev_revenue"), growth.alias("growth"))
 
@@ -256,7 +257,7 @@ PRODUCT_MONTH_OVER_MONTH_GROWTH_SQL = VALID_ORDERS_CTE + """
 SELECT a.product_id, a.order_month, CAST(a.revenue AS DOUBLE) AS revenue,
        CAST(coalesce(b.revenue, 0) AS DOUBLE) AS prev_revenue,
        CASE WHEN coalesce(b.revenue, 0) <> 0
-            THEN CAST(a.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) - 1 END AS growth
+            THEN CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS growth
 FROM p a LEFT JOIN p b
   ON a.product_id = b.product_id AND b.order_month = CAST(a.order_month - INTERVAL 1 MONTH AS DATE)
 """
@@ -478,8 +479,9 @@ def customer_age_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame
     """
     v = _valid(spark, source_dir)
     users = sources.read_user_snapshots(spark, source_dir)
-    dob = users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")).agg(
-        F.max_by(F.to_date("date_of_birth"), "snapshot_at").alias("born"))
+    # Written first, so that the join can split the orders of a hot user.
+    dob = stage(users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")).agg(
+        F.max_by(F.to_date("date_of_birth"), "snapshot_at").alias("born")), "birth-dates")
     j = v.join(dob, "user_id", "left")
     age = fd.whole_years_between(F.col("born"), F.to_date("date"))
     return (j.groupBy(customer_age_band(age).alias("band"))

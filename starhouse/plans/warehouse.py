@@ -277,7 +277,7 @@ def _fact_inputs(spark: SparkSession, source_dir: str):
 
 
 def fact_load(spark: SparkSession, source_dir: str, match: str = "surrogate",
-              on_invalid: str = "quarantine") -> facts.FactLoad:
+              on_invalid: str = "quarantine", by_order_time: bool = False) -> facts.FactLoad:
     """Load every landed order into an empty fact table against the final dimensions."""
     orders, dim_date, dim_user, dim_product = _fact_inputs(spark, source_dir)
     store = WarehouseStore(spark)
@@ -288,7 +288,7 @@ def fact_load(spark: SparkSession, source_dir: str, match: str = "surrogate",
     elif match == "source_key":
         load = facts.load_fact_sales_source_key(orders, dim_date, dim_user, dim_product,
                                                 store.read("fact_sales_source_key"),
-                                                on_invalid)
+                                                on_invalid, by_order_time=by_order_time)
         name = "fact_sales_source_key"
     else:
         raise ValueError("match must be 'surrogate' or 'source_key'")
@@ -310,6 +310,17 @@ def load_fact_sales_source_key(spark: SparkSession, source_dir: str) -> DataFram
     return fact_load(spark, source_dir, "source_key").facts
 
 
+def fact_sales_by_order_time_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source-keyed facts that point to the product version valid when the order was placed."""
+    return fact_load(spark, source_dir, "source_key", by_order_time=True).facts
+
+
+def dim_user_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The user dimension with every version of changed names, phones and birth dates."""
+    history = dims.rebuild_user_history(sources.read_user_snapshots(spark, source_dir))
+    return WarehouseStore(spark).write_version("dim_user_history", history.table)
+
+
 def landing_windows(orders: DataFrame) -> list[tuple[_dt.datetime, _dt.datetime]]:
     """Consecutive [start, end) windows of received_at, one per calendar month landed.
 
@@ -351,16 +362,20 @@ def quarantine_invalid_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_load(spark, source_dir, "surrogate").quarantined
 
 
-def pending_orders_unknown_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed orders held back because their user is not in the user dimension yet."""
+def pending_orders_unknown_user(spark: SparkSession, source_dir: str,
+                                store: WarehouseStore | None = None) -> DataFrame:
+    """Landed orders held back because their user is not in the user dimension yet.
+
+    They become the new version of ``pending_orders`` in ``store``, where the next
+    run finds them.
+    """
     orders = sources.read_shop_orders(spark, source_dir)
     dim_user = dim_user_from_sources(spark, source_dir)
     classified = facts.classify_orders(orders, build_dim_date(spark), dim_user,
                                        spark.createDataFrame([], "product_id bigint, "
                                                                  "product_key bigint"))
     pending = classified.where(F.col("outcome") == "pending").select(*facts.ORDER_COLUMNS)
-    store = WarehouseStore(spark)
-    return store.append("pending_orders", pending)
+    return (store or WarehouseStore(spark)).write_version("pending_orders", pending)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str,

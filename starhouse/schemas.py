@@ -34,6 +34,10 @@ DIM_PRODUCT = _schema(("product_key", L), ("product_id", L), ("product_name", S)
                       ("is_current", B))
 DIM_USER = _schema(("user_key", L), ("user_id", L), ("name", S), ("phone", S),
                    ("date_of_birth", DT))
+# Users with every version of their name, phone and birth date.
+DIM_USER_HISTORY = _schema(("user_key", L), ("user_id", L), ("name", S), ("phone", S),
+                           ("date_of_birth", DT), ("valid_from", TS), ("valid_to", TS),
+                           ("is_current", B))
 FACT_SALES = _schema(("sale_key", L), ("date_key", I), ("product_key", L), ("user_key", L),
                      ("amount", I), ("price", D), ("discount", D), ("final_price", D))
 # Fact table identified by the source order key (user, product, order time).
@@ -69,7 +73,3 @@ REQUIRED = {
 NAME_MAX = 255
 SOURCE_PHONE_MAX = 20
 DIM_PHONE_MAX = 50
-
-
-def ddl(schema: T.StructType) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

@@ -9,7 +9,6 @@ lineage of long iterative jobs.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key also where the result is then grouped by it, at the cost of a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
@@ -34,21 +35,15 @@ def recommended_conf() -> dict[str, str]:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is missing and Spark runs in local mode, a fresh local
-    folder is taken and registered, since local mode has no other storage.  On
-    a cluster a missing setting is an error: a machine-local folder would not
-    survive the loss of an executor.
+    A missing setting is an error: a machine-local folder would not survive the
+    loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         jroot = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jroot.get() if jroot.isDefined() else None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a shared folder for staged tables")
-        root = tempfile.mkdtemp(prefix="starhouse-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for staged tables")
     return root.rstrip("/")
 
 

@@ -18,6 +18,7 @@ from starhouse.session import scratch_path
 TABLE_SCHEMAS = {
     "dim_date": schemas.DIM_DATE,
     "dim_user": schemas.DIM_USER,
+    "dim_user_history": schemas.DIM_USER_HISTORY,
     "dim_product": schemas.DIM_PRODUCT,
     "fact_sales": schemas.FACT_SALES,
     "fact_sales_source_key": schemas.FACT_SALES_SOURCE_KEY,

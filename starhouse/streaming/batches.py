@@ -53,9 +53,6 @@ class BatchTable:
         """Union of the folders of all batches before ``batch_id``."""
         return self._read([i for i in self.batch_ids() if i < batch_id])
 
-    def read_all(self) -> DataFrame:
-        return self._read(self.batch_ids())
-
     def latest_before(self, batch_id: int) -> DataFrame | None:
         """The folder of the last batch before ``batch_id``, for whole-state tables."""
         ids = [i for i in self.batch_ids() if i < batch_id]

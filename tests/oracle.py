@@ -45,7 +45,7 @@ def _key(row):
     return (exact, approx)
 
 
-def _same(a, b, rel=1e-9, abs_tol=1e-6):
+def _same(a, b, rel=1e-9, abs_tol=1e-12):
     if a[0] == "f" or b[0] == "f":
         if a == ("", "") or b == ("", ""):
             return a == b

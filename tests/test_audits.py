@@ -15,13 +15,13 @@ def test_audits_reconcile_with_the_replay(spark, odd):
     state = warehouse.replay_refreshes(spark, odd)
     facts = state.fact_sales
     source = valid_orders(sources.read_shop_orders(spark, odd))
-    rec = audits.source_vs_warehouse_reconciliation(spark, odd)
+    rec = audits.source_vs_warehouse_reconciliation(spark, odd, state)
     totals = rec.agg(F.sum("source_orders"), F.sum("fact_rows")).first()
     assert totals[0] == source.count() and totals[1] == facts.count()
-    dbl = audits.double_counted_revenue_audit(spark, odd)
+    dbl = audits.double_counted_revenue_audit(spark, odd, state)
     assert dbl.where((F.col("fact_rows") == F.col("source_orders"))
                      & (F.col("fact_revenue") == F.col("source_revenue"))).count() == 0
-    lost = audits.lost_orders_audit(spark, odd)
+    lost = audits.lost_orders_audit(spark, odd, state)
     assert lost.where(F.col("fact_rows") >= F.col("source_orders")).count() == 0
     assert lost.count() > 0 and dbl.count() > 0
     # One more catch-up run adds nothing.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse import schemas
 from starhouse.operators import facts
+from starhouse.plans import audits
 from starhouse.plans import warehouse as wh
 
 T1 = dt.datetime(2024, 2, 29, 12)
@@ -98,3 +99,14 @@ def test_unknown_product_fails_in_error_mode(spark):
     with pytest.raises(facts.InvalidFactsError):
         facts.load_fact_sales(g, state.dim_date, state.dim_user, state.dim_product,
                               state.fact_sales, on_invalid="error")
+
+
+def test_audits_find_the_double_and_lost_orders(spark, tmp_path):
+    state, _ = run(spark, "surrogate")
+    inputs(spark)[2].write.parquet(f"{tmp_path}/shop_orders.parquet")
+    double = audits.double_counted_revenue_audit(spark, str(tmp_path), state)
+    assert sorted(map(tuple, double.collect())) == [(10, 2, 56.0, 4, 112.0), (20, 3, 38.5, 2, 27.5)]
+    lost = audits.lost_orders_audit(spark, str(tmp_path), state)
+    assert [tuple(r) for r in lost.collect()] == [(20240229, 20, 2, 2, 1)]
+    days = audits.source_vs_warehouse_reconciliation(spark, str(tmp_path), state)
+    assert sorted(map(tuple, days.collect())) == [(20240229, 5, 94.5, 6, 139.5), (20240301, 1, 24.0, 1, 24.0)]
