@@ -52,6 +52,11 @@ def range_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((prefix[ends] - prefix[starts]) * _powers_of(_INVERSE, len(prefix))[starts])
 
 
+def sliding_hash(prefix: np.ndarray, width: int) -> np.ndarray:
+    """``range_hash`` of every ``width`` consecutive bytes."""
+    return mix((prefix[width:] - prefix[:-width]) * _powers_of(_INVERSE, len(prefix) - width))
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of each word and the byte after its last one."""
     padded = np.ones(len(data) + 2, dtype=bool)

@@ -16,12 +16,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from starhouse.llm.hashing import BYTE_VALUES, prefix_hash, range_hash, text_bytes
+from starhouse.llm.hashing import BYTE_VALUES, prefix_hash, range_hash, sliding_hash, text_bytes
 from starhouse.session import stage
 
 SLICE = 2_000_000  # bytes of a text that are hashed at once
 TILE = 1_000_000  # bytes in one index
 SEPARATOR = 256
+SEGMENT = {"name": np.int64, "segment": np.int64, "start": np.int64, "windows": np.int64, "again": bool}
 VALUES = np.append(BYTE_VALUES, np.uint64(0x5851F42D4C957F2D))
 
 
@@ -36,7 +37,7 @@ def _lowest(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
 
 
-def segments(data: np.ndarray, length: int) -> pd.DataFrame:
+def segments(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """Runs of neighbouring windows with one name.
 
     ``start`` is the first window, ``windows`` their number, ``segment`` hashes
@@ -44,31 +45,29 @@ def segments(data: np.ndarray, length: int) -> pd.DataFrame:
     in them twice, so that the segment can repeat within itself.
     """
     short = max(1, length // 3)
-    width, found = length - short + 1, []
+    width = length - short + 1
+    found = {c: [np.zeros(0, t)] for c, t in SEGMENT.items()}
     for offset in range(0, max(len(data) - length + 1, 0), SLICE):
         part = data[offset:offset + SLICE + length - 1]
         prefix = prefix_hash(part)
-        at = np.arange(len(part) - short + 1)
-        hashes = range_hash(prefix, at, at + short)
+        hashes = sliding_hash(prefix, short)
         names = _lowest(hashes, width)
         first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
         windows = np.diff(np.append(first, len(names)))
-        again = np.zeros(len(first), dtype=bool)
-        for low in range(0, len(first), 4096):
-            some = slice(low, low + 4096)
-            sizes = windows[some] + width - 1
-            ends = np.cumsum(sizes)
-            begins = ends - sizes
-            inside = np.arange(ends[-1]) + np.repeat(first[some] - begins, sizes)
-            same = hashes[inside] == np.repeat(names[first[some]], sizes)
-            again[some] = np.add.reduceat(same.astype(np.int32), begins) > 1
-        found.append(pd.DataFrame({
-            "name": names[first].view(np.int64),
-            "segment": range_hash(prefix, first, first + windows + length - 1).view(np.int64),
-            "start": first + offset, "windows": windows, "again": again}))
-    return pd.concat(found) if found else pd.DataFrame(
-        {"name": [], "segment": [], "start": [], "windows": [], "again": []}).astype(
-        {"name": "int64", "segment": "int64", "start": "int64", "windows": "int64", "again": "bool"})
+        # A byte run names some window if it equals the highest name of the windows around it.
+        around = np.concatenate([np.zeros(width - 1, np.uint64), names, np.zeros(width - 1, np.uint64)])
+        naming = np.flatnonzero(~_lowest(~around, width) == hashes)
+        low = np.searchsorted(naming, first)
+        sizes = np.searchsorted(naming, first + windows + width - 1) - low
+        begins = np.cumsum(sizes) - sizes
+        inside = naming[np.arange(sizes.sum()) + np.repeat(low - begins, sizes)]
+        same = hashes[inside] == np.repeat(names[first], sizes)
+        again = np.add.reduceat(same.astype(np.int32), begins) > 1
+        whole = range_hash(prefix, first, first + windows + length - 1)
+        for column, values in zip(SEGMENT, (names[first].view(np.int64), whole.view(np.int64), first + offset,
+                                            windows, again)):
+            found[column].append(values)
+    return {c: np.concatenate(v) for c, v in found.items()}
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -78,15 +77,19 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     key = np.zeros(n, np.int64)
     for k in range(step):
         key = key * 258 + padded[k:k + n]
+    order, places = np.argsort(key), np.arange(n)
+    key, rank = key[order], np.zeros(n + 1, np.int64)  # the rank past the end is the lowest
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.append(1, ordered[1:] != ordered[:-1]))
-        if rank[order[-1]] == n:
+        # Equal keys share the rank of their first place; only these are sorted further.
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[places]] = np.repeat(places[new], np.diff(np.append(np.flatnonzero(new), len(new)))) + 1
+        places = places[~(new & np.append(new[1:], True))]
+        if not len(places):
             return order
-        key = rank * (n + 1)
-        key[:n - step] += rank[step:]
+        some = order[places]
+        key = rank[some] * (n + 2) + rank[np.minimum(some + step, n)]
+        by_key = np.argsort(key)
+        order[places], key = some[by_key], key[by_key]
         step *= 2
 
 
@@ -139,28 +142,28 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _find_segments(length: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found, held = [], 0
-            for doc_id, key, text in zip(frame["doc_id"].astype("Int64"), frame["text_key"], frame["text"]):
-                found.append(segments(text_bytes(text), length).assign(
-                    doc_id=pd.array([doc_id], "Int64")[0], text_key=key))
-                held += len(found[-1])
-                if held > 200_000:
-                    yield pd.concat(found).astype({"doc_id": "Int64"})
-                    found, held = [], 0
-            if found:
-                yield pd.concat(found).astype({"doc_id": "Int64"})
+            for low in range(0, len(frame), 500):
+                some = frame.iloc[low:low + 500]
+                found = [segments(text_bytes(t), length) for t in some["text"]]
+                of = some[["doc_id", "text_key"]].astype({"doc_id": "Int64"}).iloc[
+                    np.repeat(np.arange(len(some)), [len(f["name"]) for f in found])]
+                yield pd.DataFrame({c: np.concatenate([f[c] for f in found]) for c in SEGMENT}
+                                   | {c: of[c].array for c in of})
     return run
 
 
 def _cut(length: int):
+    columns = ["tile", "name", "segment", "n"]
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for text, *columns in frame[["text", "name", "segment", "start", "windows", "n", "tile"]].itertuples(
-                    index=False):
-                data = text_bytes(text)
-                name, segment, start, windows, n, tile = columns
-                yield pd.DataFrame({"tile": tile, "name": name, "segment": segment, "n": n, "piece": [
-                    data[s:s + w + length - 1].tobytes() for s, w in zip(start, windows)]})
+            for low in range(0, len(frame), 500):
+                some = frame.iloc[low:low + 500]
+                pieces = []
+                for text, start, windows in zip(some["text"], some["start"], some["windows"]):
+                    data = (text or "").encode()
+                    pieces += [data[s:s + w + length - 1] for s, w in zip(start.tolist(), windows.tolist())]
+                yield pd.DataFrame({c: np.concatenate(some[c].to_list()) for c in columns} | {"piece": pieces})
     return run
 
 
