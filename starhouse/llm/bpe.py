@@ -142,9 +142,12 @@ class BytePairs:
         split = [self._chunks(text) for text in texts]
         if len(self.cache) > CACHED_CHUNKS:
             self.cache.clear()
-        chunks = {c: [c] if c in self.added else WORDS.findall(c)
-                  for c in set().union(*split).difference(self.cache)}
-        new, by_width = set().union(*chunks.values()).difference(self.cache), {}
+        new = set().union(*split).difference(self.cache)
+        # Letters alone, with or without a space before them, are one word.
+        longer = {c: WORDS.findall(c) for c in new
+                  if not (c.isalpha() or c[1:].isalpha() and c[0] == " " or c in self.added)}
+        new = new.difference(longer).union(*longer.values()).difference(self.cache)
+        by_width: dict[int, list[str]] = {}
         for word in new:
             size = len(word.encode())
             if word in self.added:
@@ -159,7 +162,8 @@ class BytePairs:
             for start in range(0, len(words), 20_000):
                 some = words[start:start + 20_000]
                 self.cache.update(zip(some, self.merge_many([w.encode() for w in some])))
-        self.cache.update({c: b"".join(map(self.cache.__getitem__, words)) for c, words in chunks.items()})
+        for chunk, words in longer.items():
+            self.cache[chunk] = b"".join([self.cache[w] for w in words])
         return [b"".join(map(self.cache.__getitem__, chunks)) for chunks in split]
 
     def _chunks(self, text: str) -> list[str]:
