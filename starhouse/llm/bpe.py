@@ -81,30 +81,30 @@ class BytePairs:
         tree[:, width:] = np.where(rank < NONE, rank * width + np.arange(width), NONE)
         for node in range(width - 1, 0, -1):
             np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1], out=tree[:, node])
-        root = min(1, width)
-        while len(lanes := lanes[tree[lanes, root] < NONE]):
-            best = tree[lanes, root]
+        flat = tree.reshape(-1)
+        while len(lanes := lanes[tree[lanes, 1] < NONE]):
+            best = tree[lanes, 1]
             at, gone = best % width, after[lanes, best % width]
             tokens[lanes, at] = self.merged[best // width]
             tokens[lanes, gone] = -1
             following, previous = after[lanes, gone], before[lanes, at]
             after[lanes, at], before[lanes, following] = following, at
-            has = previous >= 0
-            for who, where, rank in (
-                    (lanes, gone, np.full(len(lanes), NONE)),
-                    (lanes, at, self._ranks(tokens[lanes, at], tokens[lanes, following])),
-                    (lanes[has], previous[has],
-                     self._ranks(tokens[lanes[has], previous[has]], tokens[lanes[has], at[has]]))):
-                inner = where < width
-                who, where, rank = who[inner], where[inner], rank[inner]
-                node = where + width
-                tree[who, node] = np.where(rank < NONE, rank * width + where, NONE)
-                for _ in range(width.bit_length() - 1):
-                    node = node >> 1
-                    tree[who, node] = np.minimum(tree[who, 2 * node], tree[who, 2 * node + 1])
+            has, more = previous >= 0, following < width
+            who = np.concatenate([lanes, lanes, lanes[has]])
+            where = np.concatenate([gone, at, previous[has]])
+            rank = np.full(len(who), NONE)
+            here = np.flatnonzero(np.concatenate([np.zeros(len(lanes), bool), more, np.ones(has.sum(), bool)]))
+            rank[here] = self._ranks(tokens[who[here], where[here]],
+                                     tokens[who[here], np.concatenate([following[more], at[has]])])
+            base, node = who * (2 * width), where + width
+            flat[base + node] = np.where(rank < NONE, rank * width + where, NONE)
+            for _ in range(width.bit_length() - 1):
+                node >>= 1
+                children = base + 2 * node
+                flat[base + node] = np.minimum(flat[children], flat[children + 1])
         left = tokens >= 0
-        flat, ends = tokens[left].astype("<u4").tobytes(), np.cumsum(left.sum(axis=1)) * 4
-        return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        ids, ends = tokens[left].astype("<u4").tobytes(), np.cumsum(left.sum(axis=1)) * 4
+        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
     def merge_one(self, word: bytes) -> bytes:
         """As ``merge_many`` for one word of any length."""
