@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 TOKENIZER_FILE = "byte_bpe_50k.json"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 UNEVEN = re.compile(r"\s (?:\s|\Z)")
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 300_000
 CHUNK_CHARS = 2_000_000
 LANE_BYTES = 64  # longer words get a tree of their own
 NONE = 2**62
