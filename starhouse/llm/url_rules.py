@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F
 
+from starhouse.llm.bloom import possible_hits
 from starhouse.session import stage
 
 # Rules as host and path: a rule holds for its host and all subdomains where the path starts alike.
@@ -22,7 +21,6 @@ LISTED = [
     ("spam-farm.example.org", "/"),
 ]
 MAX_BLOCKS = 1 << 18  # 64-bit blocks of the filter: 4 MB with their numbers, however long the list
-BITS = 4
 
 
 def url_host(url: str = "url") -> Column:
@@ -34,13 +32,6 @@ def url_path(url: str = "url") -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _bloom(key: Column) -> dict[str, Column]:
-    """Block of a key and the bits that it sets there."""
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key, 40 + 6 * i)
-                            .bitwiseAND(63).cast("int")) for i in range(BITS)]
-    return {"block": F.pmod(key, F.lit(MAX_BLOCKS)), "bits": reduce(Column.bitwiseOR, bits)}
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFrame:
     """``page_id``, ``host``, ``path``, the longest fitting ``rule`` and the ``verdict``.
 
@@ -58,13 +49,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFra
     lookups = [F.struct(F.substring_index("host", ".", -labels).alias("entry_host"),
                         F.substring("path", 1, chars).alias("entry_path")) for labels, chars in shapes.collect()]
     entries = entries.withColumnsRenamed({"host": "entry_host", "path": "entry_path"})
-    blocks = entries.withColumns(_bloom(key)).groupBy("block").agg(F.bit_or("bits").alias("filter"))
     urls = pages.select("page_id", url_host().alias("host"), url_path().alias("path"))
     none = F.array().cast("array<struct<entry_host:string,entry_path:string>>")
-    possible = (urls.select("host", "path").distinct()
-                .select("host", "path", F.inline(F.array(*lookups) if lookups else none))
-                .withColumns(_bloom(key)).join(F.broadcast(blocks), "block")
-                .where(F.col("filter").bitwiseAND(F.col("bits")) == F.col("bits")))
+    possible = possible_hits(urls.select("host", "path").distinct()
+                             .select("host", "path", F.inline(F.array(*lookups) if lookups else none)),
+                             key, entries, key, MAX_BLOCKS)
     rank = F.struct("is_rule", F.length("entry_host") + F.length("entry_path"), F.length("entry_host"))
     decided = stage(possible.join(entries, ["entry_host", "entry_path"]).groupBy("host", "path").agg(
         F.max_by(F.struct(F.when(F.col("is_rule"), F.concat("entry_host", "entry_path")).alias("rule"), "verdict"),
