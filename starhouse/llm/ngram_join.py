@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from starhouse.llm.bloom import possible_hits
 from starhouse.llm.components import connected_components
 from starhouse.llm.hashing import mix, shingles
 from starhouse.session import stage
@@ -22,6 +23,7 @@ from starhouse.session import stage
 KEYS = 64  # keys per set and size band; a borderline pair shares none with a chance below 1e-8
 TILE = 2_000_000  # n-grams held by one tile
 BITMAP_BITS = 1024
+FILTER_BLOCKS = 1 << 20  # of the filter for texts to compare: at most 64 MB in memory
 
 
 @cache
@@ -74,6 +76,43 @@ def _profiles(width: int, percent: int):
     return run
 
 
+def _key_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Link the sets of each key within a partition sorted by key.
+
+    Each set is linked to the first one of its key.  As a key can span partitions,
+    the first sets of a partition's lowest and highest key come out with the key.
+    """
+    last = None
+    for frame in frames:
+        if not len(frame):
+            continue
+        key, sets = frame["key"].to_numpy(), frame["set_id"].to_numpy()
+        if last is None:
+            last = key[0], sets[0]
+            yield pd.DataFrame({"key": [last[0]], "u": [last[1]], "v": [last[1]]}).astype({"key": "Int64"})
+        new = np.append(key[0] != last[0], key[1:] != key[:-1])
+        head = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
+        first = np.where(head < 0, last[1], sets[head])
+        apart = sets != first
+        yield pd.DataFrame({"key": pd.array([None] * int(apart.sum()), "Int64"), "u": sets[apart], "v": first[apart]})
+        last = key[-1], first[-1]
+    if last is not None:
+        yield pd.DataFrame({"key": [last[0]], "u": [last[1]], "v": [last[1]]}).astype({"key": "Int64"})
+
+
+def _candidate_links(docs: DataFrame) -> DataFrame:
+    """Links ``u``-``v`` that connect all sets sharing a key.
+
+    Sorting by key and document needs one shuffle and splits a key of many documents.
+    """
+    keyed = docs.select(F.explode("keys").alias("key"), "set_id", F.pmod(F.hash("doc_id"), F.lit(1024)).alias("salt"))
+    found = stage(keyed.repartitionByRange("key", "salt").sortWithinPartitions("key")
+                  .mapInPandas(_key_links, "key long, u long, v long"), "ngram-key-links")
+    ends = found.where("key is not null")
+    across = ends.join(ends.groupBy("key").agg(F.min("u").alias("first")), "key").select("u", F.col("first").alias("v"))
+    return found.where("key is null").select("u", "v").union(across)
+
+
 def _similar(sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> list[tuple]:
     """Links that connect all sets of one group that similar pairs connect.
 
@@ -151,16 +190,14 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = stage(texts.mapInPandas(
         _profiles(width, percent),
         "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>"), "ngram-sets")
-    keyed = docs.select(F.explode("keys").alias("key"), "set_id")
-    shared = (keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-              .where("first < last"))
-    near = connected_components(keyed.join(shared, "key")
-                                .select(F.col("set_id").alias("u"), F.col("first").alias("v")))
+    near = connected_components(_candidate_links(docs))
     members = stage(docs.join(near.withColumnRenamed("node", "set_id"), "set_id")
                     .groupBy("set_id", "component")
                     .agg(F.max("n_shingles").alias("n_shingles"),
                          F.min(F.struct("doc_id", "text_key")).alias("row")), "ngram-candidates")
-    candidates = texts.alias("t").join(
+    wanted = possible_hits(texts, F.xxhash64("doc_id", "text_key"), members,
+                           F.xxhash64("row.doc_id", "row.text_key"), FILTER_BLOCKS)
+    candidates = wanted.alias("t").join(
         _tiles(members).select("row.*", "set_id", "component", "side", "tile").alias("m"),
         F.col("t.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("t.text_key") == F.col("m.text_key")))
     links = (candidates.select("m.tile", "m.component", "m.side", "m.set_id", "t.text")

@@ -84,6 +84,22 @@ def test_large_candidate_groups_are_compared_in_pairs_of_tiles(spark, monkeypatc
     assert {r.component_id for r in got} == {0}
 
 
+def test_sets_sharing_a_key_are_linked_across_partitions(spark):
+    docs = spark.createDataFrame([(i, i % 40 + 100, [7, 1000 + i % 3] if i < 60 else [i]) for i in range(90)]
+                                 + [(90, None, []), (None, 500, [7])], "doc_id long, set_id long, keys array<long>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        links = {tuple(r) for r in ngram_join._candidate_links(docs).collect()}
+    finally:
+        spark.conf.unset(coalesce)
+    reached, before = {100}, 0
+    while len(reached) > before:
+        before = len(reached)
+        reached |= {x for link in links if reached & set(link) for x in link}
+    assert reached == {*range(100, 140), 500}
+
+
 def test_one_document_of_each_group_stays(documents, texts):
     kept = [r.doc_id for r in ngram_join.keep_one_per_group(documents, 5, 80).collect()]
     assert {1, 5, 7, 8, 9, 12, 13, 14, 15, 16, 17} <= set(kept) and not {2, 3} & set(kept)
