@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse import sources
+from starhouse.functions.money import money_sum
 from starhouse.operators import snapshots
 from starhouse.operators.orders import valid_orders
+from starhouse.session import stage
 
 
 def user_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,3 +118,51 @@ SELECT product_id, count(*) AS orders, count(*) FILTER (WHERE price < list_price
        avg(CASE WHEN list_price <> 0 THEN price / list_price END) AS avg_ratio
 FROM q GROUP BY product_id
 """
+
+
+def price_change_effect(spark: SparkSession, source_dir: str, days: int = 28) -> DataFrame:
+    """Units and revenue of a product in the ``days`` before and after each change of its list price.
+
+    A change is an export whose price differs from that of the latest earlier export
+    holding the product; of several prices in one export the lowest counts.  Changes are
+    written first, so that the join can split the orders of a hot product.
+    """
+    prices = (sources.read_product_snapshots(spark, source_dir).where(F.col("id").isNotNull())
+              .groupBy(F.col("id").alias("product_id"), F.col("snapshot_at").alias("changed_at"))
+              .agg(F.min("price").alias("new_price")))
+    before = F.lag("new_price").over(Window.partitionBy("product_id").orderBy("changed_at"))
+    changes = stage(prices.withColumn("old_price", before).where("old_price != new_price"), "price-changes")
+    span = F.expr(f"INTERVAL {int(days)} DAYS")
+    near = (F.col("date") >= F.col("changed_at") - span) & (F.col("date") < F.col("changed_at") + span)
+    early = F.col("date") < F.col("changed_at")
+    orders = valid_orders(sources.read_shop_orders(spark, source_dir)).select(
+        "product_id", "date", "amount", "final_price")
+    sales = (orders.join(changes.select("product_id", "changed_at"), "product_id").where(near)
+             .groupBy("product_id", "changed_at").agg(*(
+                 total.alias(f"{name}_{side}") for side, when in (("before", early), ("after", ~early))
+                 for name, total in (("units", F.sum(F.when(when, F.col("amount")))),
+                                     ("revenue", money_sum(F.when(when, F.col("final_price"))))))))
+    numbers = ["units_before", "revenue_before", "units_after", "revenue_after"]
+    return (changes.join(sales, ["product_id", "changed_at"], "left")
+            .select("product_id", "changed_at", "old_price", "new_price",
+                    *(F.coalesce(c, F.lit(0)).alias(c) for c in numbers)))
+
+
+PRICE_CHANGE_EFFECT_SQL = """
+WITH v AS (
+  SELECT DISTINCT user_id, product_id, amount, discount, price, final_price, date FROM shop_orders
+  WHERE date >= TIMESTAMP '2020-01-01 00:00:00' AND date < TIMESTAMP '2031-01-01 00:00:00'),
+p AS (SELECT id, snapshot_at, min(price) AS price FROM product_snapshots WHERE id IS NOT NULL GROUP BY ALL),
+l AS (SELECT *, lag(price) OVER (PARTITION BY id ORDER BY snapshot_at) AS old_price FROM p),
+c AS (SELECT id AS product_id, snapshot_at AS changed_at, old_price, price AS new_price
+      FROM l WHERE old_price <> price),
+j AS (SELECT c.*, v.amount, CAST(v.final_price AS DECIMAL(18,2)) AS paid, v.date < changed_at AS early
+      FROM c LEFT JOIN v ON v.product_id = c.product_id
+        AND v.date >= changed_at - INTERVAL 28 DAYS AND v.date < changed_at + INTERVAL 28 DAYS)
+SELECT product_id, changed_at, old_price, new_price,
+       CAST(coalesce(sum(amount) FILTER (WHERE early), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(paid) FILTER (WHERE early), 0) AS DOUBLE) AS revenue_before,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT early), 0) AS BIGINT) AS units_after,
+       CAST(coalesce(sum(paid) FILTER (WHERE NOT early), 0) AS DOUBLE) AS revenue_after
+FROM j GROUP BY ALL
+"""
