@@ -340,8 +340,8 @@ def load_fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFra
     """The source-keyed fact load run once per landing month, as a scheduler would.
 
     Each run loads only the rows landed in its window plus the rows still
-    pending from earlier runs, and looks for existing facts only in the order
-    months those rows fall in (the fact table is laid out by month).  The
+    pending from earlier runs, and looks for existing facts only on the order
+    days those rows fall on.  The
     result equals loading everything at once, apart from key values.
     """
     orders, dim_date, dim_user, dim_product = _fact_inputs(spark, source_dir)

@@ -9,10 +9,15 @@ state read only folders of smaller batch ids.
 
 from __future__ import annotations
 
+import datetime as _dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from starhouse.functions.dates import ts_literal
+
 
 class BatchTable:
     """A table written one folder per micro-batch below ``root/name``."""
@@ -76,8 +81,8 @@ def null_safe_anti_join(df: DataFrame, seen: DataFrame, columns: list[str]) -> D
 class MonthBatchTable:
     """A table written per micro-batch and laid out by (month, batch).
 
-    Readers prune to the months a batch touches: a batch of late rows scans
-    only the months those rows fall in, not the whole history.  Each batch
+    Readers name the days a batch touches: other months are pruned, and as files
+    are sorted by time, Parquet skips the other days of a month.  Each batch
     overwrites only its own (month, batch) folders, so a replay replaces an
     earlier attempt.
     """
@@ -94,15 +99,28 @@ class MonthBatchTable:
     def month_of(self, c: str) -> F.Column:
         return (F.year(c) * 100 + F.month(c)).cast("int")
 
-    def months(self, df: DataFrame) -> list[int]:
-        """Distinct months of ``df`` (at most one value per calendar month)."""
-        return [r[0] for r in df.select(self.month_of(self.time_column).alias("m"))
-                .distinct().collect()]
+    def days(self, df: DataFrame) -> list[_dt.date | None]:
+        """Distinct days of ``df`` (at most one value per calendar day)."""
+        return [r[0] for r in df.select(F.to_date(self.time_column)).distinct().collect()]
+
+    def _on(self, days: list[_dt.date]) -> F.Column:
+        """The time lies in one of ``days``; days in a row make one range."""
+        ranges: list[list[_dt.date]] = []
+        for day in sorted(days):
+            if ranges and ranges[-1][1] == day:
+                ranges[-1][1] += _dt.timedelta(days=1)
+            else:
+                ranges.append([day, day + _dt.timedelta(days=1)])
+        time = F.col(self.time_column)
+        inside = [(time >= ts_literal(low)) & (time < ts_literal(high)) for low, high in ranges]
+        months = sorted({d.year * 100 + d.month for d in days})
+        return F.col("month").isin(months) & reduce(F.Column.__or__, inside) if days else F.lit(False)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (df.select(*self.schema.fieldNames())
          .withColumn("month", self.month_of(self.time_column))
          .withColumn("batch", F.lit(batch_id).cast("long"))
+         .sortWithinPartitions("month", "batch", self.time_column)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month", "batch").parquet(self.path))
 
@@ -112,15 +130,15 @@ class MonthBatchTable:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
-    def read(self, before: int | None = None, months: list[int] | None = None) -> DataFrame:
-        """Rows of batches before ``before`` in the given months (partition pruning)."""
+    def read(self, before: int | None = None, days: list[_dt.date] | None = None) -> DataFrame:
+        """Rows of batches before ``before`` on the given days."""
         if not self._exists():
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.stored).parquet(self.path)
         if before is not None:
             df = df.where(F.col("batch") < before)
-        if months is not None:
-            df = df.where(F.col("month").isin(months) if months else F.lit(False))
+        if days is not None:
+            df = df.where(self._on(days))
         return df.select(*self.schema.fieldNames())
 
     def read_batch(self, batch_id: int) -> DataFrame:

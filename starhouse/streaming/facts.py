@@ -51,11 +51,11 @@ def load_batch(batch: DataFrame, batch_id: int, tables: FactStreamTables, dim_da
     if previous is not None:
         rows = rows.unionByName(previous)
     # A source key includes the order time, so earlier facts can only match
-    # in the months of this batch's rows: read just those partitions.
+    # on the days of this batch's rows: read just those.
     # Rows of users still unknown stay pending, whatever has been loaded.
     known = rows.join(dim_user.select("user_id"), "user_id", "left_semi")
-    months = tables.facts.months(known.withColumnRenamed("date", "order_ts"))
-    existing = tables.facts.read(before=batch_id, months=[m for m in months if m is not None])
+    days = tables.facts.days(known.withColumnRenamed("date", "order_ts"))
+    existing = tables.facts.read(before=batch_id, days=[d for d in days if d is not None])
     mark = tables.key_marks.latest_before(batch_id)
     after = 0 if mark is None else max_key(mark, "sale_key")
     load = facts.load_fact_sales_source_key(rows, dim_date, dim_user, dim_product, existing,

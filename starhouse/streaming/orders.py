@@ -46,14 +46,14 @@ def _start(stream: DataFrame, checkpoint: str, fn=None, sink: str | None = None,
 def new_distinct_rows(batch: DataFrame, seen: MonthBatchTable, batch_id: int) -> DataFrame:
     """The batch's copy groups (earliest received_at) not seen in earlier batches.
 
-    Copies share their order time, so only earlier rows in the months the
-    batch touches can match; the seen table is read with those months only.
+    Copies share their order time, so only earlier rows on the days the
+    batch touches can match; the seen table is read with those days only.
     NULL dates cannot be pruned and are always compared.
     """
     rows = distinct_orders(batch)
-    months = seen.months(rows)
-    earlier = seen.read(before=batch_id, months=[m for m in months if m is not None])
-    if None in months:
+    days = seen.days(rows)
+    earlier = seen.read(before=batch_id, days=[d for d in days if d is not None])
+    if None in days:
         earlier = earlier.unionByName(seen.read(before=batch_id).where(F.col("date").isNull()))
     return null_safe_anti_join(rows, earlier, ORDER_VALUES)
 
