@@ -25,10 +25,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long strings that occur elsewhere; emptied ones go."""
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    cut = repeated_text.remove_repeated_text(docs).withColumn(
-        "text", F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text))
+    """Documents without the passages of over 50 words that occur elsewhere; emptied ones go."""
+    cut = repeated_text.remove_repeated_words(docs, 51).withColumn("text", F.col("kept").cast("string"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cut.where("n_removed = 0 or trim(text) != ''").select(
         *(changed.get(c, F.col(f"row.`{c}`" if c != "text" else c)).alias(c) for c in docs.columns))

@@ -1,27 +1,29 @@
-"""Removal of long byte strings that occur more than once in a corpus.
+"""Removal of long byte strings, or long runs of words, that occur more than once in a corpus.
 
 Every window of ``length`` bytes is named by the smallest hash among the short
 byte runs in it.  Equal windows have equal names, so only text whose name recurs
 can repeat, and neighbouring windows with one name form one segment.  Where all
 segments of a name are equal, they repeat as a whole.  The others go into a
 run-length compressed Burrows-Wheeler index, which tells for each position
-whether the closest other suffix shares ``length`` bytes with it.
+whether the closest other suffix shares ``length`` bytes with it.  Runs of words are
+found the same way in texts whose words are replaced by hashes of equal width.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from starhouse.llm.hashing import BYTE_VALUES, prefix_hash, range_hash, sliding_hash, text_bytes
+from starhouse.llm.hashing import BYTE_VALUES, prefix_hash, range_hash, sliding_hash, text_bytes, word_bounds
 from starhouse.session import stage
 
 SLICE = 2_000_000  # bytes of a text that are hashed at once
 TILE = 1_000_000  # bytes in one index
 SEPARATOR = 256
+WORD_BYTES = 4  # that stand for a word where words are compared
 SEGMENT = {"name": np.int64, "segment": np.int64, "start": np.int64, "windows": np.int64, "again": bool}
 VALUES = np.append(BYTE_VALUES, np.uint64(0x5851F42D4C957F2D))
 
@@ -139,12 +141,19 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return change[::2], change[1::2]
 
 
-def _find_segments(length: int):
+def word_codes(text: str | None) -> np.ndarray:
+    """The words of a text as hashes of ``WORD_BYTES`` bytes each, without white space."""
+    data = text_bytes(text)
+    words = range_hash(prefix_hash(data), *word_bounds(data))
+    return words.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].ravel()
+
+
+def _find_segments(length: int, code: Callable[[str | None], np.ndarray]):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for low in range(0, len(frame), 500):
                 some = frame.iloc[low:low + 500]
-                found = [segments(text_bytes(t), length) for t in some["text"]]
+                found = [segments(code(t), length) for t in some["text"]]
                 of = some[["doc_id", "text_key"]].astype({"doc_id": "Int64"}).iloc[
                     np.repeat(np.arange(len(some)), [len(f["name"]) for f in found])]
                 yield pd.DataFrame({c: np.concatenate([f[c] for f in found]) for c in SEGMENT}
@@ -152,7 +161,7 @@ def _find_segments(length: int):
     return run
 
 
-def _cut(length: int):
+def _cut(length: int, code: Callable[[str | None], np.ndarray]):
     columns = ["tile", "name", "segment", "n"]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,7 +170,7 @@ def _cut(length: int):
                 some = frame.iloc[low:low + 500]
                 pieces = []
                 for text, start, windows in zip(some["text"], some["start"], some["windows"]):
-                    data = (text or "").encode()
+                    data = code(text).tobytes()
                     pieces += [data[s:s + w + length - 1] for s, w in zip(start.tolist(), windows.tolist())]
                 yield pd.DataFrame({c: np.concatenate(some[c].to_list()) for c in columns} | {"piece": pieces})
     return run
@@ -179,19 +188,24 @@ def _index(length: int):
     return run
 
 
-def _remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows = []
-        for text, begin, end in zip(frame["text"], frame["begin"], frame["end"]):
-            data = text_bytes(text)
-            if begin is None:
-                rows.append((len(data), 0, 0, data.tobytes()))
-                continue
-            step = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
-            covered = np.cumsum(step[:-1]) > 0
-            rows.append((len(data), int(covered.sum()), len(_runs(covered)[0]), data[~covered].tobytes()))
-        yield pd.concat([frame[["row"]].reset_index(drop=True), pd.DataFrame(
-            rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])], axis=1)
+def _remove(code: Callable[[str | None], np.ndarray]):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for text, begin, end in zip(frame["text"], frame["begin"], frame["end"]):
+                data = text_bytes(text)
+                if begin is None:
+                    rows.append((len(data), 0, 0, data.tobytes()))
+                    continue
+                if code is word_codes:  # whole words go, with the white space after them
+                    edges = np.append(word_bounds(data)[0], len(data))
+                    begin, end = edges[-(-begin // WORD_BYTES)], edges[end // WORD_BYTES]
+                step = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
+                covered = np.cumsum(step[:-1]) > 0
+                rows.append((len(data), int(covered.sum()), len(_runs(covered)[0]), data[~covered].tobytes()))
+            yield pd.concat([frame[["row"]].reset_index(drop=True), pd.DataFrame(
+                rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])], axis=1)
+    return run
 
 
 def _same_row(left: str, right: str):
@@ -199,10 +213,10 @@ def _same_row(left: str, right: str):
         F.col(f"{left}.text_key") == F.col(f"{right}.text_key"))
 
 
-def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``begin`` and ``end`` of repeated bytes for each text that holds any, as arrays."""
+def _repeated_spans(texts: DataFrame, length: int, code: Callable[[str | None], np.ndarray]) -> DataFrame:
+    """``begin`` and ``end`` of repeated bytes for each text whose ``code`` holds any, as arrays."""
     found = stage(texts.mapInPandas(
-        _find_segments(length), "name long, segment long, start long, windows long, again boolean, "
+        _find_segments(length, code), "name long, segment long, start long, windows long, again boolean, "
                                 "doc_id long, text_key long"), "segments")
     names = (found.groupBy("name").agg(F.count("*").alias("n"), F.max("again").alias("again"),
                                        F.min("segment").alias("low"), F.max("segment").alias("high"))
@@ -224,7 +238,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     repeats = (texts.alias("t").join(dealt.alias("c"), _same_row("t", "c"))
                .select("t.text", *(F.col(f"c.cuts.{c}").alias(c)
                                    for c in ("name", "segment", "start", "windows", "n", "tile")))
-               .mapInPandas(_cut(length), "tile long, name long, segment long, n long, piece binary")
+               .mapInPandas(_cut(length, code), "tile long, name long, segment long, n long, piece binary")
                .groupBy("tile").applyInPandas(_index(length), "name long, segment long, low long, high long"))
     spans = (mixed.join(repeats, ["name", "segment"])
              .select("doc_id", "text_key", F.expr("start + low").alias("begin"),
@@ -245,11 +259,24 @@ def remove_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
     columns as given, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept``, the remaining bytes; a cut can fall inside a character.
     """
+    return _without_repeats(documents, length, text_bytes)
+
+
+def remove_repeated_words(documents: DataFrame, n_words: int = 51) -> DataFrame:
+    """Drop every word covered by a run of ``n_words`` words that also starts elsewhere.
+
+    However short the words are, a run counts by their number; white space between them may
+    differ.  Otherwise as ``remove_repeated_text``, but only whole words are cut.
+    """
+    return _without_repeats(documents, n_words * WORD_BYTES, word_codes)
+
+
+def _without_repeats(documents: DataFrame, length: int, code: Callable[[str | None], np.ndarray]) -> DataFrame:
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    spans = _repeated_spans(texts, length)
+    spans = _repeated_spans(texts, length, code)
     rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("row"),
                             "doc_id", "text", F.xxhash64("text").alias("text_key"))
     joined = rows.alias("t").join(spans.alias("s"), _same_row("t", "s"), "left")
     schema = rows.select("row").schema.add("n_bytes", "long").add("n_removed", "long").add(
         "n_spans", "long").add("kept", "binary")
-    return joined.select("t.row", "t.text", "s.begin", "s.end").mapInPandas(_remove, schema)
+    return joined.select("t.row", "t.text", "s.begin", "s.end").mapInPandas(_remove(code), schema)

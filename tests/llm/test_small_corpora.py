@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starhouse.llm import (bpe, components, line_quality, mixing, ngram_join, page_text, repeated_text, shards,
                            toxicity, url_rules, vector_links)
 
@@ -124,6 +125,21 @@ def test_repeated_text_equals_brute_force(documents, texts):
     assert Counter((r.row.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.digest) for r in got) == want
 
 
+def test_pipeline_cuts_shared_passages_of_over_fifty_words(spark):
+    def words(seed, n, size):
+        return ["".join(x) for x in np.random.default_rng(seed).choice(list("abcdefghijklmnopqrsté"), (n, size))]
+    rows, want = [], {}
+    for k, (n, size) in enumerate([(51, 5), (51, 1), (50, 9), (120, 3)]):
+        shared = words(k, n, size)
+        for i in (2 * k, 2 * k + 1):
+            before, after = words(100 + i, 30, 6), words(200 + i, 30, 6)
+            rows.append((i, " ".join(before + shared + after)))
+            want[i] = " ".join(before + (shared if n <= 50 else []) + after)
+    rows += [(20, " ".join(words(50, 60, 4))), (21, "\n".join(words(50, 60, 4))), (22, None), (23, "")]
+    got = corpus_pipeline.cut_repeated_text(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in got.collect()} == want | {22: "", 23: ""}
+
+
 def test_index_split_into_tiles_finds_the_same(spark, monkeypatch):
     shared = _prose(6, 100)[:600]
     rows = spark.createDataFrame([(i, _prose(100 + i, 30) + shared + _prose(200 + i, 30)) for i in range(40)],
