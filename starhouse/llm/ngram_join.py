@@ -176,15 +176,10 @@ def _tiles(members: DataFrame) -> DataFrame:
                                               F.greatest("side", "other")))))
 
 
-def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of ``percent`` / 100 or more.
+def _linked_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The profile of every row, and the ``root`` that linked sets have in common.
 
-    A document's set holds its distinct runs of ``width`` words, A-Z
-    lower-cased; with fewer words, all of them as one run.  A document without
-    words (NULL or blank text) links with nothing.  Returns one row per row of
-    ``documents``: ``doc_id``, ``text_key`` (hash of the text), ``n_shingles``
-    and ``component_id``, the smallest doc_id reachable by links, the document
-    included.  Further columns are ignored; repeated rows come out repeated.
+    Sets that are linked with no other have no root.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     docs = stage(texts.mapInPandas(
@@ -202,7 +197,20 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
         F.col("t.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("t.text_key") == F.col("m.text_key")))
     links = (candidates.select("m.tile", "m.component", "m.side", "m.set_id", "t.text")
              .groupBy("tile").applyInPandas(_compare(width, percent), "u long, v long"))
-    roots = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("root"))
+    return docs, connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("root"))
+
+
+def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of ``percent`` / 100 or more.
+
+    A document's set holds its distinct runs of ``width`` words, A-Z
+    lower-cased; with fewer words, all of them as one run.  A document without
+    words (NULL or blank text) links with nothing.  Returns one row per row of
+    ``documents``: ``doc_id``, ``text_key`` (hash of the text), ``n_shingles``
+    and ``component_id``, the smallest doc_id reachable by links, the document
+    included.  Further columns are ignored; repeated rows come out repeated.
+    """
+    docs, roots = _linked_sets(documents, width, percent)
     sets = (docs.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
             .join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
     lowest = sets.groupBy("root").agg(F.min("doc_id").alias("lowest"))
@@ -212,13 +220,24 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def keep_one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with the smallest doc_id of each group; blank documents all stay."""
-    groups = ngram_groups(documents, width, percent)
-    kept = stage(groups.where("n_shingles = 0 or doc_id <=> component_id")
-                 .groupBy("doc_id", F.when(F.col("n_shingles") == 0, F.col("text_key")).alias("blank"))
-                 .agg(F.min("text_key").alias("text_key")).select("doc_id", "text_key"), "ngram-kept")
-    key = F.xxhash64("text")
-    joined = documents.withColumn("_key", key).alias("d").join(
-        kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._key") == F.col("k.text_key")),
-        "left_semi")
-    return joined.drop("_key")
+    """``documents`` with one row of each group of linked texts; blank documents all stay.
+
+    The row with the smallest doc_id stays, one without doc_id only where no other has any.
+    Equal ids don't link texts, and of rows repeated with id and text one stays.
+    """
+    docs, roots = _linked_sets(documents, width, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "n")).alias("row")
+    sets = (docs.where("set_id is not null").groupBy("set_id", "doc_id", "text_key").agg(F.count("*").alias("n"))
+            .groupBy("set_id").agg(first).join(roots, "set_id", "left"))
+    kept = stage(sets.groupBy(F.coalesce("root", "set_id")).agg(F.min("row").alias("row"))
+                 .select("row.doc_id", "row.text_key", "row.n")
+                 .union(docs.where("set_id is null").select("doc_id", "text_key", F.lit(1).cast("long")).distinct()),
+                 "ngram-kept")
+    repeated = stage(kept.where("n > 1"), "ngram-repeated")
+    rows = documents.withColumn("_key", F.xxhash64("text"))
+
+    def chosen(keys: DataFrame) -> DataFrame:
+        return rows.alias("d").join(keys.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
+                                    & (F.col("d._key") == F.col("k.text_key")), "left_semi")
+
+    return chosen(kept.where("n = 1")).union(chosen(repeated).dropDuplicates(["doc_id", "_key"])).drop("_key")

@@ -104,7 +104,17 @@ def test_sets_sharing_a_key_are_linked_across_partitions(spark):
 def test_one_document_of_each_group_stays(documents, texts):
     kept = [r.doc_id for r in ngram_join.keep_one_per_group(documents, 5, 80).collect()]
     assert {1, 5, 7, 8, 9, 12, 13, 14, 15, 16, 17} <= set(kept) and not {2, 3} & set(kept)
-    assert kept.count(16) >= 1
+    assert kept.count(16) == 1
+
+
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    texts = [_prose(400 + i, 60) for i in range(9)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(None, texts[7]), (8, texts[7])]
+    rows += [(None, texts[8])] * 3 + [(None, texts[0] + " "), (None, None), (None, None), (None, "")]
+    got = ngram_join.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    kept = Counter((r.doc_id, (r.text or "").strip()) for r in got)
+    assert kept == Counter([(None, t.strip()) for t in texts[:4]] + [(7, t.strip()) for t in texts[4:7]]
+                           + [(8, texts[7].strip()), (None, texts[8].strip())] + [(None, "")] * 3)
 
 
 def test_repeated_text_equals_brute_force(documents, texts):
