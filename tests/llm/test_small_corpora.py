@@ -261,6 +261,16 @@ def test_documents_made_of_a_hosts_common_lines_are_rejected(spark):
     assert [i for i, kept in got.items() if not kept] == sorted(range(0, 80, 10), key=list(got).index)
 
 
+def test_common_lines_leave_the_texts_of_a_large_host(spark):
+    menu = "Home  News Contact"
+    rows = [(i, f"{menu if i % 2 else menu.upper()}\n\nown {_prose(i, 30)}" if i < 11 else _prose(i, 30), "big")
+            for i in range(200)]
+    rows += [(200 + i, f"{menu}\n{_prose(200 + i, 30)}", "small") for i in range(10)] + [(300, None, "big")]
+    got = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {
+        i: t.split("\n", 1)[1] if i < 11 else t for i, t, _ in rows}
+
+
 def test_url_rules_take_the_longest_fit(spark):
     urls = {"https://a.example.org/es/1": "example.org/es/", "http://EXAMPLE.org/en/12?x=/es/": "example.org/en/1",
             "https://example.org/en/2#top": "org/", "https://notexample.org/es/": "org/", "http://x.com/de/": "com/de/",
