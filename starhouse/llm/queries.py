@@ -32,10 +32,10 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which pages the URL rules and the block list let through."""
+    """Which pages the URL rules and the block list, drawn from all pages, let through."""
+    pages = _table(spark, sf_dir, "pages")
     rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
-    listed = spark.createDataFrame(url_rules.LISTED, "host string, path string")
-    return url_rules.judge_urls(_table(spark, sf_dir, "pages"), rules, listed)
+    return url_rules.judge_urls(pages, rules, url_rules.listed_sites(pages))
 
 
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,11 +15,11 @@ RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
-# Sites that are blocked where no rule holds.
-LISTED = [
-    ("cheap-pills.example.com", "/"),
-    ("spam-farm.example.org", "/"),
-]
+# Words of host names whose sites are blocked where no rule holds.
+BLOCKED_WORDS = """
+    ad ads adserver adult bet bets betting casino casinos escort escorts gambling jackpot malware phishing pharmacy
+    pill pills poker porn porno sex slots spam torrent torrents viagra warez xxx
+""".split()
 MAX_BLOCKS = 1 << 18  # 64-bit blocks of the filter: 4 MB with their numbers, however long the list
 
 
@@ -32,6 +32,17 @@ def url_path(url: str = "url") -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def listed_sites(pages: DataFrame) -> DataFrame:
+    """``host`` and ``path`` of every site among ``pages`` with a blocked word in its name.
+
+    A site is the part of a host from the last label that holds such a word, alone or
+    between hyphens, so its subdomains belong to it.  The path is empty: all of the site is listed.
+    """
+    label = rf"^(?:.*\.)?((?:[^.]*-)?(?:{'|'.join(BLOCKED_WORDS)})(?:-[^.]*)?(?:\.[^.]*)*)$"
+    return pages.select(F.regexp_extract(url_host(), label, 1).alias("host")).where("host != ''").distinct().select(
+        "host", F.lit("").alias("path"))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFrame:
     """``page_id``, ``host``, ``path``, the longest fitting ``rule`` and the ``verdict``.
 

@@ -278,7 +278,7 @@ def test_url_rules_take_the_longest_fit(spark):
             "": None, None: None, "http://org": None, "https://shop.cheap-pills.example.com/en/": None}
     pages = spark.createDataFrame(list(enumerate(urls)) * 2, "page_id long, url string")
     rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
-    listed = spark.createDataFrame(url_rules.LISTED, "host string, path string")
+    listed = url_rules.listed_sites(pages)
     got = url_rules.judge_urls(pages, rules, listed).collect()
     verdicts = {h + p: v for h, p, v in url_rules.RULES}
     assert len(got) == 2 * len(urls)
@@ -292,6 +292,19 @@ def test_url_rules_take_the_longest_fit(spark):
     assert {r.verdict for r in none.collect()} == {"allow"}
 
 
+def test_sites_with_blocked_words_are_listed_from_the_pages(spark):
+    # The addresses are made up for this test.
+    sites = {"http://m.casino-win.example.net/en/1": "casino-win.example.net", "http://FREE-BETS.example.net": "free-bets.example.net",
+             "http://a.ads.b.net/x": "ads.b.net", "http://poker.x.spam-farm.example.com/": "spam-farm.example.com",
+             "http://essex.example.net/casino": None, "http://alphabets.example.net/": None, "casino": None, None: None}
+    pages = spark.createDataFrame(list(enumerate(sites)) + [(90, "http://casino-win.example.net/it")], "page_id long, url string")
+    listed = url_rules.listed_sites(pages)
+    assert Counter(r.host for r in listed.collect()) == Counter(s for s in sites.values() if s)
+    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    blocked = {r.page_id for r in url_rules.judge_urls(pages, rules, listed).collect() if r.verdict == "block"}
+    assert blocked == {0, 1, 2, 3, 90}
+
+
 @pytest.mark.parametrize("tile", [2_000, 7])
 def test_vector_groups_equal_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(vector_links, "TILE", tile)
