@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starhouse.llm import (bpe, line_quality, mixing, ngram_join, page_text, repeated_text, shards, toxicity,
-                           url_rules, vector_links)
+from starhouse.llm import (bpe, collocations, language, line_quality, mixing, ngram_join, page_text, repeated_text,
+                           shards, toxicity, url_rules, vector_links, whitening)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,30 @@ def repeated_text_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of every document without the 400-byte strings found elsewhere."""
     return repeated_text.remove_repeated_text(_table(spark, sf_dir, "documents"), 400).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the ids is held out from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents = _table(spark, sf_dir, "documents")
+    model = language.train_languages(documents.where(~held_out))
+    return language.identify_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def collocations_by_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of two and three words in each language."""
+    return collocations.mine_collocations(_table(spark, sf_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, a row for each.
+
+    ``deviation`` is NULL where it exceeds 64 bits.
+    """
+    vectors = _table(spark, sf_dir, "embeddings")
+    model = whitening.fit_whitening(vectors, 4)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return whitening.apply_whitening(vectors, model).select(
+        "vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    ).select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+             "whitened", F.get(explained, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
