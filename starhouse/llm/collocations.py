@@ -10,18 +10,21 @@ streams, so no table of phrases has to fit in memory.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from starhouse.llm.bloom import possible_hits
 from starhouse.plans.reports import top_k_per_group
 from starhouse.session import stage
 
 SLICE = 1 << 22  # bytes of a text that are split at once
-BLOCK = 1 << 20  # words that are counted together
-FILTER_BLOCKS = 1 << 20  # of the filter that holds back phrases with a rare part
+BLOCK = 1 << 19  # words that are counted together
+FILTER_BITS = 1 << 26  # of the filter that holds back phrases with a rare part
+FILTER_PART = 1 << 20  # bits that are packed together
+FACTOR = 1_000_003  # of the checksums of words in that of a phrase
 UNKNOWN = "und"
 
 # Pieces end at these characters; all become a full stop, and a tab becomes a space.
@@ -51,27 +54,63 @@ def _blocks(texts: Iterable[str], width: int) -> Iterator[list[bytes]]:
     yield words
 
 
-def _count(words: list[bytes], width: int) -> tuple[list[str], np.ndarray]:
-    """Distinct runs of ``width`` words within pieces, and how often each occurs."""
+def _count(words: list[bytes], width: int, lang: str = "", frequent: np.ndarray | None = None) -> tuple[list[str], np.ndarray]:
+    """Distinct runs of ``width`` words within pieces, and how often each occurs.
+
+    With the filter ``frequent`` (see ``_frequent_bits``), runs with a rare part are left out.
+    """
     codes, spelled = pd.factorize(np.array(words, dtype=object))
     inside = np.array([w != b"." for w in spelled], dtype=bool)[codes]
-    runs, whole = codes, inside
-    for k in range(1, width):
-        runs = pd.factorize(runs[:-1] * len(spelled) + codes[k:])[0]
-        whole = whole[:-1] & inside[k:]
-    starts = np.flatnonzero(whole)
-    _, first, counts = np.unique(runs[starts], return_index=True, return_counts=True)
-    parts = [spelled[codes[starts[first] + k]] for k in range(width)]
-    return [b" ".join(p).decode("utf-8") for p in zip(*parts)], counts
+    places = np.arange(max(len(codes) - width + 1, 0))
+    whole = np.logical_and.reduce([inside[places + k] for k in range(width)])
+    if frequent is not None:
+        sums = np.array([crc32(w) for w in spelled], dtype=np.int64)[codes]
+        part = np.full(len(places) + 1, crc32(lang.encode()), dtype=np.int64)
+        for k in range(width - 1):
+            part = (part * FACTOR + sums[k:k + len(part)]) % 2**32
+        part %= FILTER_BITS
+        known = (frequent[part >> 3] >> (part & 7)) & 1 == 1
+        whole &= known[:-1] & known[1:]
+    starts = places[whole]
+    runs = np.zeros(len(starts), dtype=np.int64)
+    for k in range(width):
+        runs = pd.factorize(runs * len(spelled) + codes[starts + k])[0]
+    counts = np.bincount(runs)
+    last = np.zeros(len(counts), dtype=np.int64)
+    last[runs] = starts
+    parts = [spelled[codes[last + k]] for k in range(width)]
+    return b"\n".join(map(b" ".join, zip(*parts))).decode("utf-8").split("\n") if len(counts) else [], counts
+
+
+def _frequent_bits(phrases: DataFrame) -> Broadcast:
+    """A filter of ``FILTER_BITS`` bits, however many the phrases, that finds each of them.
+
+    A phrase has the bit of a checksum folded over its language and words.  A fuller filter lets
+    more rare phrases through, which are counted and then dropped.
+    """
+    place = F.aggregate(F.split("phrase", " "), F.crc32(F.encode("lang", "UTF-8")),
+                        lambda total, word: (total * FACTOR + F.crc32(F.encode(word, "UTF-8"))) % 2**32) % FILTER_BITS
+
+    def pack(frame: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(FILTER_PART, dtype=bool)
+        bits[frame["place"] % FILTER_PART] = True
+        return pd.DataFrame({"part": frame["part"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
+    parts = (phrases.select(place.alias("place")).distinct().withColumn("part", F.expr(f"place div {FILTER_PART}"))
+             .groupBy("part").applyInPandas(pack, "part long, bits binary").collect())
+    bits = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), dtype=np.uint8)
+    for part, packed in parts:
+        bits[part] = np.frombuffer(packed, np.uint8)
+    return phrases.sparkSession.sparkContext.broadcast(bits.ravel())
 
-def _phrases(texts: DataFrame, width: int) -> DataFrame:
+
+def _phrases(texts: DataFrame, width: int, frequent: Broadcast | None = None) -> DataFrame:
     """``lang``, ``phrase`` and ``n``; a phrase has a row for every block that holds it."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, group in frame.groupby("lang"):
                 for words in _blocks(group["text"], width):
-                    phrases, counts = _count(words, width)
+                    phrases, counts = _count(words, width, lang, frequent.value if frequent else None)
                     if phrases:
                         yield pd.DataFrame({"lang": lang, "phrase": phrases, "n": counts})
 
@@ -82,15 +121,6 @@ def _totals(phrases: DataFrame) -> DataFrame:
     return phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
 
 
-def _with_frequent_parts(phrases: DataFrame, shorter: DataFrame, width: int) -> DataFrame:
-    """Drop phrases that can't be frequent because their beginning or ending isn't."""
-    for words in (width - 1, 1 - width):
-        part = F.substring_index("phrase", " ", words)
-        phrases = possible_hits(phrases, F.xxhash64("lang", part), shorter, F.xxhash64("lang", "phrase"),
-                                FILTER_BLOCKS).select("lang", "phrase", "n")
-    return phrases
-
-
 def _merge(stream: DataFrame, shorter: DataFrame, part: str) -> DataFrame:
     """Merge phrases, sorted by their beginning or ending, with the counts of shorter ones."""
     known = shorter.select(F.col("lang").alias("_lang"), F.col("phrase").alias("_phrase"), F.col("a").alias(f"{part}_a"),
@@ -116,7 +146,7 @@ def mine_collocations(documents: DataFrame, longest: int = 3, least: int = 10, c
     shorter = words.where(F.col("a") >= least).withColumns({"heads": none, "tails": none})
     found = []
     for width in range(2, longest + 1):
-        stream = stage(_totals(_with_frequent_parts(_phrases(texts, width), shorter, width))
+        stream = stage(_totals(_phrases(texts, width, _frequent_bits(shorter)))
                        .where(F.col("a") >= least), "phrases").withColumns({
                            "head": F.substring_index("phrase", " ", width - 1),
                            "tail": F.substring_index("phrase", " ", 1 - width)})

@@ -123,7 +123,7 @@ def test_blocks_hold_each_run_of_words_once(monkeypatch):
 def test_scores_of_large_counts_are_exact(spark, monkeypatch):
     # Counts as a corpus of a hundred terabytes would give them.
     counts = {"a": 3 * 10**12 + 1, "b": 2 * 10**12 + 7, "a b": 10**12 + 3}
-    monkeypatch.setattr(collocations, "_phrases", lambda texts, width: texts.sparkSession.createDataFrame(
+    monkeypatch.setattr(collocations, "_phrases", lambda texts, width, frequent=None: texts.sparkSession.createDataFrame(
         [("x", p, n) for p, n in counts.items() if len(p.split()) == width], "lang string, phrase string, n long"))
     row = collocations.mine_collocations(spark.createDataFrame([("x", "a b")], "lang string, text string")).first()
     assert row.score == 10**6 * counts["a b"]**2 // (counts["a"] * counts["b"]) and (row.l, row.r) == (counts["a"], counts["b"])
