@@ -21,7 +21,7 @@ from starhouse.plans.reports import top_k_per_group
 from starhouse.session import stage
 
 SLICE = 1 << 22  # bytes of a text that are split at once
-BLOCK = 1 << 19  # words that are counted together
+BLOCK = 1 << 18  # words that are counted together
 FILTER_BITS = 1 << 26  # of the filter that holds back phrases with a rare part
 FILTER_PART = 1 << 20  # bits that are packed together
 FACTOR = 1_000_003  # of the checksums of words in that of a phrase
@@ -106,13 +106,14 @@ def _frequent_bits(phrases: DataFrame) -> Broadcast:
 
 def _phrases(texts: DataFrame, width: int, frequent: Broadcast | None = None) -> DataFrame:
     """``lang``, ``phrase`` and ``n``; a phrase has a row for every block that holds it."""
+    def counted(lang: str, words: list[bytes]) -> pd.DataFrame:
+        phrases, counts = _count(words, width, lang, frequent.value if frequent else None)
+        return pd.DataFrame({"lang": lang, "phrase": phrases, "n": counts})
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, group in frame.groupby("lang"):
-                for words in _blocks(group["text"], width):
-                    phrases, counts = _count(words, width, lang, frequent.value if frequent else None)
-                    if phrases:
-                        yield pd.DataFrame({"lang": lang, "phrase": phrases, "n": counts})
+                yield from (rows for words in _blocks(group["text"], width) if len(rows := counted(lang, words)))
 
     return texts.mapInPandas(run, "lang string, phrase string, n long")
 
