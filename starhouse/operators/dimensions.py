@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starhouse import schemas
 from starhouse.functions import dates as fd
-from starhouse.operators.keys import assign_surrogate_keys, max_key, number_rows
+from starhouse.operators.keys import assign_surrogate_keys, max_key, number_and_total, number_rows
 from starhouse.session import stage
 
 
@@ -154,21 +154,19 @@ def apply_product_export(dim: DataFrame, export: DataFrame, as_of: str | _dt.dat
     source = valid.select(F.col("id").alias("product_id"), F.col("name").alias("src_name"),
                           F.col("price").alias("src_price"))
     current = dim.where(F.col("is_current"))
-    cls = stage(classify_products(current, source), "classified")
-    opens = cls.where(~F.col("has_current") | F.col("changed"))
-    to_close = cls.where(F.col("has_current") & F.col("changed")).select("product_id")
-    n = cls.agg(F.count_if(~F.col("has_current") | F.col("changed")).alias("opened"),
-                F.count_if(F.col("has_current") & F.col("changed")).alias("changed"),
-                F.coalesce(F.sum(F.when(F.col("has_current") & F.col("changed"),
-                                        F.col("n_current"))), F.lit(0)).alias("closed")).first()
+    changed = F.col("has_current") & F.col("changed")
+    opens = classify_products(current, source).where(~F.col("has_current") | changed)
     after = max_key(dim, "product_key") if key_after is None else key_after
-    opened, _ = number_rows(
+    # One written table holds the products to open and to close, and their counts.
+    numbered, n = number_and_total(
         opens.select("product_id", F.col("src_name").alias("product_name"),
                      F.col("src_price").alias("current_price"), at.alias("valid_from"),
                      F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-                     F.lit(True).alias("is_current")),
-        "product_key", order_by=["product_id"], after=after)
-    opened = opened.select(*schemas.DIM_PRODUCT.fieldNames())
+                     F.lit(True).alias("is_current"), F.when(changed, F.col("n_current")).alias("closes")),
+        "product_key", {"changed": F.col("closes").isNotNull().cast("int"), "closed": F.col("closes")},
+        order_by=["product_id"], after=after)
+    opened = numbered.select(*schemas.DIM_PRODUCT.fieldNames())
+    to_close = numbered.where(F.col("closes").isNotNull()).select("product_id")
     if n["changed"]:
         kept = close_versions(dim, to_close, at)
         closed = current.join(to_close, "product_id", "left_semi")
@@ -177,8 +175,8 @@ def apply_product_export(dim: DataFrame, export: DataFrame, as_of: str | _dt.dat
         closed = dim.limit(0)
     return LoadResult(
         table=kept.unionByName(opened), added=opened, rejected=rejected, closed=closed,
-        counts={"versions_opened": int(n["opened"]), "products_changed": int(n["changed"]),
-                "versions_closed": int(n["closed"]), "max_key": after + int(n["opened"])})
+        counts={"versions_opened": n["rows"], "products_changed": n["changed"],
+                "versions_closed": n["closed"], "max_key": after + n["rows"]})
 
 
 def change_preview(current: DataFrame, export: DataFrame, n: int = 1) -> DataFrame:

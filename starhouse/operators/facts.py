@@ -206,13 +206,19 @@ def earliest_per_source_key(candidates: DataFrame) -> DataFrame:
     """One row per (user_id, product_id, date): the earliest landed row.
 
     Ties on ``received_at`` go to the smallest amount, then discount, price and
-    final_price.  A min over a struct is an ordinary aggregate, so partial
-    aggregation runs before the shuffle.
+    final_price.  Most keys have one row, or copies of one, which plain minima over the
+    columns give without sorting.  Only rows of keys with different measures are
+    compared as a whole.  The keys of day, user and product follow from the source key.
     """
-    best = F.min(F.struct("received_at", "amount", "discount", "price", "final_price",
-                          "date_key", "user_key", "product_key")).alias("_b")
-    return (candidates.groupBy("user_id", "product_id", "date").agg(best)
-            .select("user_id", "product_id", F.col("date").alias("order_ts"), "_b.*"))
+    source_key, resolved = ["user_id", "product_id", "date"], ["date_key", "user_key", "product_key"]
+    measures = F.xxhash64("amount", "discount", "price", "final_price")
+    values = ["received_at", "amount", "discount", "price", "final_price", *resolved]
+    by_key = candidates.groupBy(*source_key).agg(
+        *(F.min(c).alias(c) for c in values), (F.min(measures) != F.max(measures)).alias("_differ"))
+    differing = by_key.where("_differ").select(*source_key)
+    best = (candidates.join(differing, source_key, "left_semi").groupBy(*source_key)
+            .agg(F.min(F.struct(*values)).alias("_b")).select(*source_key, "_b.*"))
+    return by_key.where("not _differ").drop("_differ").unionByName(best).withColumnRenamed("date", "order_ts")
 
 
 def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,

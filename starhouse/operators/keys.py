@@ -36,11 +36,19 @@ def max_key(df: DataFrame, column: str) -> int:
 
 def number_rows(df: DataFrame, key: str, order_by: Sequence[str | Column] | None = None,
                 after: int = 0, num_partitions: int | None = None) -> tuple[DataFrame, int]:
-    """``assign_surrogate_keys`` that also returns the number of rows numbered.
+    """``assign_surrogate_keys`` that also returns the number of rows numbered."""
+    keyed, totals = number_and_total(df, key, {}, order_by, after, num_partitions)
+    return keyed, totals["rows"]
 
-    The per-partition counts (one row per partition, so bounded by the
-    partition count) are collected once; their running sums become a small
-    local table joined back by partition, and their total is the row count.
+
+def number_and_total(df: DataFrame, key: str, totals: dict[str, Column],
+                     order_by: Sequence[str | Column] | None = None, after: int = 0,
+                     num_partitions: int | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """``assign_surrogate_keys`` that also returns ``rows``, their number, and the sums in ``totals``.
+
+    The per-partition counts and sums (one row per partition, so bounded by the
+    partition count) are collected once; the counts' running sums become a small
+    local table joined back by partition.
     """
     spark = df.sparkSession
     if order_by:
@@ -53,16 +61,17 @@ def number_rows(df: DataFrame, key: str, order_by: Sequence[str | Column] | None
     tagged = stage(ordered.select(
         "*", pid.alias(_PID),
         (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias(_POS)), "keys")
-    counts = sorted((r[0], r[1]) for r in
-                    tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N)).collect())
+    parts = sorted(tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("rows"),
+                                            *(F.sum(c).alias(n) for n, c in totals.items())).collect())
     offsets, start = [], after
-    for part, rows in counts:
-        offsets.append((part, start))
-        start += rows
+    for part in parts:
+        offsets.append((part[_PID], start))
+        start += part["rows"]
     table = spark.createDataFrame(offsets, f"{_PID} long, {_START} long")
     keyed = tagged.join(F.broadcast(table), _PID).withColumn(
         key, (F.col(_START) + F.col(_POS) + F.lit(1)).cast("long"))
-    return keyed.select(key, *[c for c in df.columns if c != key]), start - after
+    return (keyed.select(key, *[c for c in df.columns if c != key]),
+            {n: sum(int(p[n] or 0) for p in parts) for n in ("rows", *totals)})
 
 
 def assign_surrogate_keys(df: DataFrame, key: str,

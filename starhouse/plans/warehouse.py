@@ -140,19 +140,22 @@ FACT_LOADS = {"surrogate": facts.load_fact_sales,
               "source_key": facts.load_fact_sales_source_key}
 
 
-def empty_warehouse(spark: SparkSession, prior_dim_product: DataFrame,
+def open_warehouse(spark: SparkSession, prior_dim_product: DataFrame,
                     store: WarehouseStore | None = None,
                     dim_date: DataFrame | None = None,
                     match: str = "surrogate") -> WarehouseState:
-    """A warehouse with no users and no facts, starting from ``prior_dim_product``.
+    """The warehouse in ``store``; a new one has no users and no facts.
 
+    Tables that earlier runs wrote there are taken up as they were left; the product
+    dimension starts from ``prior_dim_product`` only where none is stored yet.
     ``match`` fixes the fact identity for the state's whole life:
     ``"surrogate"`` (the surrogate-triple match) or ``"source_key"``.
     """
     store = store or WarehouseStore(spark)
     dim_date = dim_date if dim_date is not None else build_dim_date(spark)
     return WarehouseState(store=store, dim_date=dim_date, dim_user=store.read("dim_user"),
-                          dim_product=prior_dim_product,
+                          dim_product=(store.read("dim_product") if store.holds("dim_product")
+                                       else prior_dim_product),
                           fact_sales=store.read(FACT_TABLES[match]), match=match)
 
 
@@ -212,7 +215,7 @@ def replay_refreshes(spark: SparkSession, source_dir: str,
     users = sources.read_user_snapshots(spark, source_dir)
     products = sources.read_product_snapshots(spark, source_dir)
     orders = sources.read_shop_orders(spark, source_dir)
-    state = empty_warehouse(spark, sources.read_prior_dim_product(spark, source_dir), store)
+    state = open_warehouse(spark, sources.read_prior_dim_product(spark, source_dir), store)
     u_inst, p_inst = instants(users), instants(products)
     for t in schedule(users, products, catch_up):
         refresh(state, users, products, orders, t, u_inst, p_inst)
@@ -381,7 +384,7 @@ def pending_orders_unknown_user(spark: SparkSession, source_dir: str,
 def refresh_warehouse(spark: SparkSession, source_dir: str,
                       as_of: _dt.datetime = _dt.datetime(2024, 7, 1)) -> DataFrame:
     """One scheduled refresh as of ``as_of`` on an empty warehouse; the facts it added."""
-    state = empty_warehouse(spark, sources.read_prior_dim_product(spark, source_dir))
+    state = open_warehouse(spark, sources.read_prior_dim_product(spark, source_dir))
     refresh(state, sources.read_user_snapshots(spark, source_dir),
             sources.read_product_snapshots(spark, source_dir),
             sources.read_shop_orders(spark, source_dir), as_of)

@@ -48,8 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the checkpoint root for one staged table."""
-    return f"{checkpoint_root(spark)}/starhouse/{name}-{uuid.uuid4().hex}"
+    """A new, unused folder for one staged table.
+
+    All those of one application lie below one folder named after it, which can be
+    dropped once the application has ended and its results are stored elsewhere.
+    """
+    return f"{checkpoint_root(spark)}/starhouse/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:

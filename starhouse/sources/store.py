@@ -4,7 +4,9 @@ Insert-only tables (user dimension, sales fact) grow by appending new files.
 The type 2 product dimension is rewritten on every change, each time into a
 new numbered folder, because a plan must never overwrite the files it reads.
 Every read returns a fresh DataFrame over the files, so each scheduled run
-starts from written data and no lineage crosses runs.
+starts from written data and no lineage crosses runs.  The folder itself tells
+which version is the latest, so that the next run, in another process, goes on
+where this one ends.
 """
 
 from __future__ import annotations
@@ -27,14 +29,22 @@ TABLE_SCHEMAS = {
 }
 
 
+def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path pattern, in any Hadoop-compatible storage."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
 class WarehouseStore:
-    """Warehouse tables below ``root`` (any Hadoop-compatible path)."""
+    """Warehouse tables below ``root`` (any Hadoop-compatible path).
+
+    One job at a time may write to a table; any number may read it.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
-        self._versions: dict[str, int] = {}
-        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -45,11 +55,9 @@ class WarehouseStore:
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schema(name))
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+    def holds(self, name: str) -> bool:
+        """Whether any run has written table ``name``."""
+        return self._current_path(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The latest written state of table ``name``, or an empty table."""
@@ -58,17 +66,21 @@ class WarehouseStore:
             return self.empty(name)
         return self.spark.read.schema(self.schema(name)).parquet(path)
 
+    def _versions(self, name: str, file: str = "") -> list[int]:
+        """Numbers of the table's versions that hold ``file``."""
+        found = existing_paths(self.spark, f"{self.path(name)}/v[0-9]*{file}")
+        return sorted(int(p.removesuffix(file).rsplit("/v", 1)[1]) for p in found)
+
     def _current_path(self, name: str) -> str | None:
-        if name in self._versions:
-            return f"{self.path(name)}/v{self._versions[name]:05d}"
-        if name in self._written or self._exists(self.path(name)):
-            return self.path(name)
-        return None
+        # A version without this mark was never finished.
+        if finished := self._versions(name, "/_SUCCESS"):
+            return f"{self.path(name)}/v{finished[-1]:05d}"
+        return self.path(name) if existing_paths(self.spark, f"{self.path(name)}/*.parquet") else None
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Append ``rows`` to an insert-only table and return the whole table."""
-        rows.select(*self.schema(name).fieldNames()).write.mode("append").parquet(self.path(name))
-        self._written.add(name)
+        target = self._current_path(name) or self.path(name)
+        rows.select(*self.schema(name).fieldNames()).write.mode("append").parquet(target)
         return self.read(name)
 
     def append_if_nonempty(self, name: str, rows: DataFrame, count: int | None = None) -> int:
@@ -83,9 +95,7 @@ class WarehouseStore:
 
     def write_version(self, name: str, table: DataFrame) -> DataFrame:
         """Write the whole table as a new version and return it read back."""
-        version = self._versions.get(name, 0) + 1
+        version = max(self._versions(name), default=0) + 1
         target = f"{self.path(name)}/v{version:05d}"
         table.select(*self.schema(name).fieldNames()).write.mode("errorifexists").parquet(target)
-        self._versions[name] = version
         return self.read(name)
-

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from starhouse.functions.dates import ts_literal
+from starhouse.sources.store import existing_paths
 
 
 class BatchTable:
@@ -27,22 +28,9 @@ class BatchTable:
         self.path = f"{root.rstrip('/')}/{name}"
         self.schema = schema
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def batch_ids(self) -> list[int]:
         """Ids of the batches that wrote a folder (a listing of folder names)."""
-        jpath, fs = self._fs()
-        if not fs.exists(jpath):
-            return []
-        ids = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch="):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+        return sorted(int(p.rsplit("=", 1)[1]) for p in existing_paths(self.spark, f"{self.path}/batch=*"))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (df.select(*self.schema.fieldNames()).write.mode("overwrite")
@@ -59,7 +47,13 @@ class BatchTable:
         return self._read([i for i in self.batch_ids() if i < batch_id])
 
     def latest_before(self, batch_id: int) -> DataFrame | None:
-        """The folder of the last batch before ``batch_id``, for whole-state tables."""
+        """The folder of the last batch before ``batch_id``, for whole-state tables.
+
+        That is nearly always the batch just before, so its folder is looked for first
+        and the others are listed only if it is missing.
+        """
+        if existing_paths(self.spark, f"{self.path}/batch={batch_id - 1}"):
+            return self._read([batch_id - 1])
         ids = [i for i in self.batch_ids() if i < batch_id]
         return self._read(ids[-1:]) if ids else None
 
@@ -124,17 +118,17 @@ class MonthBatchTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month", "batch").parquet(self.path))
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+    def _open(self, folders: list[str]) -> DataFrame:
+        """The rows in those of the given folder patterns that exist; no other folder is listed."""
+        paths = [p for f in folders for p in existing_paths(self.spark, f"{self.path}/{f}")]
+        if not paths:
+            return self.spark.createDataFrame([], self.stored)
+        return self.spark.read.schema(self.stored).option("basePath", self.path).parquet(*paths)
 
     def read(self, before: int | None = None, days: list[_dt.date] | None = None) -> DataFrame:
-        """Rows of batches before ``before`` on the given days."""
-        if not self._exists():
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.stored).parquet(self.path)
+        """Rows of batches before ``before`` on the given days; only their months are opened."""
+        df = self._open(["month=*"] if days is None else
+                        [f"month={m}" for m in sorted({d.year * 100 + d.month for d in days})])
         if before is not None:
             df = df.where(F.col("batch") < before)
         if days is not None:
@@ -142,7 +136,4 @@ class MonthBatchTable:
         return df.select(*self.schema.fieldNames())
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.stored).parquet(self.path)
-        return df.where(F.col("batch") == batch_id).select(*self.schema.fieldNames())
+        return self._open([f"month=*/batch={batch_id}"]).select(*self.schema.fieldNames())

@@ -51,7 +51,7 @@ def inputs(spark):
 
 def run(spark, match):
     users, products, orders, prior = inputs(spark)
-    state = wh.empty_warehouse(spark, prior, match=match)
+    state = wh.open_warehouse(spark, prior, match=match)
     logs = [wh.refresh(state, users, products, orders, t, on_invalid="error")
             for t in (T1, T2, T2)]
     return state, logs
@@ -92,7 +92,7 @@ def test_scheduled_refreshes_source_key(spark):
 
 def test_unknown_product_fails_in_error_mode(spark):
     users, products, orders, prior = inputs(spark)
-    state = wh.empty_warehouse(spark, prior)
+    state = wh.open_warehouse(spark, prior)
     wh.refresh(state, users, products.where(F.col("snapshot_at") == T1),
                orders.where("user_id = 1"), T1, on_invalid="error")
     g = orders.where("product_id = 50").withColumn("user_id", F.lit(1).cast("long"))
