@@ -16,6 +16,11 @@ def _place(key: Column, n_blocks: int) -> dict[str, Column]:
     return {"block": F.pmod(key, F.lit(n_blocks)), "bits": reduce(Column.bitwiseOR, bits)}
 
 
+def _blocks(listed: DataFrame, listed_key: Column, n_blocks: int) -> DataFrame:
+    return F.broadcast(listed.select(*(c.alias(n) for n, c in _place(listed_key, n_blocks).items())).groupBy("block").agg(
+        F.bit_or("bits").alias("filter")))
+
+
 def possible_hits(rows: DataFrame, key: Column, listed: DataFrame, listed_key: Column, n_blocks: int) -> DataFrame:
     """``rows`` whose ``key`` may be among the ``listed_key`` of ``listed``; none that is gets lost.
 
@@ -23,7 +28,13 @@ def possible_hits(rows: DataFrame, key: Column, listed: DataFrame, listed_key: C
     however many keys are listed; a full one lets all rows through.  The columns
     ``block``, ``bits`` and ``filter`` are added.
     """
-    blocks = listed.select(*(c.alias(n) for n, c in _place(listed_key, n_blocks).items())).groupBy("block").agg(
-        F.bit_or("bits").alias("filter"))
-    return (rows.withColumns(_place(key, n_blocks)).join(F.broadcast(blocks), "block")
+    return (rows.withColumns(_place(key, n_blocks)).join(_blocks(listed, listed_key, n_blocks), "block")
             .where(F.col("filter").bitwiseAND(F.col("bits")) == F.col("bits")))
+
+
+def split_by_hits(rows: DataFrame, key: Column, listed: DataFrame, listed_key: Column,
+                  n_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The ``possible_hits`` among ``rows``, and all other rows, whose keys are certainly not listed."""
+    placed = rows.withColumns(_place(key, n_blocks)).join(_blocks(listed, listed_key, n_blocks), "block", "left")
+    hit = F.coalesce(F.col("filter").bitwiseAND(F.col("bits")) == F.col("bits"), F.lit(False))
+    return placed.where(hit), placed.where(~hit)

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from starhouse.llm.bloom import split_by_hits
 from starhouse.llm.hashing import (IS_SPACE, LOWER_VALUES, prefix_hash, range_hash, text_bytes, window_hash,
                                     word_bounds)
 from starhouse.session import stage
@@ -16,6 +17,7 @@ MIN_WORDS = 20
 REPEAT_PERCENT = 30
 REPEAT_WIDTH = 8
 COMMON_TEXTS = 10  # a line is boilerplate in more texts of its host than this, however many the host has
+FILTER_BLOCKS = 1 << 20  # of the filter for texts with common lines: at most 64 MB in memory
 LEAST_LEFT = 0.5  # share of its words that a document must keep without boilerplate
 
 _IS_SYMBOL = np.zeros(256, dtype=bool)
@@ -97,7 +99,12 @@ def judge_documents(documents: DataFrame) -> DataFrame:
                   .groupBy("host", "text_key").agg(F.collect_list("line").alias("common")), "removed-lines")
     left = F.col("n_words") - F.col("removed")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    return docs.join(found, ["host", "text_key"], "left").select("doc_id", "text", "common").mapInPandas(
+    # Only texts that may hold a common line are sent to where the lines are.
+    at = F.xxhash64("host", "text_key")
+    some, others = split_by_hits(docs, at, found, at, FILTER_BLOCKS)
+    judged = (some.join(found, ["host", "text_key"], "left").select("doc_id", "text", "common")
+              .union(others.select("doc_id", "text", F.lit(None).cast("array<long>"))))
+    return judged.mapInPandas(
         _profiles, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                    "n_repeat_words long, removed long, text string").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),

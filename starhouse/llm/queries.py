@@ -73,9 +73,13 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_text_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What stays of every document without the 400-byte strings found elsewhere."""
+    """What stays of every document without the 400-byte strings found elsewhere.
+
+    Where a cut falls inside a character, ``text`` has a replacement character; the digest is of the bytes.
+    """
     return repeated_text.remove_repeated_text(_table(spark, sf_dir, "documents"), 400).select(
-        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starhouse.llm import (bpe, components, line_quality, mixing, ngram_join, page_text, repeated_text, shards,
+from starhouse.llm import (bpe, components, line_quality, mixing, ngram_join, page_text, queries, repeated_text, shards,
                            toxicity, url_rules, vector_links)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, row string"
@@ -135,6 +135,14 @@ def test_repeated_text_equals_brute_force(documents, texts):
     assert Counter((r.row.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.digest) for r in got) == want
 
 
+def test_cleaned_texts_are_returned_beside_their_digest(spark, tmp_path):
+    shared = "é" * 250
+    rows = [(1, "a" + shared + "b"), (2, shared + "c"), (3, None), (4, "Only here")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_removed, r.text) for r in queries.repeated_text_removed(spark, str(tmp_path)).collect()}
+    assert got == {1: (500, "ab"), 2: (500, "c"), 3: (0, ""), 4: (0, "Only here")}
+
+
 def test_pipeline_cuts_shared_passages_of_over_fifty_words(spark):
     def words(seed, n, size):
         return ["".join(x) for x in np.random.default_rng(seed).choice(list("abcdefghijklmnopqrsté"), (n, size))]
@@ -261,14 +269,19 @@ def test_documents_made_of_a_hosts_common_lines_are_rejected(spark):
     assert [i for i, kept in got.items() if not kept] == sorted(range(0, 80, 10), key=list(got).index)
 
 
-def test_common_lines_leave_the_texts_of_a_large_host(spark):
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_common_lines_leave_the_texts_of_a_large_host(spark, broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     menu = "Home  News Contact"
     rows = [(i, f"{menu if i % 2 else menu.upper()}\n\nown {_prose(i, 30)}" if i < 11 else _prose(i, 30), "big")
             for i in range(200)]
     rows += [(200 + i, f"{menu}\n{_prose(200 + i, 30)}", "small") for i in range(10)] + [(300, None, "big")]
     got = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    assert {r.doc_id: r.text for r in got.collect()} == {
-        i: t.split("\n", 1)[1] if i < 11 else t for i, t, _ in rows}
+    try:
+        assert {r.doc_id: r.text for r in got.collect()} == {
+            i: t.split("\n", 1)[1] if i < 11 else t for i, t, _ in rows}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_url_rules_take_the_longest_fit(spark):
