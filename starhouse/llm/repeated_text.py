@@ -2,10 +2,9 @@
 
 Every window of ``length`` bytes is named by the smallest hash among the short
 byte runs in it.  Equal windows have equal names, so only text whose name recurs
-can repeat, and neighbouring windows with one name form one segment.  Where all
-segments of a name are equal, they repeat as a whole.  The others go into a
-run-length compressed Burrows-Wheeler index, which tells for each position
-whether the closest other suffix shares ``length`` bytes with it.  Runs of words are
+can repeat, and neighbouring windows with one name form one segment.  Of equal segments,
+two go into a run-length compressed Burrows-Wheeler index with all different ones of that
+name.  It tells for each position whether the closest other suffix shares ``length`` bytes with it.  Runs of words are
 found the same way in texts whose words are replaced by hashes of equal width.
 """
 
@@ -179,10 +178,11 @@ def _cut(length: int, code: Callable[[str | None], np.ndarray]):
 def _index(length: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates(["name", "segment"])
-        flags = repeated_windows([np.frombuffer(p, np.uint8) for p in frame["piece"]], length)
+        pieces = [np.frombuffer(p, np.uint8) for p in frame["piece"]]
+        flags = repeated_windows(pieces + [p for p, n in zip(pieces, frame["n"]) if n > 1], length)
         found = []
-        for name, segment, n, repeated in zip(frame["name"], frame["segment"], frame["n"], flags):
-            for low, high in zip(*_runs(repeated | (n > 1))):
+        for name, segment, repeated in zip(frame["name"], frame["segment"], flags):
+            for low, high in zip(*_runs(repeated)):
                 found.append((name, segment, low, high))
         return pd.DataFrame(found, columns=["name", "segment", "low", "high"], dtype="int64")
     return run
@@ -218,15 +218,13 @@ def _repeated_spans(texts: DataFrame, length: int, code: Callable[[str | None],
     found = stage(texts.mapInPandas(
         _find_segments(length, code), "name long, segment long, start long, windows long, again boolean, "
                                 "doc_id long, text_key long"), "segments")
-    names = (found.groupBy("name").agg(F.count("*").alias("n"), F.max("again").alias("again"),
-                                       F.min("segment").alias("low"), F.max("segment").alias("high"))
-             .where("n > 1 or again").select("name", F.expr("low = high and not again").alias("whole")))
+    names = (found.groupBy("name").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+             .where("n > 1 or again").select("name"))
     found = stage(found.drop("again").join(names, "name"), "repeated-names")
-    mixed = found.where("not whole")
-    pieces = stage(mixed.groupBy("name", "segment").agg(
+    pieces = stage(found.groupBy("name", "segment").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("at"))
         .select("name", "segment", "n", "at.*"), "distinct-segments")
-    size = F.col("windows") + length
+    size = (F.col("windows") + length) * F.when(F.col("n") > 1, 2).otherwise(1)
     sizes = pieces.groupBy("name").agg(F.ceil(F.sum(size) / (TILE // 2)).alias("parts"))
     tiles = int((pieces.agg(F.sum(size)).first()[0] or 0) // (TILE // 2)) + 1
     dealt = (pieces.join(sizes, "name").withColumn("side", F.pmod(F.xxhash64("segment"), "parts"))
@@ -240,11 +238,9 @@ def _repeated_spans(texts: DataFrame, length: int, code: Callable[[str | None],
                                    for c in ("name", "segment", "start", "windows", "n", "tile")))
                .mapInPandas(_cut(length, code), "tile long, name long, segment long, n long, piece binary")
                .groupBy("tile").applyInPandas(_index(length), "name long, segment long, low long, high long"))
-    spans = (mixed.join(repeats, ["name", "segment"])
-             .select("doc_id", "text_key", F.expr("start + low").alias("begin"),
-                     (F.col("start") + F.col("high") + length - 1).alias("end"))
-             .union(found.where("whole").select("doc_id", "text_key", F.col("start").alias("begin"),
-                                                (F.col("start") + F.col("windows") + length - 1).alias("end"))))
+    spans = found.join(repeats, ["name", "segment"]).select(
+        "doc_id", "text_key", F.expr("start + low").alias("begin"),
+        (F.col("start") + F.col("high") + length - 1).alias("end"))
     return stage(spans.groupBy("doc_id", "text_key")
                  .agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
                  .select("doc_id", "text_key", "spans.begin", "spans.end"), "repeated-spans")
