@@ -99,10 +99,10 @@ def judge_documents(documents: DataFrame) -> DataFrame:
                   .groupBy("host", "text_key").agg(F.collect_list("line").alias("common")), "removed-lines")
     left = F.col("n_words") - F.col("removed")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    # Only texts that may hold a common line are sent to where the lines are.
+    # Only texts that may hold a common line are sent to where the lines are; both grow with the corpus.
     at = F.xxhash64("host", "text_key")
     some, others = split_by_hits(docs, at, found, at, FILTER_BLOCKS)
-    judged = (some.join(found, ["host", "text_key"], "left").select("doc_id", "text", "common")
+    judged = (some.join(found.hint("merge"), ["host", "text_key"], "left").select("doc_id", "text", "common")
               .union(others.select("doc_id", "text", F.lit(None).cast("array<long>"))))
     return judged.mapInPandas(
         _profiles, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
