@@ -51,6 +51,9 @@ FACT_QUARANTINE = _schema(("user_id", L), ("product_id", L), ("amount", I), ("di
                           ("price", D), ("final_price", D), ("order_ts", TS), ("received_at", TS),
                           ("date_key", I), ("user_key", L), ("reason", S))
 
+# One mergeable summary of the distinct buyers of each order day.
+DAILY_BUYERS = _schema(("order_day", DT), ("buyers", T.BinaryType()))
+
 # Source tables by file name.
 SOURCES = {
     "user_snapshots": USER_SNAPSHOTS,

@@ -26,6 +26,7 @@ TABLE_SCHEMAS = {
     "fact_sales_source_key": schemas.FACT_SALES_SOURCE_KEY,
     "pending_orders": schemas.SHOP_ORDERS,
     "fact_quarantine": schemas.FACT_QUARANTINE,
+    "daily_buyers": schemas.DAILY_BUYERS,
 }
 
 
