@@ -7,27 +7,39 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 PART_ROWS = 500_000  # rows that are permuted together, on average
 LEAST_PARTS = 64
-EXACT_TOTAL = 10**9  # numpy draws without replacement from fewer rows than this
+
+
+def draw_without_replacement(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` places drawn from ``good`` and ``bad`` ones are good (hypergeometric).
+
+    Chances are summed around the likeliest number as far as a double can tell them from 0,
+    which works for any number of places.
+    """
+    likeliest = (n + 1) * (good + 1) // (good + bad + 2)
+    reach = 40 + int(40 * np.sqrt(n * (good / (good + bad)) * (bad / (good + bad)))) if good and bad else 0
+    numbers = np.arange(max(0, n - bad, likeliest - reach), min(n, good, likeliest + reach) + 1, dtype=float)
+    k = numbers[1:]
+    logs = np.append(0.0, np.cumsum(np.log((good - k + 1) / k) + np.log((n - k + 1) / (bad - n + k))))
+    upto = np.cumsum(np.exp(logs - logs.max()))
+    return int(numbers[np.searchsorted(upto, rng.random() * upto[-1], "right")])
 
 
 def exchange_counts(rows: np.ndarray, n_shards: int, seed: int) -> np.ndarray:
     """How many rows each partition sends to each shard, as in a uniform shuffle.
 
     Row sums are the partitions' sizes, column sums the shards', which differ by one
-    at most.  Each row is a multivariate hypergeometric draw from the places still
-    free; beyond ``EXACT_TOTAL`` free places, a multinomial one, which hardly differs.
+    at most.  Each row is a multivariate hypergeometric draw from the places still free.
     """
     rng, total = np.random.default_rng(seed), int(rows.sum())
-    free = total // n_shards + (np.arange(n_shards) < total % n_shards)
+    free = [total // n_shards + (i < total % n_shards) for i in range(n_shards)]
     out = np.zeros((len(rows), n_shards), dtype=np.int64)
-    for i, n in enumerate(rows.tolist()):
-        while (missing := n - out[i].sum()) > 0:
-            left = free - out[i]
-            if left.sum() < EXACT_TOTAL:
-                out[i] += rng.multivariate_hypergeometric(left, missing, method="marginals")
-            else:
-                out[i] += np.minimum(rng.multinomial(missing, left / left.sum()), left)
-        free = free - out[i]
+    for i, missing in enumerate(rows.tolist()):
+        others = sum(free)
+        for shard, places in enumerate(free):
+            others -= places
+            out[i, shard] = draw_without_replacement(rng, places, others, missing) if missing else 0
+            missing -= int(out[i, shard])
+            free[shard] -= int(out[i, shard])
     return out
 
 

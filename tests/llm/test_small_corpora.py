@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starhouse.llm import (bpe, components, line_quality, mixing, ngram_join, page_text, queries, repeated_text, shards,
+from starhouse.llm import (bpe, line_quality, mixing, ngram_join, page_text, queries, repeated_text, shards,
                            toxicity, url_rules, vector_links)
+from starhouse.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, row string"
 WORDS = "river stone, cloud Light paper garden. music winter Ocean silver é日本 || #tag".split()
@@ -236,11 +237,19 @@ def test_shards_are_equal_gapless_and_stable(documents, texts, spark):
     assert abs(np.corrcoef(got["doc_id"], got["slot"])[0, 1]) < 0.05
 
 
-def test_exchange_counts_have_exact_sums(monkeypatch):
-    for limit in (10**9, 10):
-        monkeypatch.setattr(shards, "EXACT_TOTAL", limit)
-        sent = shards.exchange_counts(np.array([5, 0, 17, 40]), 8, 1)
-        assert sent.sum(axis=1).tolist() == [5, 0, 17, 40] and sorted(set(sent.sum(axis=0))) == [7, 8]
+def test_exchange_counts_have_exact_sums():
+    for rows in ([5, 0, 17, 40], [3], [0, 0], [500_000, 3 * 10**12, 7]):
+        sent = shards.exchange_counts(np.array(rows), 8, 1)
+        assert sent.sum(axis=1).tolist() == rows and np.ptp(sent.sum(axis=0)) <= 1
+
+
+@pytest.mark.parametrize("good,bad,n", [(6, 9, 5), (400, 30, 100), (3 * 10**8, 10**8, 1000)])
+def test_draws_follow_the_hypergeometric_distribution(good, bad, n):
+    rng = np.random.default_rng(2)
+    own = np.array([shards.draw_without_replacement(rng, good, bad, n) for _ in range(4000)])
+    public = rng.hypergeometric(good, bad, n, 4000)
+    assert abs(own.mean() - public.mean()) < 5 * public.std() / 4000**.5 * 2**.5
+    assert own.std() == pytest.approx(public.std(), rel=0.08)
 
 
 def test_quality_counts_equal_brute_force(documents, texts):
