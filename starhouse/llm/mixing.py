@@ -65,21 +65,22 @@ def _limits(rows: DataFrame, budgets: DataFrame, nearest: bool) -> DataFrame:
                      F.max(F.when(fits, F.col("running"))), F.lit(0)))).alias("left")))
 
 
-def mix_sources(documents: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1),
-                most: float = 2.0, quality: Column | None = None, seed: int = 0) -> DataFrame:
-    """``documents`` with the number of times that the mix takes each, as ``copies``.
+def _planned(documents: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1),
+             most: float = 2.0, quality: Column | None = None, seed: int = 0) -> DataFrame:
+    """Every row of ``documents`` as ``row``, with the number of times that the mix takes it as ``copies``.
 
     Size is the number of words (NULL text: 0).  A source is taken whole as often
     as its target allows.  For the rest, every row draws an exponential key,
     divided by its ``quality`` (a positive weight; by default fewer symbols weigh
     more), and the rows with the smallest keys are taken until the budget is met.
     A second turn fills what is left with rows that fit it.  Keys depend on the
-    row and ``seed`` only, so that reruns agree; equal rows share a key.  Also adds ``size``,
-    ``source_size`` and ``target``; columns of these names are replaced.
+    row and ``seed`` only, so that reruns agree; equal rows share a key.  Also gives ``size``,
+    ``source_size`` and ``target``.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / 2.0**53
     key = -F.log(draw) / F.greatest(quality if quality is not None else text_quality(), F.lit(1e-3))
-    keyed = documents.withColumns({"size": n_words(), "_key": key})
+    keyed = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), "source",
+                             n_words().alias("size"), key.alias("_key"))
     keyed = keyed.withColumn("_bucket", F.floor(BUCKETS * (1 - F.exp(-F.col("_key")))))
     rows = stage(keyed.select("source", "size", F.col("_key").alias("key"), F.col("_bucket").alias("bucket")), "mix")
     targets = stage(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
@@ -99,15 +100,23 @@ def mix_sources(documents: DataFrame, share: float = 1.5, weights: tuple[float,
                  "mix-plan")
     taken = ("size > 0 and (_bucket < bucketf or _bucket = bucketf and _key <= lastf or size <= leftf and "
              "(buckets is null or _bucket < buckets or _bucket = buckets and _key <= lasts))")
-    names = [c for c in keyed.columns if not c.startswith("_") and c not in ("source_size", "target", "copies")]
     return keyed.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
-        *(F.col(f"d.`{c}`") for c in names), "p.source_size", "p.target",
+        "d.row", "d.size", "p.source_size", "p.target",
         (F.col("epochs") + F.coalesce(F.expr(taken.replace("size", "d.size")), F.lit(False)).cast("int")).cast("int")
         .alias("copies"))
 
 
+def mix_sources(documents: DataFrame, **options) -> DataFrame:
+    """``documents`` with ``size``, ``source_size``, ``target`` and ``copies``, as ``_planned`` with these options.
+
+    Columns of these names are replaced; all others come through, whatever their names.
+    """
+    new = ("size", "source_size", "target", "copies")
+    return _planned(documents, **options).select(
+        *(F.col(f"row.`{c}`") for c in documents.columns if c not in new), *new)
+
+
 def mixed_rows(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``documents``, each repeated as often as it is taken."""
-    mixed = mix_sources(documents, **options).where("copies > 0")
-    return (mixed.withColumn("_turn", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*(F.col(f"`{c}`") for c in documents.columns)))
+    taken = _planned(documents, **options).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

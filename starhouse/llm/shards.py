@@ -55,8 +55,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int = 8, seed: int = 0) -> Da
     draw = {"_draw": F.xxhash64(F.lit(seed), "doc_id", "text"), "_next": F.xxhash64(F.lit(seed + 1), "doc_id", "text")}
     names = [c for c in rows.columns if c not in ("shard", "slot")]
     parts = max(LEAST_PARTS, -(-rows.count() // PART_ROWS))
-    drawn = rows.select(*(F.col(f"`{c}`") for c in names)).withColumns(draw).withColumn(
-        "_part", F.pmod("_draw", F.lit(parts)))
+    drawn = rows.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), *(
+        c.alias(n) for n, c in draw.items())).withColumn("_part", F.pmod("_draw", F.lit(parts)))
     counted = drawn.groupBy("_part").count().orderBy("_part").toPandas()
     sent = exchange_counts(counted["count"].to_numpy(np.int64), n_shards, seed)
     matrix = rows.sparkSession.createDataFrame(
@@ -70,4 +70,4 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int = 8, seed: int = 0) -> Da
     slot = F.row_number().over(Window.partitionBy("shard", "_block").orderBy(F.xxhash64("_next"), "_next", "_draw"))
     return (dealt.withColumn("slot", slot - 1)
             .join(blocks.select("shard", "_block", before.alias("_before")), ["shard", "_block"])
-            .select(*(F.col(f"`{c}`") for c in names), "shard", (F.col("slot") + F.col("_before")).alias("slot")))
+            .select("row.*", "shard", (F.col("slot") + F.col("_before")).alias("slot")))

@@ -237,6 +237,16 @@ def test_shards_are_equal_gapless_and_stable(documents, texts, spark):
     assert abs(np.corrcoef(got["doc_id"], got["slot"])[0, 1]) < 0.05
 
 
+def test_columns_named_like_helpers_come_through(spark):
+    names = ["_id", "epochs", "_part", "_key", "_draw", "row", "bucketf", "slot.x", "size"]
+    rows = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("s").alias("source"),
+                                  *((F.col("id") + i).alias(n) for i, n in enumerate(names)))
+    for got in (shards.shuffle_into_shards(rows), mixing.mix_sources(rows), mixing.mixed_rows(rows)):
+        kept = [n for n in names if n != "size" or "copies" not in got.columns]
+        values = got.select("doc_id", *(F.col(f"`{n}`") for n in kept)).collect()
+        assert len(values) >= 40 and all(r[i + 1] == r.doc_id + names.index(n) for r in values for i, n in enumerate(kept))
+
+
 def test_exchange_counts_have_exact_sums():
     for rows in ([5, 0, 17, 40], [3], [0, 0], [500_000, 3 * 10**12, 7]):
         sent = shards.exchange_counts(np.array(rows), 8, 1)
