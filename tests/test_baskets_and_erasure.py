@@ -37,6 +37,15 @@ def test_recommendations_follow_common_buyers_then_popularity(spark):
                    (6, 1): (10, False), (6, 2): (11, False), (7, 1): (10, False), (7, 2): (11, False)}
 
 
+def test_similar_products_come_before_popular_ones(spark):
+    """Products beyond the nearest of each bought one still precede those without a common buyer."""
+    bought = [(1, 10)] + [(u, p) for u in (2, 3) for p in (10, 11, 12, 13)] + [(u, 99) for u in range(4, 20)]
+    table = spark.createDataFrame(bought, "user_id long, product_id long")
+    offered = table.select("product_id").distinct()
+    got = baskets.recommend(table, offered, n=4, neighbours=1).where("user_id = 1").orderBy("rank").collect()
+    assert [(r.rank, r.product_id, r.score > 0) for r in got] == [(1, 11, True), (2, 12, True), (3, 13, True), (4, 99, False)]
+
+
 def test_every_known_buyer_gets_ten_new_products(spark, small):
     """A buyer who has nearly the whole range gets what is left of it."""
     got = baskets.product_recommendations(spark, small).cache()
