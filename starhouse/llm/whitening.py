@@ -162,7 +162,8 @@ def apply_whitening(vectors: DataFrame, model: Whitening, column: str = "embeddi
                 "whitened": list((x - mean) @ axes)})
 
     names = [c for c in vectors.columns if c not in ("deviation", "whitened")]
-    new = F.pandas_udf(transform, "deviation decimal(38,0), whitened array<double>")
+    # Marked so that filters on the result don't compute it a second time.
+    new = F.pandas_udf(transform, "deviation decimal(38,0), whitened array<double>").asNondeterministic()
     return (_complete(vectors, column)
             .select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), new(_whole_steps(column)).alias("new"))
             .select("row.*", "new.*"))
