@@ -45,6 +45,8 @@ FACT_SALES_SOURCE_KEY = _schema(("sale_key", L), ("date_key", I), ("product_key"
                                 ("user_key", L), ("user_id", L), ("product_id", L),
                                 ("order_ts", TS), ("amount", I), ("price", D),
                                 ("discount", D), ("final_price", D))
+# The same after a repair, with what was done to each fact: kept or added.
+MENDED_FACT_SALES = T.StructType([*FACT_SALES_SOURCE_KEY.fields, *_schema(("action", S)).fields])
 
 # Order rows a fact load could not insert, with the reason.
 FACT_QUARANTINE = _schema(("user_id", L), ("product_id", L), ("amount", I), ("discount", D),

@@ -24,6 +24,8 @@ TABLE_SCHEMAS = {
     "dim_product": schemas.DIM_PRODUCT,
     "fact_sales": schemas.FACT_SALES,
     "fact_sales_source_key": schemas.FACT_SALES_SOURCE_KEY,
+    "mended_fact_sales": schemas.MENDED_FACT_SALES,
+    "removed_fact_sales": schemas.FACT_SALES,
     "pending_orders": schemas.SHOP_ORDERS,
     "fact_quarantine": schemas.FACT_QUARANTINE,
     "daily_buyers": schemas.DAILY_BUYERS,
