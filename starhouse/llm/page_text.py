@@ -140,7 +140,10 @@ def main_text(source: str | None) -> str:
     Each block earns its containers points for its length and commas, fewer
     the further up they are.  Text in links lowers a container's score.  The best
     container is widened to the article element around it, and neighbours that
-    hold text rather than links stay with it.
+    hold text rather than links stay with it; beside an article these are further
+    articles.  A container whose text lies mostly in articles is narrowed to them.
+    Lists of links stay inside an article and after the text of the best container;
+    elsewhere they are menus and go.
     """
     page = _Page(source or "")
     if not page.blocks:
@@ -162,8 +165,12 @@ def main_text(source: str | None) -> str:
         size = chars[page.last[node]] - chars[page.first[node]]
         return min((linked[page.last[node]] - linked[page.first[node]]) / size, 1.0) if size else 1.0
 
-    scores = [p * (1 - density(n)) if p else 0.0 for n, p in enumerate(points)]
-    best = max(range(len(scores)), key=scores.__getitem__)
+    in_article = [False]
+    for tag, parent in zip(page.tags[1:], page.parents[1:]):
+        in_article.append(tag == "article" or in_article[parent])
+    # An article may consist of links; elsewhere such text is a menu.
+    scores = [p * (1 - density(n) * (0.9 if in_article[n] else 1)) if p else 0.0 for n, p in enumerate(points)]
+    scored = best = max(range(len(scores)), key=scores.__getitem__)
     if not scores[best]:
         return ""
     node = best
@@ -173,12 +180,29 @@ def main_text(source: str | None) -> str:
             break
         node = page.parents[node]
     kept = [best]
-    if page.tags[best] not in ("article", "main", "body", "html", "#page"):
+    if page.tags[best] not in ("main", "body", "html", "#page"):
         kept = [n for n in range(1, len(page.tags)) if n == best or page.parents[n] == page.parents[best]
-                and density(n) < 0.5]
-    menus = [n for n in range(1, len(page.tags)) if page.tags[n] in ("ul", "ol", "div", "table")
-             and page.last[n] - page.first[n] > 2 and density(n) > 0.8]
-    hidden = {b for n in menus for b in range(page.first[n], page.last[n])}
+                and density(n) < 0.5 and (page.tags[best] != "article" or page.tags[n] == "article")]
+
+    def plain(nodes: list[int]) -> int:
+        return sum(chars[page.last[n]] - chars[page.first[n]] - linked[page.last[n]] + linked[page.first[n]] for n in nodes)
+
+    if not in_article[best]:
+        articles = [n for n in range(best + 1, len(page.tags)) if page.tags[n] == "article" and density(n) < 0.5
+                    and not in_article[page.parents[n]] and page.first[best] <= page.first[n] < page.last[n] <= page.last[best]]
+        if 2 * plain(articles) > plain([best]):
+            kept = articles
+
+    def is_menu(node: int) -> bool:
+        """A list of links, unless it belongs to an article or follows text in the best container."""
+        first, last = page.first[node], page.last[node]
+        if page.tags[node] not in ("ul", "ol", "div", "table") or last - first <= 2 or density(node) <= 0.8:
+            return False
+        start = page.first[scored]
+        follows = start <= first and last <= page.last[scored] and chars[first] - chars[start] > linked[first] - linked[start]
+        return not in_article[node] and not (follows and page.tags[scored] not in ("main", "body", "html", "#page"))
+
+    hidden = {b for n in range(1, len(page.tags)) if is_menu(n) for b in range(page.first[n], page.last[n])}
     wanted = sorted({b for n in kept for b in range(page.first[n], page.last[n])} - hidden)
     return "\n\n".join(page.blocks[b][0] for b in wanted)
 

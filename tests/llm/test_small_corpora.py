@@ -370,6 +370,24 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert page_text.main_text("plain < text") == "plain < text"
 
 
+def test_links_and_further_articles_belong_to_the_main_text():
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>Topic {i}</a>" for i in range(5)) + "</ul>"
+    sources = menu.replace("Topic", "Source")
+    listed = "\n\n".join(f"Source {i}" for i in range(5))
+    text = "<p>Some words, then more, and an end.</p>"
+    plain = "Some words, then more, and an end."
+    cases = {
+        f"<body>{menu}<article>{text}{sources}</article>{menu}": f"{plain}\n\n{listed}",
+        f"<body><div>{menu}</div><div class=content>{menu}{text}{sources}</div>": f"{plain}\n\n{listed}",
+        f"<body>{menu}<article><a href=/x>The whole story</a></article>": "The whole story",
+        f"<body>{menu}<article>{text}</article><article><p>Second, part.</article><p>aside": f"{plain}\n\nSecond, part.",
+        f"<body>{menu}{text}{menu}": plain,
+        f"<body><main>{menu}<section>{text}{text}</section></main>": f"{plain}\n\n{plain}",
+    }
+    for page, expected in cases.items():
+        assert page_text.main_text(page) == expected, page
+
+
 def test_components_of_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 200) if i % 50 != 49] + [(7, 7), (None, 3)], "u long, v long")
     got = {r.node: r.component for r in components.connected_components(links).collect()}
