@@ -43,8 +43,9 @@ def source_targets(sizes: DataFrame, share: float, weights: tuple[float, ...], m
 def _limits(rows: DataFrame, budgets: DataFrame, nearest: bool) -> DataFrame:
     """Where the running size of each source's rows, by sampling key, reaches its budget.
 
-    Rows of lower buckets than ``bucket`` are taken, and in it those with a key up
-    to ``last``; ``left`` is what they leave of the budget.  With ``nearest`` the
+    Rows of lower buckets than ``bucket`` are taken, and in it those with a key below
+    ``last``; of the rows with that key, a ``part``, which is less than 1 only if several
+    equal rows share it.  ``left`` is what they leave of the budget.  With ``nearest`` the
     row that crosses the budget is taken if at least half of it fits.
     """
     by_bucket = Window.partitionBy("source").orderBy("bucket")
@@ -53,16 +54,19 @@ def _limits(rows: DataFrame, budgets: DataFrame, nearest: bool) -> DataFrame:
                .join(budgets.alias("s"), F.col("b.source").eqNullSafe(F.col("s.source")))
                .where("before <= budget and before + size > budget")
                .select("b.source", "b.bucket", "before", "budget"))
-    fits = F.col("running") - (F.col("size") / 2 if nearest else 0) <= F.col("budget")
+    by_key = Window.partitionBy("source").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
+    equal = F.col("size") * F.col("n")
+    fitting = F.floor((F.col("budget") - F.col("running")) / F.nullif("size", F.lit(0)) + (0.5 if nearest else 0))
     return (reached.alias("c").join(rows.alias("r"), F.col("r.source").eqNullSafe(F.col("c.source"))
                                     & (F.col("r.bucket") == F.col("c.bucket")))
-            .select("c.*", "r.key", "r.size")
-            .withColumn("running", F.col("before") + F.sum("size").over(
-                Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("source", "bucket")
-            .agg(F.max(F.when(fits, F.col("key"))).alias("last"),
-                 (F.first("budget") - F.greatest(F.first("before"), F.coalesce(
-                     F.max(F.when(fits, F.col("running"))), F.lit(0)))).alias("left")))
+            .groupBy("c.source", "c.bucket", "before", "budget", "r.key", "r.size").agg(F.count("*").alias("n"))
+            .withColumn("running", F.col("before") + F.sum(equal).over(by_key) - equal)
+            .withColumn("fit", F.least(fitting, "n"))
+            .groupBy("source", "bucket", "before", "budget")
+            .agg(F.max(F.when(F.col("fit") > 0, F.struct("key", (F.col("fit") / F.col("n")).alias("part"), (
+                F.col("running") + F.col("fit") * F.col("size")).alias("running")))).alias("end"))
+            .select("source", "bucket", F.col("end.key").alias("last"), F.col("end.part").alias("part"),
+                    (F.col("budget") - F.coalesce("end.running", "before")).alias("left")))
 
 
 def _planned(documents: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1),
@@ -74,14 +78,17 @@ def _planned(documents: DataFrame, share: float = 1.5, weights: tuple[float, ...
     divided by its ``quality`` (a positive weight; by default fewer symbols weigh
     more), and the rows with the smallest keys are taken until the budget is met.
     A second turn fills what is left with rows that fit it.  Keys depend on the
-    row and ``seed`` only, so that reruns agree; equal rows share a key.  Also gives ``size``,
-    ``source_size`` and ``target``.
+    row and ``seed`` only, so that reruns agree.  Equal rows share a key; where the budget
+    ends among them, an even share of them is taken.  Also gives ``size``, ``source_size``
+    and ``target``.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / 2.0**53
     key = -F.log(draw) / F.greatest(quality if quality is not None else text_quality(), F.lit(1e-3))
     keyed = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), "source",
                              n_words().alias("size"), key.alias("_key"))
-    keyed = keyed.withColumn("_bucket", F.floor(BUCKETS * (1 - F.exp(-F.col("_key")))))
+    # Multiples of the golden ratio spread evenly between 0 and 1, wherever equal rows stand in a partition.
+    turn = F.pmod(F.pmod(F.monotonically_increasing_id(), F.lit(2**33)) * ((5**0.5 - 1) / 2), F.lit(1.0))
+    keyed = keyed.withColumn("_bucket", F.floor(BUCKETS * (1 - F.exp(-F.col("_key"))))).withColumn("_turn", turn)
     rows = stage(keyed.select("source", "size", F.col("_key").alias("key"), F.col("_bucket").alias("bucket")), "mix")
     targets = stage(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
                                    share, weights, most)
@@ -96,10 +103,11 @@ def _planned(documents: DataFrame, share: float = 1.5, weights: tuple[float, ...
     plan = stage(targets.alias("t").join(first.alias("f"), F.col("t.source").eqNullSafe(F.col("f.source")), "left")
                  .join(second.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source")), "left")
                  .select("t.source", "t.source_size", "t.target", "t.epochs",
-                         *(F.col(f"{t}.{c}").alias(f"{c}{t}") for t in "fs" for c in ("bucket", "last", "left"))),
+                         *(F.col(f"{t}.{c}").alias(f"{c}{t}") for t in "fs" for c in ("bucket", "last", "part", "left"))),
                  "mix-plan")
-    taken = ("size > 0 and (_bucket < bucketf or _bucket = bucketf and _key <= lastf or size <= leftf and "
-             "(buckets is null or _bucket < buckets or _bucket = buckets and _key <= lasts))")
+    taken = ("size > 0 and (_bucket < bucketf or _bucket = bucketf and (_key < lastf or _key = lastf and _turn < partf) or "
+             "size <= leftf and (buckets is null or _bucket < buckets or "
+             "_bucket = buckets and (_key < lasts or _key = lasts and _turn < parts)))")
     return keyed.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
         "d.row", "d.size", "p.source_size", "p.target",
         (F.col("epochs") + F.coalesce(F.expr(taken.replace("size", "d.size")), F.lit(False)).cast("int")).cast("int")

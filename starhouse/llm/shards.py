@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import gcd
+
 import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -43,26 +45,35 @@ def exchange_counts(rows: np.ndarray, n_shards: int, seed: int) -> np.ndarray:
     return out
 
 
+def stride(n: int) -> int:
+    """A step that visits all of ``n`` places in turn, neighbours far apart."""
+    return next(s for s in range(int(n * (5**0.5 - 1) / 2) or 1, n + 2) if gcd(s, n) == 1)
+
+
 def shuffle_into_shards(rows: DataFrame, n_shards: int = 8, seed: int = 0) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``n_shards`` - 1) and ``slot``, its place there from 0.
 
     Shards differ by one row at most.  Rows fall into partitions by a hash, are
     permuted there and dealt out by ``exchange_counts``, then permuted again in the
     shard.  The draws depend on a row's ``doc_id`` and ``text`` and on ``seed`` only, so
-    reruns agree; equal rows are interchangeable.  Columns named ``shard`` or ``slot``
+    reruns agree.  Equal rows start side by side; long strides through the partition part
+    them, so that every shard gets its share.  Columns named ``shard`` or ``slot``
     are replaced.  An empty table stays empty.
     """
-    draw = {"_draw": F.xxhash64(F.lit(seed), "doc_id", "text"), "_next": F.xxhash64(F.lit(seed + 1), "doc_id", "text")}
     names = [c for c in rows.columns if c not in ("shard", "slot")]
     parts = max(LEAST_PARTS, -(-rows.count() // PART_ROWS))
-    drawn = rows.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), *(
-        c.alias(n) for n, c in draw.items())).withColumn("_part", F.pmod("_draw", F.lit(parts)))
+    drawn = rows.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.xxhash64(
+        F.lit(seed), "doc_id", "text").alias("_draw")).withColumn("_part", F.pmod("_draw", F.lit(parts)))
     counted = drawn.groupBy("_part").count().orderBy("_part").toPandas()
     sent = exchange_counts(counted["count"].to_numpy(np.int64), n_shards, seed)
     matrix = rows.sparkSession.createDataFrame(
-        list(zip(counted["_part"].tolist(), np.cumsum(sent, axis=1).tolist())), "_part long, _upto array<long>")
+        [(part, n, stride(n), upto) for part, n, upto in zip(
+            counted["_part"].tolist(), counted["count"].tolist(), np.cumsum(sent, axis=1).tolist())],
+        "_part long, _size long, _stride long, _upto array<long>")
     place = F.row_number().over(Window.partitionBy("_part").orderBy(F.xxhash64("_draw"), "_draw"))
     dealt = (drawn.withColumn("_place", place).join(matrix, "_part")
+             .withColumn("_place", F.col("_place") * F.col("_stride") % F.col("_size") + 1)
+             .withColumn("_next", F.xxhash64(F.lit(seed), "_part", "_place"))
              .withColumn("shard", F.size(F.filter("_upto", lambda x: x < F.col("_place"))))
              .withColumn("_block", F.pmod("_next", F.lit(-(-parts // n_shards) * 4))))
     blocks = dealt.groupBy("shard", "_block").agg(F.count("*").alias("_rows"))

@@ -237,6 +237,18 @@ def test_shards_are_equal_gapless_and_stable(documents, texts, spark):
     assert abs(np.corrcoef(got["doc_id"], got["slot"])[0, 1]) < 0.05
 
 
+def test_equal_rows_meet_the_target_and_reach_all_shards(spark):
+    rows = spark.range(900).select(F.lit(1).alias("doc_id"), F.lit("ten words " * 5).alias("text"), F.lit("a").alias("source"))
+    others = spark.range(500).select("id", F.concat(F.lit("five words in a "), "id"), F.lit("b"))
+    docs = rows.union(others)
+    for source in mixing.mix_sources(docs).groupBy("source").agg(
+            F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect():
+        assert source.taken == pytest.approx(source.target, rel=0.01)
+    for table in (rows, docs):
+        got = shards.shuffle_into_shards(table, 8).where("doc_id = 1 and source = 'a'").toPandas()
+        assert got.groupby("shard").size().reindex(range(8), fill_value=0).min() > 60
+
+
 def test_columns_named_like_helpers_come_through(spark):
     names = ["_id", "epochs", "_part", "_key", "_draw", "row", "bucketf", "slot.x", "size"]
     rows = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("s").alias("source"),
