@@ -7,7 +7,7 @@ from math import gcd
 import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
-PART_ROWS = 500_000  # rows that are permuted together, on average
+PART_ROWS = 100_000  # rows that are permuted together, on average
 LEAST_PARTS = 64
 
 
