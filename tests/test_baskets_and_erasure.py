@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starhouse import schemas, sources
 from starhouse.operators import dimensions
 from starhouse.plans import baskets, history, privacy
-from starhouse.sources.store import WarehouseStore
+from starhouse.session import scratch_path
+from starhouse.sources.store import WarehouseStore, existing_paths
 from tests.oracle import assert_matches
 
 CASES = [
@@ -46,6 +47,17 @@ def test_similar_products_come_before_popular_ones(spark):
     assert [(r.rank, r.product_id, r.score > 0) for r in got] == [(1, 11, True), (2, 12, True), (3, 13, True), (4, 99, False)]
 
 
+def test_pairs_of_products_are_never_written(spark):
+    """Their number grows with the square of a basket; only purchases and results reach the disk."""
+    bought = spark.createDataFrame([(user, product) for user in range(2, 6) for product in range(user, user + 40)],
+                                   "user_id long, product_id long")
+    folder = scratch_path(spark, "x").rpartition("/")[0]
+    before = set(existing_paths(spark, f"{folder}/*"))
+    baskets.recommend(bought, bought.select("product_id").distinct(), n=2, neighbours=2).collect()
+    written = set(existing_paths(spark, f"{folder}/*")) - before
+    assert written and max(spark.read.parquet(path).count() for path in written) <= bought.count()
+
+
 def test_every_known_buyer_gets_ten_new_products(spark, small):
     """A buyer who has nearly the whole range gets what is left of it."""
     got = baskets.product_recommendations(spark, small).cache()
