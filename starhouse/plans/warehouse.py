@@ -20,6 +20,7 @@ from starhouse.functions import dates as fd
 from starhouse.operators import dimensions as dims
 from starhouse.operators import facts
 from starhouse.operators.calendar import DEFAULT_END, DEFAULT_START, build_dim_date
+from starhouse.session import stage
 from starhouse.sources.store import WarehouseStore
 from starhouse.streaming.facts import FactStreamTables, load_batch
 
@@ -159,10 +160,28 @@ def open_warehouse(spark: SparkSession, prior_dim_product: DataFrame,
                           fact_sales=store.read(FACT_TABLES[match]), match=match)
 
 
+def open_orders(landed: DataFrame, last: RunLog, seen_until: _dt.datetime, versions_before: DataFrame,
+                versions_now: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Orders whose outcome can differ from that of the last refresh, and the quarantined rows that stay.
+
+    These are orders landed since ``seen_until``, those held back for their user, and all of products whose
+    current versions changed.  Any other order has a fact or stays in quarantine.
+    """
+    before, now = facts.current_versions(versions_before), facts.current_versions(versions_now)
+    changed = stage(before.exceptAll(now).unionByName(now.exceptAll(before)).select("product_id").distinct(),
+                    "changed-products")
+    seen = F.col("received_at") <= fd.ts_literal(seen_until)
+    rows = landed.select(*facts.ORDER_COLUMNS)
+    again = rows.where(seen).join(changed, "product_id", "left_semi")
+    held_back = last.pending.join(changed, "product_id", "left_anti")
+    return (rows.where(~seen).unionByName(again).unionByName(held_back),
+            last.quarantined.join(changed, "product_id", "left_anti"))
+
+
 def refresh(state: WarehouseState, user_snapshots: DataFrame, product_snapshots: DataFrame,
             orders: DataFrame, as_of: _dt.datetime, user_instants: list | None = None,
             product_instants: list | None = None,
-            on_invalid: str = "quarantine") -> RunLog:
+            on_invalid: str = "quarantine", seen_until: _dt.datetime | None = None) -> RunLog:
     """One scheduled refresh as of ``as_of``: users, then products, then orders.
 
     * users: the latest user export at or before ``as_of`` (none: skip);
@@ -171,6 +190,9 @@ def refresh(state: WarehouseState, user_snapshots: DataFrame, product_snapshots:
     * orders: every row landed at or before ``as_of``, rescanned in full and
       matched against all existing facts on the state's fact identity (the
       surrogate triple, or the source order key).
+
+    If the state's last refresh read the same ``orders`` as of ``seen_until``, only those orders are
+    matched again whose outcome can differ now (see ``open_orders``).  The result is the same.
     """
     log = RunLog(as_of)
     user_instants = user_instants if user_instants is not None else instants(user_snapshots)
@@ -182,18 +204,25 @@ def refresh(state: WarehouseState, user_snapshots: DataFrame, product_snapshots:
                                        state.user_max_key)
         state.user_max_key = log.counts["max_key"]
     t_prod = latest_instant(product_instants, as_of)
+    versions_before = state.dim_product
     if t_prod is not None:
         state.dim_product = run_product_load(state.store, state.dim_product,
                                              export_at(product_snapshots, t_prod), as_of, log,
                                              state.product_max_key)
         state.product_max_key = log.counts["max_key"]
     landed = orders.where(F.col("received_at") <= fd.ts_literal(as_of))
+    settled = None
+    if seen_until is not None:
+        landed, settled = open_orders(landed, state.logs[-1], seen_until, versions_before, state.dim_product)
     load = FACT_LOADS[state.match](landed, state.dim_date, state.dim_user, state.dim_product,
                                    state.fact_sales, on_invalid=on_invalid,
                                    key_after=state.fact_max_key)
     state.fact_max_key = load.counts["max_key"]
     log.counts.update({f"orders_{k}": v for k, v in load.counts.items() if k != "max_key"})
     log.pending, log.quarantined = load.pending, load.quarantined
+    if settled is not None:
+        log.quarantined = stage(load.quarantined.unionByName(settled), "quarantined")
+        log.counts["orders_quarantined"] = log.quarantined.count()
     if state.store.append_if_nonempty(FACT_TABLES[state.match], load.added,
                                       load.counts["added"]):
         state.fact_sales = state.store.read(FACT_TABLES[state.match])
@@ -217,8 +246,10 @@ def replay_refreshes(spark: SparkSession, source_dir: str,
     orders = sources.read_shop_orders(spark, source_dir)
     state = open_warehouse(spark, sources.read_prior_dim_product(spark, source_dir), store)
     u_inst, p_inst = instants(users), instants(products)
+    seen_until = None
     for t in schedule(users, products, catch_up):
-        refresh(state, users, products, orders, t, u_inst, p_inst)
+        refresh(state, users, products, orders, t, u_inst, p_inst, seen_until=seen_until)
+        seen_until = t
     return state
 
 

@@ -110,3 +110,31 @@ def test_audits_find_the_double_and_lost_orders(spark, tmp_path):
     assert [tuple(r) for r in lost.collect()] == [(20240229, 20, 2, 2, 1)]
     days = audits.source_vs_warehouse_reconciliation(spark, str(tmp_path), state)
     assert sorted(map(tuple, days.collect())) == [(20240229, 5, 94.5, 6, 139.5), (20240301, 1, 24.0, 1, 24.0)]
+
+
+def test_later_refreshes_take_up_only_open_orders(spark):
+    """Facts, held back and quarantined rows are those of a refresh that matches every order again."""
+    users, products, orders, prior = inputs(spark)
+    early = D(2024, 2, 29, 11, 30)
+    orders = orders.union(spark.createDataFrame([  # made up for the test
+        (1, 50, 1, 0.0, 30.0, 30.0, D(2024, 2, 29, 8), early),     # product not exported yet
+        (1, 20, 1, None, 5.5, 5.5, D(2024, 2, 29, 8), early),      # no discount, product unchanged
+        (2, 10, 1, None, 20.0, 20.0, D(2024, 2, 29, 8), early),    # no discount, product changes
+        (9, 10, 1, 0.0, 20.0, 20.0, D(2024, 2, 29, 8), early),     # user never exported, product changes
+        (9, 20, 1, 0.0, 5.5, 5.5, D(2024, 2, 29, 8), early),       # user never exported
+    ], schemas.SHOP_ORDERS))
+
+    def outcome(state, seen_until):
+        log = wh.refresh(state, users, products, orders, T2, seen_until=seen_until)
+        return [sorted(map(str, t.select(sorted(set(t.columns) - {"sale_key"})).collect()))
+                for t in (state.fact_sales, log.pending, log.quarantined)], log.counts
+
+    states = [wh.open_warehouse(spark, prior) for _ in range(2)]
+    versions = []
+    for state in states:
+        wh.refresh(state, users, products, orders, T1)
+        versions.append(state.dim_product)
+    (rows, counts), (expected, expected_counts) = outcome(states[0], T1), outcome(states[1], None)
+    assert rows == expected and counts == expected_counts
+    open_rows, _ = wh.open_orders(orders, states[0].logs[0], T1, versions[0], states[0].dim_product)
+    assert open_rows.count() < orders.count()
