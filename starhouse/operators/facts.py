@@ -25,14 +25,15 @@ Two ways to decide which candidates are new:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse import schemas
 from starhouse.functions import dates as fd
-from starhouse.operators.keys import max_key, number_rows
+from starhouse.operators.keys import max_key, number_and_total
 from starhouse.session import stage
 
 ORDER_COLUMNS = ["user_id", "product_id", "amount", "discount", "price", "final_price",
@@ -149,21 +150,27 @@ def without_facts(classified: DataFrame, loaded: DataFrame, keys: dict[str, str]
     return classified.join(known, same, "left_anti")
 
 
-def _split(classified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    pending = classified.where(F.col("outcome") == "pending").select(*ORDER_COLUMNS)
-    quarantined = classified.where(F.col("outcome") == "quarantine").select(
+def number_candidates(classified: DataFrame, copies: Column, after: int
+                      ) -> tuple[DataFrame, DataFrame, DataFrame, dict[str, int]]:
+    """Write classified rows once; return facts with new keys, pending rows, quarantined rows and their counts.
+
+    Within each partition the candidates have to come first.  ``copies`` is the number of candidates
+    that a candidate's row stands for.
+    """
+    def rows(outcome: str) -> Column:
+        return (F.col("outcome") == outcome).cast("long")
+
+    keyed, totals = number_and_total(
+        classified, "sale_key", {"candidates": rows("candidate") * copies, "pending": rows("pending"),
+                                 "quarantined": rows("quarantine")},
+        after=after, numbered=F.col("outcome") == "candidate")
+    pending = keyed.where(F.col("outcome") == "pending").select(*ORDER_COLUMNS)
+    quarantined = keyed.where(F.col("outcome") == "quarantine").select(
         "user_id", "product_id", "amount", "discount", "price", "final_price",
         F.col("date").alias("order_ts"), "received_at", "date_key", "user_key", "reason")
-    candidates = classified.where(F.col("outcome") == "candidate")
-    return pending, quarantined, candidates
-
-
-def outcome_counts(classified: DataFrame) -> dict[str, int]:
-    """Rows per outcome, from one aggregation over the staged rows (at most 3 rows)."""
-    got = {r["outcome"]: r["n"] for r in
-           classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"candidates": got.get("candidate", 0), "pending": got.get("pending", 0),
-            "quarantined": got.get("quarantine", 0)}
+    counts = totals | {"added": totals["rows"], "max_key": after + totals["rows"]}
+    del counts["rows"]
+    return keyed.where(F.col("outcome") == "candidate"), pending, quarantined, counts
 
 
 def _check_invalid(quarantined: DataFrame, counts: dict[str, int], on_invalid: str) -> None:
@@ -187,38 +194,35 @@ def load_fact_sales(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
     writing; in ``quarantine`` mode such rows come back separately.  New keys
     follow ``key_after`` (default: the largest key of ``fact_sales``).
     """
-    classified = stage(without_facts(
+    classified = without_facts(
         classify_orders(orders, dim_date, dim_user, current_versions(dim_product)),
-        fact_sales, {c: c for c in TRIPLE}), "classified")
-    pending, quarantined, candidates = _split(classified)
-    counts = outcome_counts(classified)
-    _check_invalid(quarantined, counts, on_invalid)
-    new = candidates.select(*TRIPLE, *FACT_MEASURES)
+        fact_sales, {c: c for c in TRIPLE})
     after = max_key(fact_sales, "sale_key") if key_after is None else key_after
-    added, counts["added"] = number_rows(new, "sale_key", after=after)
-    counts["max_key"] = after + counts["added"]
+    added, pending, quarantined, counts = number_candidates(
+        classified.sortWithinPartitions("outcome", *TRIPLE), F.lit(1), after)
+    _check_invalid(quarantined, counts, on_invalid)
     added = added.select(*schemas.FACT_SALES.fieldNames())
     return FactLoad(facts=fact_sales.unionByName(added), added=added, pending=pending,
                     quarantined=quarantined, counts=counts)
 
 
-def earliest_per_source_key(candidates: DataFrame) -> DataFrame:
-    """One row per (user_id, product_id, date): the earliest landed row.
+def earliest_per_source_key(candidates: DataFrame, before: Sequence[str] = ()) -> DataFrame:
+    """One row per (user_id, product_id, date): the earliest landed row, with the number of its ``copies``.
 
     Ties on ``received_at`` go to the smallest amount, then discount, price and
-    final_price.  Most keys have one row, or copies of one, which plain minima over the
-    columns give without sorting.  Only rows of keys with different measures are
-    compared as a whole.  The keys of day, user and product follow from the source key.
+    final_price.  The keys of day, user and product follow from the source key, so the rows are shuffled
+    once, into the order in which facts are numbered: by day, product, user and time.  There, rows that
+    differ only in ``received_at`` collapse first.  Rows with different values in the columns
+    ``before``, which lead the order, are kept apart.
     """
-    source_key, resolved = ["user_id", "product_id", "date"], ["date_key", "user_key", "product_key"]
-    measures = F.xxhash64("amount", "discount", "price", "final_price")
-    values = ["received_at", "amount", "discount", "price", "final_price", *resolved]
-    by_key = candidates.groupBy(*source_key).agg(
-        *(F.min(c).alias(c) for c in values), (F.min(measures) != F.max(measures)).alias("_differ"))
-    differing = by_key.where("_differ").select(*source_key)
-    best = (candidates.join(differing, source_key, "left_semi").groupBy(*source_key)
-            .agg(F.min(F.struct(*values)).alias("_b")).select(*source_key, "_b.*"))
-    return by_key.where("not _differ").drop("_differ").unionByName(best).withColumnRenamed("date", "order_ts")
+    order = [*before, *TRIPLE, "date"]
+    values = [c for c in candidates.columns if c != "received_at"]
+    landed = candidates.repartitionByRange(*order).groupBy(*values).agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
+    same = Window.partitionBy(*order).orderBy("received_at", "amount", "discount", "price", "final_price")
+    every = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (landed.withColumn("copies", F.sum("copies").over(every)).withColumn("_turn", F.row_number().over(same))
+            .where("_turn = 1").drop("_turn").sortWithinPartitions(*order))
 
 
 def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
@@ -237,17 +241,16 @@ def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user:
     part of the fact table that can hold the orders' keys.
     """
     versions = version_lists(dim_product) if by_order_time else latest_current_version(dim_product)
-    classified = stage(without_facts(
-        classify_orders(orders, dim_date, dim_user, stage(versions, "product-versions")), fact_sales,
-        {"user_id": "user_id", "product_id": "product_id", "order_ts": "date"}), "classified")
-    pending, quarantined, candidates = _split(classified)
-    counts = outcome_counts(classified)
-    _check_invalid(quarantined, counts, on_invalid)
-    new = earliest_per_source_key(candidates)
+    users = dim_user.groupBy("user_id").agg(F.min("user_key").alias("user_key"))
+    classified = without_facts(
+        classify_orders(orders, dim_date, users, stage(versions, "product-versions")), fact_sales,
+        {"user_id": "user_id", "product_id": "product_id", "order_ts": "date"})
     after = max_key(fact_sales, "sale_key") if key_after is None else key_after
-    added, counts["added"] = number_rows(new, "sale_key", order_by=[*TRIPLE, "order_ts"],
-                                         after=after)
-    counts["max_key"] = after + counts["added"]
-    added = added.select(*schemas.FACT_SALES_SOURCE_KEY.fieldNames())
+    # Rows that become no fact stay one by one.
+    single = F.when(F.col("outcome") != "candidate", F.monotonically_increasing_id())
+    first = earliest_per_source_key(classified.withColumn("single", single), before=["outcome", "single"])
+    added, pending, quarantined, counts = number_candidates(first, F.col("copies"), after)
+    _check_invalid(quarantined, counts, on_invalid)
+    added = added.withColumnRenamed("date", "order_ts").select(*schemas.FACT_SALES_SOURCE_KEY.fieldNames())
     return FactLoad(facts=fact_sales.unionByName(added), added=added, pending=pending,
                     quarantined=quarantined, counts=counts)

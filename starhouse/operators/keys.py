@@ -43,14 +43,19 @@ def number_rows(df: DataFrame, key: str, order_by: Sequence[str | Column] | None
 
 def number_and_total(df: DataFrame, key: str, totals: dict[str, Column],
                      order_by: Sequence[str | Column] | None = None, after: int = 0,
-                     num_partitions: int | None = None) -> tuple[DataFrame, dict[str, int]]:
+                     num_partitions: int | None = None,
+                     numbered: Column | None = None) -> tuple[DataFrame, dict[str, int]]:
     """``assign_surrogate_keys`` that also returns ``rows``, their number, and the sums in ``totals``.
 
+    Only rows that hold ``numbered`` (default: all) get a key and count as ``rows``; within each partition
+    they have to come first.
+
     The per-partition counts and sums (one row per partition, so bounded by the
     partition count) are collected once; the counts' running sums become a small
     local table joined back by partition.
     """
     spark = df.sparkSession
+    numbered = F.lit(True) if numbered is None else numbered
     if order_by:
         # Without a partition count, adaptive execution merges small partitions.
         count = [num_partitions] if num_partitions else []
@@ -61,7 +66,7 @@ def number_and_total(df: DataFrame, key: str, totals: dict[str, Column],
     tagged = stage(ordered.select(
         "*", pid.alias(_PID),
         (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias(_POS)), "keys")
-    parts = sorted(tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("rows"),
+    parts = sorted(tagged.groupBy(_PID).agg(F.count_if(numbered).alias("rows"),
                                             *(F.sum(c).alias(n) for n, c in totals.items())).collect())
     offsets, start = [], after
     for part in parts:
@@ -69,7 +74,7 @@ def number_and_total(df: DataFrame, key: str, totals: dict[str, Column],
         start += part["rows"]
     table = spark.createDataFrame(offsets, f"{_PID} long, {_START} long")
     keyed = tagged.join(F.broadcast(table), _PID).withColumn(
-        key, (F.col(_START) + F.col(_POS) + F.lit(1)).cast("long"))
+        key, F.when(numbered, F.col(_START) + F.col(_POS) + F.lit(1)).cast("long"))
     return (keyed.select(key, *[c for c in df.columns if c != key]),
             {n: sum(int(p[n] or 0) for p in parts) for n in ("rows", *totals)})
 

@@ -83,7 +83,7 @@ class WarehouseStore:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Append ``rows`` to an insert-only table and return the whole table."""
         target = self._current_path(name) or self.path(name)
-        rows.select(*self.schema(name).fieldNames()).write.mode("append").parquet(target)
+        rows.select(*self.schema(name).fieldNames()).write.mode("append").option("compression", "zstd").parquet(target)
         return self.read(name)
 
     def append_if_nonempty(self, name: str, rows: DataFrame, count: int | None = None) -> int:
@@ -100,5 +100,6 @@ class WarehouseStore:
         """Write the whole table as a new version and return it read back."""
         version = max(self._versions(name), default=0) + 1
         target = f"{self.path(name)}/v{version:05d}"
-        table.select(*self.schema(name).fieldNames()).write.mode("errorifexists").parquet(target)
+        (table.select(*self.schema(name).fieldNames()).write.mode("errorifexists").option("compression", "zstd")
+         .parquet(target))
         return self.read(name)

@@ -92,3 +92,13 @@ def test_the_earliest_landed_row_of_a_key_wins(spark):
     assert got == {1: (1, 1, 2.0, 10), 2: (2, 1, 2.0, 20), 3: (1, 4, 8.0, 30), 4: (1, 2, 4.0, 40), 5: (1, None, 4.0, 50)}
     whole = best.where(F.col("user_id") > 0)._jdf.queryExecution().executedPlan().toString()
     assert whole.count("HashAggregate") > whole.count("SortAggregate")
+
+
+def test_rows_of_a_key_are_compared_where_facts_are_numbered(spark):
+    rows = [(1, 5, T1, D(2024, 3, d), 1, 0.0, 2.0, 2.0, 20240101, 10, 7) for d in (2, 1, 1)]
+    best = facts.earliest_per_source_key(spark.createDataFrame(
+        rows, "user_id long, product_id long, date timestamp_ntz, received_at timestamp_ntz, amount int, discount double, "
+              "price double, final_price double, date_key int, user_key long, product_key long"))
+    assert [(r.received_at.day, r.copies) for r in best.collect()] == [(1, 3)]
+    moved = best.where("copies > 0")._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    assert moved == 1  # each order, once
