@@ -12,26 +12,58 @@ from starhouse.operators.orders import SOURCE_KEY, day_in_range, valid_orders
 from starhouse.plans.reports import VALID_ORDERS_CTE, discount_band
 
 TIMES = [[], ["year"], ["year", "month"]]
+BANDS = ["missing", "none", "0-5", "5-10", "10-15", "15-20", "other"]  # of discount_band
 WEEKS = 4  # before and after a day that tell what is usual for it
 UNUSUAL = 4  # times the typical deviation
 
 
+def buyers_by_level(orders: DataFrame) -> DataFrame:
+    """Distinct buyers at every level of ``year``, ``month``, ``weekday`` and ``band``; NULL means all values.
+
+    A buyer's pairs of weekday and band in a month are the bits of one number.  Months add up to years and to
+    the whole time by joining the bits of each buyer; buyers with the same bits are counted together.
+    """
+    def bits(weekdays: range, bands: range) -> int:
+        return sum(1 << (day * len(BANDS) + band) for day in weekdays for band in bands)
+
+    pair = (F.col("weekday") - 1) * len(BANDS) + F.array_position(F.array(*map(F.lit, BANDS)), F.col("band")) - 1
+    monthly = orders.where(F.col("user_id").isNotNull()).groupBy("user_id", "year", "month").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), pair.cast("int"))).alias("pairs"))
+    times = monthly.groupingSets([[F.col(c) for c in ["user_id", *time]] for time in TIMES], "user_id", "year", "month").agg(
+        F.bit_or("pairs").alias("pairs"))
+    alike = times.groupBy("year", "month", "pairs").agg(F.count(F.lit(1)).alias("buyers"))
+    levels = [(day, band, bits(range(7) if day is None else range(day - 1, day),
+                               range(len(BANDS)) if band is None else range(BANDS.index(band), BANDS.index(band) + 1)))
+              for day in (None, *range(1, 8)) for band in (None, *BANDS)]
+    every = F.array(*(F.struct(F.lit(day).cast("int").alias("weekday"), F.lit(band).cast("string").alias("band"),
+                               F.lit(mask).cast("long").alias("mask")) for day, band, mask in levels))
+    return (alike.select("year", "month", "buyers", F.inline(F.filter(every, lambda e: e["mask"].bitwiseAND(F.col("pairs")) != 0)))
+            .groupBy("year", "month", "weekday", "band").agg(F.sum("buyers").alias("buyers")))
+
+
 def revenue_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, buyers, units and revenue at every level of time, weekday and discount band.
 
-    NULL in a level's column means all of its values.  Orders are first reduced to one row
-    per buyer and finest level, so that the twelve levels multiply few rows.
+    NULL in a level's column means all of its values.  Sums are added up from the finest level;
+    only distinct buyers need the single orders (see ``buyers_by_level``).
     """
-    orders = valid_orders(sources.read_shop_orders(spark, source_dir))
     levels = ["year", "month", "weekday", "band"]
-    finest = orders.groupBy(
-        F.year("date").alias("year"), F.month("date").alias("month"), fd.iso_day_of_week(F.to_date("date")).alias("weekday"),
-        discount_band(F.col("discount")).alias("band"), "user_id").agg(
-            F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("units"), F.sum(cents("final_price")).alias("revenue"))
+
+    def placed(orders: DataFrame) -> DataFrame:
+        return orders.select(F.year("date").alias("year"), F.month("date").alias("month"),
+                             fd.iso_day_of_week(F.to_date("date")).alias("weekday"), discount_band(F.col("discount")).alias("band"),
+                             "user_id", "amount", "final_price")
+
+    landed = sources.read_shop_orders(spark, source_dir)
+    finest = placed(valid_orders(landed)).groupBy(*levels).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("units"), F.sum(cents("final_price")).alias("revenue"))
     sets = [[F.col(c) for c in [*time, *weekday, *band]]
             for time in TIMES for weekday in ([], ["weekday"]) for band in ([], ["band"])]
-    return finest.groupingSets(sets, *levels).agg(
-        F.sum("orders").alias("orders"), F.count_distinct("user_id").alias("buyers"),
+    sums = finest.groupingSets(sets, *levels).agg(
+        F.sum("orders").alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    buyers = buyers_by_level(placed(landed.where(day_in_range("date"))))  # copies change nothing here
+    return sums.unionByName(buyers, allowMissingColumns=True).groupBy(*levels).agg(
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("buyers"), F.lit(0)).cast("long").alias("buyers"),
         F.sum("units").cast("long").alias("units"), F.sum("revenue").cast("double").alias("revenue")).where("orders > 0")
 
 

@@ -184,3 +184,14 @@ def test_late_and_corrected_rows_change_their_month(spark, tmp_path):
     assert Counter(stream.monthly_revenue_table(spark, at_once).collect()) == Counter(
         stream.monthly_revenue_table(spark, out).collect())
     assert stream.monthly_revenue_table(spark, str(tmp_path / "new")).where(F.col("orders") > 0).isEmpty()
+
+
+def test_buyers_are_counted_at_every_level_without_a_row_for_each(spark):
+    """Made-up visits: buyer 1 comes on two weekdays and in two months, buyer 2 once."""
+    visits = spark.createDataFrame([(1, 2024, 1, 1, "none"), (1, 2024, 1, 7, "other"), (1, 2024, 2, 1, "none"), (2, 2024, 2, 1, "0-5")],
+                                   "user_id long, year int, month int, weekday int, band string")
+    levels = revenue.buyers_by_level(visits)
+    got = {tuple(r)[:4]: r.buyers for r in levels.collect()}
+    assert got[None, None, None, None] == got[2024, None, None, None] == got[2024, 2, 1, None] == 2
+    assert got[2024, 1, None, None] == got[None, None, 7, "other"] == got[None, None, None, "none"] == 1
+    assert (2024, 2, 7, None) not in got
