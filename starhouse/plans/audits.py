@@ -180,13 +180,14 @@ def json_to_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.json_to_rows(rows_to_json(spark, source_dir), schemas.DIM_PRODUCT)
 
 
-def write_partitioned_by_month(facts: DataFrame, path: str) -> None:
+def write_partitioned_by_month(facts: DataFrame, path: str, by_day: bool = False) -> None:
     """Write facts partitioned by month (yyyymm of date_key); only written months change.
 
-    Rebalancing splits a large month over several tasks, and so files.
+    Rebalancing splits a large month over several tasks, and so files.  Facts that come in ranges of
+    days (``by_day``), as a load leaves them, are written without moving them.
     """
-    (facts.withColumn("month", (F.col("date_key") / 100).cast("int"))
-     .hint("rebalance", "month")
+    months = facts.withColumn("month", (F.col("date_key") / 100).cast("int"))
+    ((months if by_day else months.hint("rebalance", "month"))
      .sortWithinPartitions("month", "date_key", "product_key", "user_key")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
@@ -194,9 +195,9 @@ def write_partitioned_by_month(facts: DataFrame, path: str) -> None:
 
 def write_fact_sales_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source-keyed facts written as month-partitioned Parquet, read back."""
-    facts = wh.fact_load(spark, source_dir, "source_key").facts
+    facts = wh.fact_load(spark, source_dir, "source_key", store_facts=False).added
     path = WarehouseStore(spark).path("fact_sales_by_month")
-    write_partitioned_by_month(facts, path)
+    write_partitioned_by_month(facts, path, by_day=True)
     schema = StructType([*schemas.FACT_SALES_SOURCE_KEY.fields,
                          StructField("month", IntegerType(), True)])
     return spark.read.schema(schema).parquet(path)

@@ -311,8 +311,12 @@ def _fact_inputs(spark: SparkSession, source_dir: str):
 
 
 def fact_load(spark: SparkSession, source_dir: str, match: str = "surrogate",
-              on_invalid: str = "quarantine", by_order_time: bool = False) -> facts.FactLoad:
-    """Load every landed order into an empty fact table against the final dimensions."""
+              on_invalid: str = "quarantine", by_order_time: bool = False,
+              store_facts: bool = True) -> facts.FactLoad:
+    """Load every landed order into an empty fact table against the final dimensions.
+
+    Without ``store_facts`` the caller writes the facts in a layout of its own.
+    """
     orders, dim_date, dim_user, dim_product = _fact_inputs(spark, source_dir)
     store = WarehouseStore(spark)
     if match == "surrogate":
@@ -326,7 +330,7 @@ def fact_load(spark: SparkSession, source_dir: str, match: str = "surrogate",
         name = "fact_sales_source_key"
     else:
         raise ValueError("match must be 'surrogate' or 'source_key'")
-    if load.counts["added"]:
+    if store_facts and load.counts["added"]:
         load.facts = store.append(name, load.added)
     if load.counts["quarantined"]:
         load.quarantined = store.append("fact_quarantine", load.quarantined)
