@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse import schemas
-from starhouse.plans import layout, repair, warehouse
+from starhouse.plans import audits, layout, repair, warehouse
 from starhouse.sources.store import WarehouseStore
 
 KEYS = {"sale_key", "product_key"}
@@ -97,3 +97,11 @@ def test_an_empty_fact_table_has_no_rows_in_files(spark, tmp_path):
     empty = WarehouseStore(spark, str(tmp_path)).empty("fact_sales_source_key")
     layout.write_clustered(empty, f"{tmp_path}/facts", "product_key", "user_key", "sale_key")
     assert spark.read.schema(schemas.FACT_SALES_SOURCE_KEY).parquet(f"{tmp_path}/facts").isEmpty()
+
+
+@pytest.mark.parametrize("job", [audits.write_fact_sales_partitioned, layout.clustered_fact_files])
+def test_facts_with_a_layout_of_their_own_are_stored_once(spark, small, monkeypatch, job):
+    stored, append = [], WarehouseStore.append
+    monkeypatch.setattr(WarehouseStore, "append", lambda self, name, rows: stored.append(name) or append(self, name, rows))
+    assert job(spark, small).count() > 0
+    assert "fact_sales_source_key" not in stored
