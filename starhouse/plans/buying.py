@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse import sources
@@ -13,6 +13,7 @@ from starhouse.sources.store import WarehouseStore
 
 WALK_IN_USER = 1  # the shop-counter account stands for many people
 LEAST_BUYERS = 25  # who follow a sequence
+PAIRS_PER_TASK = 1_000_000  # of a sequence and a next product, so that a task counts them in memory
 SKETCH_BITS = 14  # of a summary of buyers: a standard error of 0.8 % in 16 KB
 
 
@@ -47,39 +48,53 @@ SELECT days, waiting, returned, product(1 - returned / waiting) OVER (ORDER BY d
 """
 
 
+def bought_later() -> Column:
+    """Those products in ``bought`` that the buyer bought after the ``end`` of a sequence."""
+    return F.filter("bought", lambda b: F.array_max(b["dates"]) > F.col("end"))
+
+
+def next_products(current: DataFrame, tasks: int) -> DataFrame:
+    """How many ``buyers`` follow each ``sequence`` by each ``product_id``.
+
+    ``current`` has one row per buyer and sequence.  A sequence travels with the list of products that the buyer
+    bought after it, so that longer sequences exist one by one only where they are counted.
+    """
+    return (current.select("sequence", bought_later()["product_id"].alias("next")).where(F.size("next") > 0)
+            .repartition(tasks, "sequence").select("sequence", F.explode("next").alias("product_id"))
+            .groupBy("sequence", "product_id").agg(F.count(F.lit(1)).alias("buyers")))
+
+
 def frequent_sequences(purchases: DataFrame, least: int = LEAST_BUYERS) -> DataFrame:
     """Sequences of two or more products that at least ``least`` buyers follow.
 
     ``purchases`` has ``user_id``, ``product_id`` and ``date``.  Sequences grow by one product at a
     time.  For each buyer only the earliest end of a sequence is kept, as any later purchase
-    that can follow it follows that too; and only those grow whose shorter parts are frequent.
+    that can follow it follows that too; and only frequent ones grow.
     Returns ``sequence``, ``buyers`` and ``share``, that of the buyers of all but the last product.
     """
-    def followed(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy("sequence").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= least)
-        return stage(rows.join(counts, "sequence"), "sequences")
-
     one = F.array("product_id")
-    current = followed(purchases.groupBy("user_id", one.alias("sequence")).agg(F.min("date").alias("end")))
-    frequent = current.select(F.col("sequence")[0].alias("product_id")).distinct()
-    events = stage(purchases.join(frequent, "product_id", "left_semi").select("user_id", "product_id", "date").distinct(),
-                   "purchases")
-    found = []
-    while not current.isEmpty():
-        known = current.groupBy("sequence").agg(F.first("buyers").alias("before"))
-        grown = (current.join(events, "user_id").where("date > end")
-                 .groupBy("user_id", "sequence", "product_id").agg(F.min("date").alias("end"))
-                 .select("user_id", F.concat("sequence", one).alias("sequence"), "end"))
-        tails = known.select(F.col("sequence").alias("tail"))
-        current = followed(grown.join(tails, F.slice("sequence", 2, F.size("sequence") - 1) == F.col("tail"), "left_semi"))
-        begun = F.slice("s.sequence", 1, F.size("s.sequence") - 1)
-        found.append(current.groupBy("sequence").agg(F.first("buyers").alias("buyers")).alias("s")
-                     .join(known.alias("k"), begun == F.col("k.sequence"))
-                     .select("s.sequence", "buyers", (F.col("buyers") / F.col("before")).alias("share")))
+    known = stage(purchases.select("user_id", "product_id").distinct().groupBy("product_id")
+                  .agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= least), "frequent-products")
+    baskets = stage(purchases.join(known, "product_id", "left_semi").repartition("user_id")
+                    .groupBy("user_id", "product_id").agg(F.collect_set("date").alias("dates"))
+                    .groupBy("user_id").agg(F.collect_list(F.struct("product_id", "dates")).alias("bought")), "baskets")
+    pairs = baskets.agg(F.sum(F.size("bought").cast("long") * F.size("bought"))).first()[0] or 0
+    tasks = 1 + pairs // PAIRS_PER_TASK
+    known = known.select(one.alias("sequence"), "buyers")
+    current = baskets.select("bought", "user_id", F.inline("bought")).select(
+        "user_id", "bought", one.alias("sequence"), F.array_min("dates").alias("end"))
     out = purchases.sparkSession.createDataFrame([], "sequence array<bigint>, buyers bigint, share double")
-    for level in found:
-        out = out.union(level)
-    return out
+    while True:
+        counts = next_products(current, tasks).where(F.col("buyers") >= least)
+        longer = stage(counts.join(known.withColumnRenamed("buyers", "before"), "sequence"), "sequences")
+        if longer.isEmpty():
+            return out
+        grown = F.concat("sequence", one).alias("sequence")
+        out = out.union(longer.select(grown, "buyers", (F.col("buyers") / F.col("before")).alias("share")))
+        ends = (current.select("user_id", "sequence", "end", F.inline(bought_later())).join(longer, ["sequence", "product_id"])
+                .select("user_id", grown, F.array_min(F.filter("dates", lambda d: d > F.col("end"))).alias("end")))
+        known = longer.select(grown, "buyers")
+        current = stage(ends, "sequence-ends").join(baskets, "user_id")
 
 
 def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -71,6 +71,20 @@ def test_no_sequence_without_enough_buyers(spark, small):
     assert none.count() == 0 and none.columns == ["sequence", "buyers", "share"]
 
 
+def test_longer_sequences_exist_only_where_they_are_counted(spark, capsys):
+    """Their number grows with the square of a buyer's purchases; lists of products are shuffled instead."""
+    bought = [(p, [D(2024, 1, 1 + p)]) for p in range(20)]
+    current = spark.createDataFrame([(u, bought, [p], at[0]) for u in range(3) for p, at in bought],
+                                    "user_id long, bought array<struct<product_id long, dates array<timestamp_ntz>>>, "
+                                    "sequence array<long>, end timestamp_ntz")
+    counts = buying.next_products(current, 2)
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    assert {(r.sequence[0], r.product_id): r.buyers for r in counts.collect()} == {
+        (a, b): 3 for a in range(20) for b in range(a + 1, 20)}
+
+
 def test_buyers_of_every_span_lie_within_five_percent(spark, small):
     _, exact = duckdb_rows(small, """
         WITH b AS (SELECT DISTINCT user_id, CAST(date_trunc('month', date) AS DATE) AS m FROM shop_orders
