@@ -47,6 +47,18 @@ def test_similar_products_come_before_popular_ones(spark):
     assert [(r.rank, r.product_id, r.score > 0) for r in got] == [(1, 11, True), (2, 12, True), (3, 13, True), (4, 99, False)]
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    """However many pairs of products there are, a task counts a bounded number of them."""
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 100)
+    bought = spark.createDataFrame([(user, product) for user in range(2, 6) for product in range(user, user + 40)],
+                                   "user_id long, product_id long")
+    buyers, tasks = baskets.buyers_and_tasks(bought)
+    assert (buyers, tasks) == (4, 65)
+    pairs = baskets.shared_buyers(bought, bought, tasks)
+    assert pairs.columns == ["product_id", "part", "other_product_id", "common_buyers"]
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 30
+
+
 def test_pairs_of_products_are_never_written(spark):
     """Their number grows with the square of a basket; only purchases and results reach the disk."""
     bought = spark.createDataFrame([(user, product) for user in range(2, 6) for product in range(user, user + 40)],
