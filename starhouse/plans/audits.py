@@ -20,7 +20,7 @@ from starhouse.functions import dates as fd
 from starhouse.functions.money import money_sum, money_sum_exact
 from starhouse.operators import checks, dimensions as dims, facts
 from starhouse.operators.calendar import calendar_for_span
-from starhouse.operators.orders import valid_orders
+from starhouse.operators.orders import ORDER_VALUES, day_in_range, valid_orders
 from starhouse.plans import warehouse as wh
 from starhouse.sources.store import WarehouseStore
 
@@ -83,7 +83,9 @@ def lost_orders_audit(spark: SparkSession, source_dir: str,
     state = state or wh.replay_refreshes(spark, source_dir)
     keys = ["date_key", "product_id", "user_id"]
     f = _facts_with_ids(state).groupBy(*keys).agg(F.count(F.lit(1)).alias("fact_rows"))
-    s = (_source_orders(spark, source_dir).withColumn("date_key", fd.date_key("date"))
+    orders = sources.read_shop_orders(spark, source_dir).where(day_in_range("date"))
+    # Copies share their group, so one shuffle serves to drop them, to count and to compare.
+    s = (orders.select(*ORDER_VALUES, fd.date_key("date").alias("date_key")).repartition(*keys).distinct()
          .groupBy(*keys).agg(F.count(F.lit(1)).alias("source_orders")))
     j = s.join(f, keys, "left").withColumn(
         "fact_rows", F.coalesce("fact_rows", F.lit(0).cast("long")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starhouse import sources
 from starhouse.operators.orders import valid_orders
+from starhouse.sources.store import WarehouseStore
 from starhouse.plans import audits, warehouse
 
 
@@ -30,3 +31,15 @@ def test_audits_reconcile_with_the_replay(spark, odd):
                             sources.read_shop_orders(spark, odd), dt.datetime(2025, 7, 1))
     assert log.counts["orders_added"] == 0 and log.counts["users_added"] == 0
     assert log.counts["versions_opened"] == 0
+
+
+def test_lost_orders_need_one_shuffle_of_the_source(spark, small, capsys):
+    """Copies are dropped where orders are counted and compared with facts."""
+    store = WarehouseStore(spark)
+    state = warehouse.WarehouseState(store, *(store.empty(t) for t in ("dim_date", "dim_user", "dim_product", "fact_sales")))
+    lost = audits.lost_orders_audit(spark, small, state)
+    lost.explain()
+    plan = capsys.readouterr().out
+    source = plan[:plan.index("shop_orders")].rpartition("SortMergeJoin")[2]
+    assert source.count("Exchange hashpartitioning") == 1
+    assert lost.agg({"source_orders": "sum"}).first()[0] == audits._source_orders(spark, small).count()
