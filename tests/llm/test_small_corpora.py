@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,6 +180,14 @@ def test_tokens_equal_the_tokenizers_library(documents, texts):
     assert all(r.n_tokens == len(r.token_ids) // 4 for r in got)
 
 
+def test_encoder_keeps_no_words_after_a_task():
+    with open(bpe.default_tokenizer_path(), encoding="utf-8") as file:
+        pairs = bpe.BytePairs(file.read())
+    frames = iter([pd.DataFrame({"doc_id": [1, 2], "text": ["some words", None]})])
+    assert pd.concat(bpe.encode_frames(pairs, frames))["n_tokens"].gt(0).tolist() == [True, False]
+    assert not pairs.cache
+
+
 def test_long_and_short_words_merge_alike():
     with open(bpe.default_tokenizer_path(), encoding="utf-8") as file:
         pairs = bpe.BytePairs(file.read())
