@@ -138,16 +138,22 @@ def version_at(versions: str, at: str) -> Column:
         -F.array_min(F.transform(later, lambda v: F.struct(v["valid_from"], (-v["product_key"]).alias("k"))))["k"])
 
 
-def without_facts(classified: DataFrame, loaded: DataFrame, keys: dict[str, str]) -> DataFrame:
-    """Drop the candidates that have a fact; pending and quarantined rows stay.
+def classify_new_orders(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame, product_keys: DataFrame,
+                        loaded: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """``classify_orders`` without the candidates that have a fact; pending and quarantined rows stay.
 
-    ``keys`` maps columns of ``loaded`` to those of ``classified``.
+    ``keys`` maps columns of ``loaded`` to those of classified orders.  Only orders of days that have
+    facts are compared with these, as most orders of a load lie on later days.  Just the days of
+    ``loaded`` reach the driver, as many as the calendar holds at most.
     """
+    days = [r[0] for r in loaded.where("date_key IS NOT NULL").select("date_key").distinct().collect()]
+    filled = F.col("date_key").isin(days)
+    fresh, again = (classify_orders(orders, dim_date.where(part), dim_user, product_keys) for part in (~filled, filled))
     known = loaded.select(*(F.col(c).alias(f"_f_{c}") for c in keys))
     same = F.col("outcome") == "candidate"
     for fact, order in keys.items():
         same &= F.col(order) == F.col(f"_f_{fact}")
-    return classified.join(known, same, "left_anti")
+    return fresh.unionByName(again.join(known, same, "left_anti"))
 
 
 def number_candidates(classified: DataFrame, copies: Column, after: int
@@ -194,9 +200,8 @@ def load_fact_sales(orders: DataFrame, dim_date: DataFrame, dim_user: DataFrame,
     writing; in ``quarantine`` mode such rows come back separately.  New keys
     follow ``key_after`` (default: the largest key of ``fact_sales``).
     """
-    classified = without_facts(
-        classify_orders(orders, dim_date, dim_user, current_versions(dim_product)),
-        fact_sales, {c: c for c in TRIPLE})
+    classified = classify_new_orders(orders, dim_date, dim_user, current_versions(dim_product),
+                                     fact_sales, {c: c for c in TRIPLE})
     after = max_key(fact_sales, "sale_key") if key_after is None else key_after
     added, pending, quarantined, counts = number_candidates(
         classified.sortWithinPartitions("outcome"), F.lit(1), after)
@@ -242,9 +247,8 @@ def load_fact_sales_source_key(orders: DataFrame, dim_date: DataFrame, dim_user:
     """
     versions = version_lists(dim_product) if by_order_time else latest_current_version(dim_product)
     users = dim_user.groupBy("user_id").agg(F.min("user_key").alias("user_key"))
-    classified = without_facts(
-        classify_orders(orders, dim_date, users, stage(versions, "product-versions")), fact_sales,
-        {"user_id": "user_id", "product_id": "product_id", "order_ts": "date"})
+    classified = classify_new_orders(orders, dim_date, users, stage(versions, "product-versions"), fact_sales,
+                                     {"user_id": "user_id", "product_id": "product_id", "order_ts": "date"})
     after = max_key(fact_sales, "sale_key") if key_after is None else key_after
     # Rows that become no fact stay one by one.
     single = F.when(F.col("outcome") != "candidate", F.monotonically_increasing_id())

@@ -59,8 +59,11 @@ def double_counted_revenue_audit(spark: SparkSession, source_dir: str,
     """Products whose facts after the scheduled refreshes disagree with the source orders."""
     state = state or wh.replay_refreshes(spark, source_dir)
     products = state.dim_product.select("product_key", "product_id")
-    f = state.fact_sales.join(products, "product_key", "left").groupBy("product_id").agg(
+    # Totals per version meet the products, not single facts.
+    by_version = state.fact_sales.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("fact_rows"), money_sum_exact("final_price").alias("fact_rev"))
+    f = by_version.join(products, "product_key", "left").groupBy("product_id").agg(
+        F.sum("fact_rows").alias("fact_rows"), F.sum("fact_rev").cast("decimal(28,2)").alias("fact_rev"))
     s = _source_orders(spark, source_dir).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("source_orders"), money_sum_exact("final_price").alias("src_rev"))
     j = s.join(f, "product_id", "full")

@@ -43,3 +43,15 @@ def test_lost_orders_need_one_shuffle_of_the_source(spark, small, capsys):
     source = plan[:plan.index("shop_orders")].rpartition("SortMergeJoin")[2]
     assert source.count("Exchange hashpartitioning") == 1
     assert lost.agg({"source_orders": "sum"}).first()[0] == audits._source_orders(spark, small).count()
+
+
+def test_double_counting_joins_products_to_totals(spark, small):
+    store = WarehouseStore(spark)
+    products = spark.createDataFrame([(k, 7, "Mug", 5.0, None, None, k == 2) for k in (1, 2)], store.schema("dim_product"))
+    sold = spark.createDataFrame([(n, 20240101, key, 1, 1, 5.0, 0.0, 5.25) for n, key in enumerate((1, 1, 2, 9))],
+                                 store.schema("fact_sales"))
+    state = warehouse.WarehouseState(store, store.empty("dim_date"), store.empty("dim_user"), products, sold)
+    audit = audits.double_counted_revenue_audit(spark, small, state)
+    assert "Aggregate [product_key" in audit._jdf.queryExecution().optimizedPlan().toString()
+    counted = {r.product_id: (r.fact_rows, r.fact_revenue) for r in audit.where("fact_rows > 0").collect()}
+    assert counted == {7: (3, 15.75), None: (1, 5.25)}

@@ -87,6 +87,23 @@ def _orders(spark, rows):
     return spark.createDataFrame(rows, schemas.SHOP_ORDERS)
 
 
+def test_only_orders_of_days_with_facts_are_compared_with_facts(spark):
+    cal = build_dim_date(spark)
+    users = spark.createDataFrame([(1, 10, "Ada", "555-010-0001", dt.date(1990, 5, 17))], schemas.DIM_USER)
+    keys = spark.createDataFrame([(100, 1)], "product_id long, product_key long")
+    landed = _orders(spark, [(10, 100, 1, 0.0, 20.0, 20.0, at, at) for at in (T1, T2)] + [(11, 100, 1, 0.0, 20.0, 20.0, T1, T1)])
+    facts_of_t1 = spark.createDataFrame([(1, 20240101, 1, 1, 1, 20.0, 0.0, 20.0)], schemas.FACT_SALES)
+    triple = {c: c for c in facts.TRIPLE}
+
+    def classified(loaded):
+        rows = facts.classify_new_orders(landed, cal, users, keys, loaded, triple)
+        return sorted((r.date, r.outcome) for r in rows.collect()), rows._jdf.queryExecution().optimizedPlan().toString()
+
+    assert classified(facts_of_t1)[0] == [(T1, "pending"), (T2, "candidate")]
+    rows, plan = classified(spark.createDataFrame([], schemas.FACT_SALES))
+    assert rows == [(T1, "candidate"), (T1, "pending"), (T2, "candidate")] and "LeftAnti" not in plan
+
+
 def test_fact_load_error_mode_and_rerun(spark):
     cal = build_dim_date(spark)
     users = spark.createDataFrame([(1, 10, "Ada", "555-010-0001", dt.date(1990, 5, 17))],
