@@ -42,7 +42,9 @@ def _merged(where: Column) -> list[Column]:
 def order_states(rows: DataFrame) -> DataFrame:
     """One row per order with its latest landed values and the range of all."""
     latest = F.max(F.struct("received_at", "final_price", "amount")).alias("latest")
-    return (rows.where(day_in_range("date")).groupBy(*SOURCE_KEY)
+    landed = rows.where(day_in_range("date")).select(*SOURCE_KEY, "received_at", "final_price", "amount")
+    # Shuffled as they are: few orders have more than one row, and partial results are wider than rows.
+    return (landed.repartition(*SOURCE_KEY).groupBy(*SOURCE_KEY)
             .agg(latest, F.min("final_price").alias("least_price"), F.max("final_price").alias("most_price"),
                  F.min("amount").alias("least_amount"), F.max("amount").alias("most_amount"))
             .select(*SOURCE_KEY, "latest.received_at", cents("latest.final_price").alias("price"), "latest.amount",
@@ -50,11 +52,23 @@ def order_states(rows: DataFrame) -> DataFrame:
 
 
 def monthly_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What the order states in ``new`` change in each month, given the ``earlier`` ones of the same orders."""
-    both = new.withColumn("new", F.lit(True)).unionByName(
-        earlier.join(new.select(*SOURCE_KEY), SOURCE_KEY, "left_semi").withColumn("new", F.lit(False)))
+    """What the order states in ``new``, one per order, change in each month, given the ``earlier`` ones.
+
+    Only orders of days that have earlier states are compared with these.
+    """
+    day = F.to_date("date")
+    filled = day.isin([r[0] for r in earlier.select(day).distinct().collect()])
+    both = new.where(filled).withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
     after, before = _merged(F.lit(True)), _merged(~F.col("new"))
-    orders = both.groupBy(*SOURCE_KEY).agg(F.struct(*after).alias("after"), F.struct(*before).alias("before"))
+    compared = (both.repartition(*SOURCE_KEY).groupBy(*SOURCE_KEY)
+                .agg(F.struct(*after).alias("after"), F.struct(*before).alias("before"), F.max("new").alias("new"))
+                .where("new").select("date", "after", "before"))
+    differ = (F.col("least_price") != F.col("most_price")) | (F.col("least_amount") != F.col("most_amount"))
+    first = new.where(~filled).select(
+        "date", F.struct(F.struct("received_at", "price", "amount").alias("latest"),
+                         F.coalesce(differ, F.lit(False)).cast("long").alias("corrected")).alias("after"),
+        F.lit(None).cast(compared.schema["before"].dataType).alias("before"))
+    orders = compared.unionByName(first)
 
     def change(column: str) -> Column:
         value = F.col(f"after.{column}") - F.coalesce(f"before.{column}", F.lit(0))
