@@ -16,8 +16,8 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 from starhouse import schemas
 from starhouse.functions.dates import micros_between
 from starhouse.functions.money import cents
-from starhouse.operators.orders import ORDER_VALUES, distinct_orders
-from starhouse.streaming.batches import BatchTable, MonthBatchTable, null_safe_anti_join
+from starhouse.operators.orders import ORDER_COLUMNS, ORDER_VALUES
+from starhouse.streaming.batches import BatchTable, MonthBatchTable
 
 DAY_DELTA = StructType([StructField("order_day", schemas.DT, True),
                         StructField("orders", LongType(), True),
@@ -48,14 +48,17 @@ def new_distinct_rows(batch: DataFrame, seen: MonthBatchTable, batch_id: int) ->
 
     Copies share their order time, so only earlier rows on the days the
     batch touches can match; the seen table is read with those days only.
-    NULL dates cannot be pruned and are always compared.
+    NULL dates cannot be pruned and are always compared.  Copies within the batch and
+    in earlier ones meet in one shuffle.
     """
-    rows = distinct_orders(batch)
-    days = seen.days(rows)
+    days = seen.days(batch)
     earlier = seen.read(before=batch_id, days=[d for d in days if d is not None])
     if None in days:
         earlier = earlier.unionByName(seen.read(before=batch_id).where(F.col("date").isNull()))
-    return null_safe_anti_join(rows, earlier, ORDER_VALUES)
+    both = batch.select(*ORDER_COLUMNS, F.lit(False).alias("seen")).unionByName(
+        earlier.select(*ORDER_COLUMNS, F.lit(True).alias("seen")))
+    return (both.groupBy(*ORDER_VALUES).agg(F.min("received_at").alias("received_at"), F.max("seen").alias("seen"))
+            .where("NOT seen").select(*ORDER_COLUMNS))
 
 
 def _seen_rows(spark: SparkSession, out_dir: str) -> MonthBatchTable:
