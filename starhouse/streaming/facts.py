@@ -12,7 +12,6 @@ again, so a replayed batch adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
@@ -47,13 +46,13 @@ def load_batch(batch: DataFrame, batch_id: int, tables: FactStreamTables, dim_da
     next batch (or a restart) retries exactly the rows still unresolved.
     """
     previous = tables.pending.latest_before(batch_id)
-    rows = batch.select(*facts.ORDER_COLUMNS)
-    if previous is not None:
-        rows = rows.unionByName(previous)
+    rows = known = batch.select(*facts.ORDER_COLUMNS)
     # A source key includes the order time, so earlier facts can only match
     # on the days of this batch's rows: read just those.
-    # Rows of users still unknown stay pending, whatever has been loaded.
-    known = rows.join(dim_user.select("user_id"), "user_id", "left_semi")
+    # Pending rows of users still unknown stay pending, whatever has been loaded.
+    if previous is not None:
+        rows = rows.unionByName(previous)
+        known = known.unionByName(previous.join(dim_user.select("user_id"), "user_id", "left_semi"))
     days = tables.facts.days(known.withColumnRenamed("date", "order_ts"))
     existing = tables.facts.read(before=batch_id, days=[d for d in days if d is not None])
     mark = tables.key_marks.latest_before(batch_id)
@@ -61,8 +60,7 @@ def load_batch(batch: DataFrame, batch_id: int, tables: FactStreamTables, dim_da
     load = facts.load_fact_sales_source_key(rows, dim_date, dim_user, dim_product, existing,
                                             key_after=after)
     tables.facts.write(load.added, batch_id)
-    top = load.added.agg(F.coalesce(F.max("sale_key"), F.lit(after)).alias("sale_key"))
-    tables.key_marks.write(top, batch_id)
+    tables.key_marks.write(batch.sparkSession.createDataFrame([(load.counts["max_key"],)], KEY_MARK), batch_id)
     tables.pending.write(load.pending, batch_id)
     tables.quarantine.write(load.quarantined, batch_id)
 
